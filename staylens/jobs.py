@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import reports
+from staylens.plans import amenity_reports, hosts, markets, quality, reports, review_reports
 from staylens.sources import tables
 
 
@@ -35,3 +35,96 @@ def superhost_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amenity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.amenity_coverage(tables.listings(spark, tables_dir))
+
+
+def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.market_summary(tables.listings(spark, tables_dir))
+
+
+def price_by_market_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.price_by_market_room_type(tables.listings(spark, tables_dir))
+
+
+def policy_mix_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.policy_mix_by_market(tables.listings(spark, tables_dir))
+
+
+def keyword_listings_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.keyword_listings_by_market(tables.listings(spark, tables_dir))
+
+
+def approx_market_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.approx_market_cardinalities(tables.listings(spark, tables_dir))
+
+
+def approx_price_quantiles_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.approx_price_quantiles_by_market(tables.listings(spark, tables_dir))
+
+
+def price_outliers_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.price_outliers_by_market(tables.listings(spark, tables_dir))
+
+
+def top_reviewed_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.top_reviewed_per_market(tables.listings(spark, tables_dir))
+
+
+def listing_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.listing_geo_grid(tables.listings(spark, tables_dir))
+
+
+def host_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.host_attribute_conflicts(tables.listings(spark, tables_dir))
+
+
+def host_namesake_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.host_namesake_groups(tables.listings(spark, tables_dir))
+
+
+def host_portfolios_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.host_portfolios_by_id(tables.listings(spark, tables_dir))
+
+
+def amenity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amenity_reports.amenity_frequency(tables.listings(spark, tables_dir))
+
+
+def amenity_coverage_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amenity_reports.amenity_coverage_by_market(tables.listings(spark, tables_dir))
+
+
+def amenity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amenity_reports.amenity_pairs(tables.listings(spark, tables_dir))
+
+
+def review_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_reports.review_activity_by_month(tables.listings(spark, tables_dir))
+
+
+def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_reports.top_reviewers(tables.listings(spark, tables_dir))
+
+
+def review_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_reports.review_count_mismatch(tables.listings(spark, tables_dir))
+
+
+def catalog_text_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.catalog_text_hazards(tables.listings(spark, tables_dir))
+
+
+def listing_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.listing_field_completeness(tables.listings(spark, tables_dir))
+
+
+def stay_limit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stay_limit_profile(tables.listings(spark, tables_dir))
+
+
+def dimension_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dimension_preview(tables.listings(spark, tables_dir))
+
+
+def listing_flat_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.listing_flat_view(tables.listings(spark, tables_dir))
+
