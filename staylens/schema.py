@@ -169,7 +169,8 @@ SCRAPE = T.StructType(
 
 def dataset_schema(dataset: str, listing: T.StructType = LISTING) -> T.StructType:
     """Schema of one split dataset, derived from a listing schema."""
-    by_name = {f.name: f for f in listing.fields}
+    by_name = {f.name: f for f in LISTING.fields}
+    by_name.update({f.name: f for f in listing.fields})
     fields = [T.StructField(KEY, _S, False)]
     for name in DATASETS[dataset]:
         f = by_name[name]
