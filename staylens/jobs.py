@@ -9,8 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import amenity_reports, hosts, markets, quality, reports, review_reports
-from staylens.sources import tables
+from staylens.plans import (
+    amenity_reports,
+    etl,
+    exports,
+    hosts,
+    markets,
+    publishing,
+    quality,
+    reports,
+    review_reports,
+    scrapes,
+)
+from staylens.session import fresh_folder
+from staylens.sources import published, tables
+from staylens.sources.published import unique_key_audit
 
 
 def price_by_type_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +141,121 @@ def dimension_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_flat_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.listing_flat_view(tables.listings(spark, tables_dir))
 
+
+
+# Export documents.
+
+
+def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_quarantine(tables.export_docs(spark, tables_dir))
+
+
+def export_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_key_audit(tables.export_docs(spark, tables_dir))
+
+
+def export_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_field_presence(tables.export_docs(spark, tables_dir))
+
+
+def decode_dimension_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.decode_dimension_docs(tables.export_docs(spark, tables_dir))
+
+
+def decode_fact_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.decode_fact_docs(tables.export_docs(spark, tables_dir))
+
+
+def export_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_snapshot_drift(tables.export_docs(spark, tables_dir), tables.listings(spark, tables_dir))
+
+
+# Captures.
+
+
+def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.price_change_events(tables.listing_scrapes(spark, tables_dir))
+
+
+def daily_price_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.daily_price_by_market(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
+
+
+def scrape_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.scrape_orphans(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
+
+
+def scrape_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.scrape_quality_audit(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
+
+
+def listing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.listing_freshness(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
+
+
+def price_by_type_country_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.price_by_type_country_current(
+        tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir)
+    )
+
+
+# Jobs that write tables. Each writes into a fresh folder under the session's
+# shared checkpoint folder and returns what it wrote, read back, or its audit.
+
+
+def facts_scrape_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the collection's facts, merge the delivered captures into them,
+    publish the merged table, and return it."""
+    table = fresh_folder(spark, "facts")
+    listings = tables.listings(spark, tables_dir)
+    captures = scrapes.capture_versions(tables.listing_scrapes(spark, tables_dir))
+    published.publish(scrapes.collection_versions(listings), table, unique_key_audit("_id"))
+    current = published.read_published(spark, table)
+    published.publish(scrapes.merge_versions(current, captures), table, unique_key_audit("_id"))
+    return published.read_published(spark, table).select("_id", *scrapes.FACT_COLUMNS, "source", "scrape_id")
+
+
+def host_dimension_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the host table (one row per host identity) and return it."""
+    table = fresh_folder(spark, "hosts")
+    published.publish(hosts.host_dimension(tables.listings(spark, tables_dir)), table, unique_key_audit("host_id"))
+    return published.read_published(spark, table)
+
+
+def reviews_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the review table (one row per embedded review) and return it."""
+    table = fresh_folder(spark, "reviews")
+    published.publish(review_reports.flatten_reviews(tables.listings(spark, tables_dir)), table)
+    return published.read_published(spark, table)
+
+
+def etl_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.etl_split(tables.listings(spark, tables_dir), fresh_folder(spark, "split"))
+
+
+def split_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return etl.split_roundtrip(tables.listings(spark, tables_dir), fresh_folder(spark, "roundtrip"))
+
+
+def publish_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "dimensions")
+    return publishing.publish_dimensions(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+
+
+def publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "facts")
+    return publishing.publish_facts(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+
+
+def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the collection into its three files, publish the dimension file as
+    a table, then load catalog CSV, fact JSON and the dimension table once and
+    run all six reports over them."""
+    root = fresh_folder(spark, "reports")
+    etl.write_split(tables.listings(spark, tables_dir), f"{root}/split")
+    loaded = etl.read_split(spark, f"{root}/split")
+    published.publish(loaded["dimensions"], f"{root}/dimensions", unique_key_audit("_id"))
+    frame = etl.load_for_reports(
+        loaded["catalog"], loaded["facts"], published.read_published(spark, f"{root}/dimensions")
+    )
+    return etl.report_batch(frame)

@@ -83,3 +83,22 @@ def publish(
         audit(spark.read.parquet(path))
     _write_marker(spark, table_dir, version)
     return version
+
+
+def unique_key_audit(key: str) -> Callable[[DataFrame], None]:
+    """An audit that rejects an empty version or one with a null or repeated key."""
+
+    def audit(written: DataFrame) -> None:
+        from pyspark.sql import functions as F
+
+        got = written.agg(
+            F.count(F.lit(1)).alias("n"), F.count(key).alias("keyed"), F.count_distinct(key).alias("k")
+        ).first()
+        if got["n"] == 0:
+            raise ValueError("refusing to publish an empty table")
+        if got["keyed"] != got["n"]:
+            raise ValueError(f"{got['n'] - got['keyed']} rows without {key}")
+        if got["k"] != got["n"]:
+            raise ValueError(f"{got['n'] - got['k']} repeated values of {key}")
+
+    return audit
