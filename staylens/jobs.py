@@ -22,6 +22,7 @@ from staylens.plans import (
     scrapes,
 )
 from staylens.session import fresh_folder
+from staylens.streaming import scrapes as streaming
 from staylens.sources import published, tables
 from staylens.sources.published import unique_key_audit
 
@@ -259,3 +260,30 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         loaded["catalog"], loaded["facts"], published.read_published(spark, f"{root}/dimensions")
     )
     return etl.report_batch(frame)
+
+
+# Streaming jobs: read the capture table as a stream, run until all available
+# input is processed, and return the resulting table.
+
+SCRAPES_FILE = "listing_scrapes.parquet"
+
+
+def scrape_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-latest")
+    stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+    streaming.start_latest_capture(stream, f"{root}/table", f"{root}/checkpoint")
+    return streaming.latest_capture_table(spark, f"{root}/table")
+
+
+def scrape_stream_market_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-daily")
+    stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+    streaming.start_daily_market(stream, tables.listings(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
+    return streaming.daily_market_table(spark, f"{root}/table")
+
+
+def scrape_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-late")
+    stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+    streaming.start_late_arrivals(stream, f"{root}/tables", f"{root}/checkpoint")
+    return streaming.late_arrivals_table(spark, f"{root}/tables")
