@@ -15,6 +15,7 @@ from staylens.plans import (
     exports,
     hosts,
     markets,
+    price_model,
     publishing,
     quality,
     reports,
@@ -287,3 +288,7 @@ def scrape_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
     streaming.start_late_arrivals(stream, f"{root}/tables", f"{root}/checkpoint")
     return streaming.late_arrivals_table(spark, f"{root}/tables")
+
+
+def nightly_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_model.nightly_price_model(tables.listings(spark, tables_dir))
