@@ -292,3 +292,7 @@ def scrape_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nightly_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_model.nightly_price_model(tables.listings(spark, tables_dir))
+
+
+def market_components_by_shared_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.market_components_by_shared_hosts(tables.listings(spark, tables_dir))

@@ -264,3 +264,27 @@ WHERE len(address.location.coordinates) >= 2
   AND address.location.coordinates[1] IS NOT NULL AND address.location.coordinates[2] IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def market_components_by_shared_hosts(listings: DataFrame) -> DataFrame:
+    """Clusters of markets linked by hosts operating in both; each market with
+    its cluster's least market name and the cluster's size."""
+    from staylens.operators.components import connected_components
+
+    edges = _with_market(listings).where(F.col("host.host_id").isNotNull()).select(
+        F.col("host.host_id").alias("host_id"), _market().alias("market")
+    )
+    labels = connected_components(edges, "host_id", "market")
+    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
+    return labels.select("market", "component", size.alias("component_size"))
+
+
+MARKET_COMPONENTS_BY_SHARED_HOSTS_SQL = """
+WITH RECURSIVE p AS (
+  SELECT DISTINCT host.host_id AS h, address.market AS m FROM listings
+  WHERE host.host_id IS NOT NULL AND address.market IS NOT NULL AND address.market <> ''
+), e AS (SELECT DISTINCT a.m AS x, b.m AS y FROM p a JOIN p b USING (h)),
+r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x),
+c AS (SELECT x AS market, min(y) AS component FROM r GROUP BY 1)
+SELECT market, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
+"""

@@ -18,6 +18,7 @@ CASES = [
     (markets.price_outliers_by_market, markets.PRICE_OUTLIERS_BY_MARKET_SQL),
     (markets.top_reviewed_per_market, markets.TOP_REVIEWED_PER_MARKET_SQL),
     (markets.listing_geo_grid, markets.LISTING_GEO_GRID_SQL),
+    (markets.market_components_by_shared_hosts, markets.MARKET_COMPONENTS_BY_SHARED_HOSTS_SQL),
     (hosts.host_attribute_conflicts, hosts.HOST_ATTRIBUTE_CONFLICTS_SQL),
     (hosts.host_dimension, hosts.HOST_DIMENSION_SQL),
     (hosts.host_namesake_groups, hosts.HOST_NAMESAKE_GROUPS_SQL),
@@ -106,3 +107,16 @@ def test_approx_quantiles_rank_bound(spark, scale):
                 # rank ceil(q * n) is returned.
                 rank = max(1, math.ceil(q * priced))
                 assert sorted(values)[rank - 1] == v
+
+
+def test_components_on_a_built_graph(spark):
+    from staylens.operators.components import connected_components
+
+    # Markets A-B-C chained through hosts 1 and 2, D alone, E-F through host 3.
+    edges = spark.createDataFrame(
+        [("1", "A"), ("1", "B"), ("2", "B"), ("2", "C"), ("4", "D"), ("3", "F"), ("3", "E"), ("3", "E"),
+         (None, "G")],
+        "host string, market string",
+    )
+    got = dict(rows_of(connected_components(edges, "host", "market")))
+    assert got == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "E", "F": "E"}
