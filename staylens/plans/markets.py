@@ -101,8 +101,10 @@ def policy_mix_by_market(listings: DataFrame) -> DataFrame:
     counts = rows.groupBy(_market().alias("market"), F.lower("cancellation_policy").alias("policy")).agg(
         F.count(F.lit(1)).alias("listings")
     )
-    market_total = F.sum("listings").over(Window.partitionBy("market"))
-    return counts.select("market", "policy", "listings", percent_half_up(F.col("listings"), market_total).alias("pct_of_market"))
+    with_total = counts.withColumn("market_total", F.sum("listings").over(Window.partitionBy("market")))
+    return with_total.select(
+        "market", "policy", "listings", percent_half_up(F.col("listings"), F.col("market_total")).alias("pct_of_market")
+    )
 
 
 POLICY_MIX_BY_MARKET_SQL = f"""

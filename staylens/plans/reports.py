@@ -131,8 +131,8 @@ def flexible_policy_share(listings: DataFrame, minimum: int = 3, limit: int = 15
         F.col("address.market").alias("market"), F.col("cancellation_policy")
     ).where(non_empty(F.col("market")) & F.lower(F.col("cancellation_policy")).isin(*FLEXIBLE_POLICIES))
     groups = rows.groupBy("market").agg(F.count(F.lit(1)).alias("listings")).where(F.col("listings") >= minimum)
-    total = F.sum("listings").over(Window.partitionBy())
-    shared = groups.select("market", "listings", percent_half_up(F.col("listings"), total).alias("pct_of_total"))
+    with_total = groups.withColumn("total", F.sum("listings").over(Window.partitionBy()))
+    shared = with_total.select("market", "listings", percent_half_up(F.col("listings"), F.col("total")).alias("pct_of_total"))
     return shared.orderBy(F.desc("listings"), "market").limit(limit)
 
 
