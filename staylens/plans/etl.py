@@ -9,6 +9,7 @@ read once in total, and the three writes need no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +33,16 @@ def write_split(listings: DataFrame, root: str) -> dict[str, str]:
     """Write catalog CSV and dimension and fact Extended JSON under ``root``."""
     parts = split(listings)
     paths = {name: dataset_path(root, name) for name in DATASET_ORDER}
-    write_catalog_csv(parts["catalog"], paths["catalog"])
-    write_extjson(parts["dimensions"], paths["dimensions"])
-    write_extjson(parts["facts"], paths["facts"])
+    writers = {
+        "catalog": lambda: write_catalog_csv(parts["catalog"], paths["catalog"]),
+        "dimensions": lambda: write_extjson(parts["dimensions"], paths["dimensions"]),
+        "facts": lambda: write_extjson(parts["facts"], paths["facts"]),
+    }
+    # The three writes are independent jobs; submitting them together lets the
+    # scheduler overlap them. Any failure propagates.
+    with ThreadPoolExecutor(max_workers=len(writers)) as pool:
+        for future in [pool.submit(w) for w in writers.values()]:
+            future.result()
     return paths
 
 
