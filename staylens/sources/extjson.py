@@ -148,7 +148,7 @@ def read_extjson_array(spark: SparkSession, path: str, schema: T.StructType) ->
 
     Such a file cannot be split, so each file is one task; prefer JSON Lines.
     """
-    docs = spark.read.option("wholetext", True).text(path).select(
+    docs = spark.read.text(path, wholetext=True).select(
         F.explode(F.try_variant_get(F.parse_json("value"), "$", "array<variant>")).alias("v")
     )
     return docs.select(*decode_document(F.col("v"), schema))

@@ -97,3 +97,39 @@ def test_superhost_namesakes_merge_and_empty_market_counts(spark):
             row(5, "Ann", 3, "X")]
     got = rows_of(reports.superhost_portfolios(_frame(spark, rows)))
     assert got == [("Sam", 4, 3, ("", "X", "Y"), True)]
+
+
+def _addr(market=None, country=None):
+    return {"street": None, "suburb": None, "government_area": None, "market": market, "country": country,
+            "country_code": None, "location": None}
+
+
+def _avail(v):
+    return {"availability_30": None, "availability_60": None, "availability_90": None, "availability_365": v}
+
+
+def test_availability_minimum_counts_only_reported_values(spark):
+    rows = [{"_id": f"a{i}", "address": _addr("A"), "availability": _avail(v)} for i, v in enumerate([0, 0, 0, 0, 1])]
+    rows += [{"_id": f"b{i}", "address": _addr("B"), "availability": _avail(v)} for i, v in enumerate([5, 5, 5, 5, None])]
+    rows += [{"_id": "c", "address": _addr("B"), "availability": None}]
+    assert rows_of(reports.availability_by_market(_frame(spark, rows))) == [("A", 5, 0.2)]
+
+
+def test_most_reviewed_keeps_null_market_and_price(spark):
+    def scores(r):
+        return {"review_scores_accuracy": None, "review_scores_cleanliness": None, "review_scores_checkin": None,
+                "review_scores_communication": None, "review_scores_location": None, "review_scores_value": None,
+                "review_scores_rating": r}
+
+    rows = [
+        {"_id": "1", "name": "x", "review_scores": scores(80), "number_of_reviews": 9, "address": _addr("M")},
+        {"_id": "2", "name": None, "review_scores": scores(81), "number_of_reviews": 3, "address": None},
+    ]
+    assert rows_of(reports.most_reviewed_listings(_frame(spark, rows))) == [("2", None, None, 3, 81, None)]
+
+
+def test_empty_property_type_is_left_out(spark):
+    from decimal import Decimal as D
+
+    rows = [{"_id": str(i), "property_type": "", "address": _addr(country="C"), "price": D("3.00")} for i in range(3)]
+    assert rows_of(reports.price_by_type_country(_frame(spark, rows))) == []
