@@ -260,7 +260,7 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     frame = etl.load_for_reports(
         loaded["catalog"], loaded["facts"], published.read_published(spark, f"{root}/dimensions")
     )
-    return etl.report_batch(frame)
+    return etl.report_batch(frame, staging=f"{root}/loaded")
 
 
 # Streaming jobs: read the capture table as a stream, run until all available
@@ -296,3 +296,15 @@ def nightly_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_components_by_shared_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.market_components_by_shared_hosts(tables.listings(spark, tables_dir))
+
+
+def capture_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.capture_price_volatility(tables.listing_scrapes(spark, tables_dir))
+
+
+def host_market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.host_market_concentration(tables.listings(spark, tables_dir))
+
+
+def amenity_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amenity_reports.amenity_label_variants(tables.listings(spark, tables_dir))

@@ -87,3 +87,32 @@ SELECT market, count(*) AS listings, count(*) FILTER (WHERE wifi) AS wifi, count
        count(*) FILTER (WHERE cable_tv) AS cable_tv, count(*) FILTER (WHERE wifi AND breakfast AND cable_tv) AS all_three
 FROM f GROUP BY 1
 """
+
+
+def amenity_label_variants(listings: DataFrame) -> DataFrame:
+    """Amenity labels that are spellings of one another: labels whose letters
+    and digits, lower-cased, are the same (``WIFI``, ``Wifi``, ``Wi‑Fi`` with a
+    non-ASCII hyphen). One row per such group with two or more spellings: the
+    folded key, the spellings sorted by code point, and the listings offering
+    any of them (each listing once).
+    """
+    labels = listings.select(
+        "_id", F.explode(F.array_distinct(F.filter("amenities", lambda x: x.isNotNull()))).alias("label")
+    )
+    folded = labels.withColumn("key", F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", "")))
+    groups = folded.where(F.col("key") != "").groupBy("key").agg(
+        F.sort_array(F.collect_set("label")).alias("spellings"),
+        F.count_distinct("_id").alias("listings"),
+    )
+    return groups.where(F.size("spellings") >= 2).select(
+        "key", F.size("spellings").cast("bigint").alias("variants"), "spellings", "listings"
+    )
+
+
+AMENITY_LABEL_VARIANTS_SQL = """
+WITH e AS (SELECT DISTINCT _id, unnest(amenities) AS label FROM listings),
+f AS (SELECT _id, label, lower(regexp_replace(label, '[^\\p{L}\\p{N}]', '', 'g')) AS key FROM e WHERE label IS NOT NULL)
+SELECT key, count(DISTINCT label) AS variants, list_sort(list_distinct(list(label))) AS spellings,
+       count(DISTINCT _id) AS listings
+FROM f WHERE key <> '' GROUP BY 1 HAVING count(DISTINCT label) >= 2
+"""

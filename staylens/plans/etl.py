@@ -130,21 +130,29 @@ def load_for_reports(catalog: DataFrame, facts: DataFrame, dimensions: DataFrame
     return joined.select(*[c for c in REPORT_COLUMNS if c in joined.columns])
 
 
-def report_batch(frame: DataFrame, which: Sequence[str] | None = None) -> DataFrame:
+def report_batch(frame: DataFrame, which: Sequence[str] | None = None, staging: str | None = None) -> DataFrame:
     """Run the chosen reports (all six by default) over one loaded frame and
     return one row per report with its row count.
 
-    The joined frame is persisted once and shared by the reports, then
-    released; a failing report fails the run.
+    The sources are loaded once: with ``staging`` (a folder every executor
+    reaches) the joined frame is written there as Parquet and each report
+    reads only its own columns from it, which also cuts the lineage back to
+    the text sources; without it the frame is persisted for the run. A
+    failing report fails the run.
     """
     spark = frame.sparkSession
     names = list(which) if which else list(reports.REPORTS)
     unknown = [n for n in names if n not in reports.REPORTS]
     if unknown:
         raise ValueError(f"unknown reports: {unknown}")
-    shared = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    if staging is not None:
+        frame.write.mode("errorifexists").parquet(staging)
+        shared = spark.read.parquet(staging)
         counts = [(n, reports.REPORTS[n](shared).count()) for n in names]
-    finally:
-        shared.unpersist()
+    else:
+        shared = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = [(n, reports.REPORTS[n](shared).count()) for n in names]
+        finally:
+            shared.unpersist()
     return spark.createDataFrame(counts, "report string, rows bigint")

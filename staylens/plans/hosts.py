@@ -156,3 +156,51 @@ SELECT host.host_id AS host_id, count(*) AS listings,
        count(*) FILTER (WHERE host.host_is_superhost) AS superhost_listings
 FROM listings WHERE host.host_id IS NOT NULL GROUP BY 1
 """
+
+
+def host_market_concentration(listings: DataFrame) -> DataFrame:
+    """Per host identity: listings with a market, markets covered, the largest
+    market (ties by name), its share of the host's listings, and the
+    Herfindahl index of the host's listings over markets (1 = one market).
+
+    Listings are first counted per (host, market), so a host with a very large
+    portfolio is reduced to one row per market before its own aggregation.
+    """
+    from staylens.functions.numeric import percent_half_up
+
+    per_market = (
+        _host_rows(listings)
+        .where(F.col("address.market").isNotNull() & (F.col("address.market") != ""))
+        .groupBy(_host_id().alias("host_id"), F.col("address.market").alias("market"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_host = per_market.groupBy("host_id").agg(
+        F.sum("n").alias("listings"),
+        F.count(F.lit(1)).alias("markets"),
+        F.min_by(F.struct("market", "n"), F.struct((-F.col("n")).alias("neg"), F.col("market"))).alias("top"),
+        F.sum(F.col("n") * F.col("n")).alias("sq"),
+    )
+    return per_host.select(
+        "host_id",
+        "listings",
+        "markets",
+        F.col("top.market").alias("top_market"),
+        percent_half_up(F.col("top.n"), F.col("listings")).alias("top_share"),
+        F.round(F.col("sq").cast("double") / (F.col("listings").cast("double") ** 2), 4).alias("hhi"),
+    )
+
+
+HOST_MARKET_CONCENTRATION_SQL = """
+WITH p AS (
+  SELECT host.host_id AS host_id, address.market AS market, count(*) AS n FROM listings
+  WHERE host.host_id IS NOT NULL AND address.market IS NOT NULL AND address.market <> '' GROUP BY 1, 2
+), h AS (
+  SELECT host_id, sum(n) AS listings, count(*) AS markets, arg_min(market, (-n, market)) AS top_market,
+         max(n) AS top_n, sum(n * n) AS sq
+  FROM p GROUP BY 1
+)
+SELECT host_id, CAST(listings AS BIGINT) AS listings, markets, top_market,
+       CAST((2 * CAST(top_n AS HUGEINT) * 10000 + listings) // (2 * listings) AS DOUBLE) / 100.0 AS top_share,
+       round(CAST(sq AS DOUBLE) / (CAST(listings AS DOUBLE) * listings), 4) AS hhi
+FROM h
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import utc_date
-from staylens.functions.numeric import mean_half_up
+from staylens.functions.numeric import mean_half_up, percent_half_up
 from staylens.functions.text import non_empty
 from staylens.operators.latest import latest_per_key
 from staylens.plans import reports
@@ -293,3 +293,58 @@ GROUP BY 1, 2 HAVING count(*) >= 3
 ORDER BY avg_price DESC, property_type, country
 LIMIT 15
 """
+
+
+def capture_price_volatility(scrapes: DataFrame) -> DataFrame:
+    """Per listing, from distinct captures: captures, priced captures, distinct
+    prices, price changes between consecutive captures (null to value counts,
+    null to null does not), lowest and highest price, and the spread between
+    them as a percentage of the lowest (null when the lowest is null or 0).
+
+    The change count comes from the same per-listing window as the previous
+    price, and the aggregation reuses that window's partitioning.
+    """
+    caps = distinct_captures(scrapes).select("_id", "scrape_id", "last_scraped", "received_at", "price")
+    w = Window.partitionBy("_id").orderBy("last_scraped", "received_at", "scrape_id")
+    steps = caps.select(
+        "_id",
+        "price",
+        (F.row_number().over(w) > 1).alias("has_prev"),
+        F.lag("price").over(w).alias("prev"),
+    )
+    changed = F.col("has_prev") & ~F.col("price").eqNullSafe(F.col("prev"))
+    per = steps.groupBy("_id").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.count("price").alias("priced"),
+        F.count_distinct("price").alias("distinct_prices"),
+        F.count_if(changed).alias("changes"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    spread = F.when(
+        F.col("min_price") > 0,
+        percent_half_up(
+            ((F.col("max_price") - F.col("min_price")) * 100).cast("decimal(38,0)"),
+            (F.col("min_price") * 100).cast("decimal(38,0)"),
+        ),
+    )
+    return per.select("*", spread.alias("spread_pct"))
+
+
+CAPTURE_PRICE_VOLATILITY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_scrapes),
+s AS (
+  SELECT _id, price,
+         row_number() OVER w > 1 AS has_prev, lag(price) OVER w AS prev
+  FROM c WINDOW w AS (PARTITION BY _id ORDER BY last_scraped, received_at, scrape_id)
+), a AS (
+  SELECT _id, count(*) AS captures, count(price) AS priced, count(DISTINCT price) AS distinct_prices,
+         count(*) FILTER (WHERE has_prev AND price IS DISTINCT FROM prev) AS changes,
+         min(price) AS min_price, max(price) AS max_price
+  FROM s GROUP BY 1
+)
+SELECT *, CASE WHEN min_price > 0 THEN
+  CAST((2 * CAST((max_price - min_price) * 100 AS HUGEINT) * 100 * 100 + CAST(min_price * 100 AS HUGEINT))
+       // (2 * CAST(min_price * 100 AS HUGEINT)) AS DOUBLE) / 100.0 END AS spread_pct
+FROM a
+"""

@@ -23,6 +23,8 @@ CASES = [
     (hosts.host_dimension, hosts.HOST_DIMENSION_SQL),
     (hosts.host_namesake_groups, hosts.HOST_NAMESAKE_GROUPS_SQL),
     (hosts.host_portfolios_by_id, hosts.HOST_PORTFOLIOS_BY_ID_SQL),
+    (hosts.host_market_concentration, hosts.HOST_MARKET_CONCENTRATION_SQL),
+    (amenity_reports.amenity_label_variants, amenity_reports.AMENITY_LABEL_VARIANTS_SQL),
     (amenity_reports.amenity_frequency, amenity_reports.AMENITY_FREQUENCY_SQL),
     (amenity_reports.amenity_coverage_by_market, amenity_reports.AMENITY_COVERAGE_BY_MARKET_SQL),
     (amenity_reports.amenity_pairs, amenity_reports.AMENITY_PAIRS_SQL),

@@ -24,9 +24,10 @@ CASES = [
     (scrapes.listing_freshness, scrapes.LISTING_FRESHNESS_SQL),
     (_upsert, scrapes.FACTS_SCRAPE_UPSERT_SQL),
     (scrapes.price_by_type_country_current, scrapes.PRICE_BY_TYPE_COUNTRY_CURRENT_SQL),
+    (lambda l, s: scrapes.capture_price_volatility(s), scrapes.CAPTURE_PRICE_VOLATILITY_SQL),
 ]
 IDS = ["price_change_events", "daily_price_by_market", "scrape_orphans", "scrape_quality_audit",
-       "listing_freshness", "facts_scrape_upsert", "price_by_type_country_current"]
+       "listing_freshness", "facts_scrape_upsert", "price_by_type_country_current", "capture_price_volatility"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -49,3 +50,17 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
     base = sorted(rows_of(once))
     assert sorted(rows_of(again)) == base
     assert sorted(rows_of(halves)) == base
+
+
+def test_volatility_spread_on_fractional_prices(spark):
+    from decimal import Decimal as D
+
+    from staylens.schema import SCRAPE
+
+    # Made-up captures of one listing: 17.50 -> 17.50 -> null -> 20.13.
+    rows = [(1, "a", 1, D("17.50")), (2, "a", 2, D("17.50")), (3, "a", 3, None), (4, "a", 4, D("20.13"))]
+    df = spark.createDataFrame(
+        [(sid, k, __import__("datetime").datetime(2020, 1, day), __import__("datetime").datetime(2020, 1, day),
+          None, None, None, p, None, None, None) for sid, k, day, p in rows], SCRAPE)
+    got = rows_of(scrapes.capture_price_volatility(df))
+    assert got == [("a", 4, 3, 2, 2, 17.5, 20.13, 15.03)]
