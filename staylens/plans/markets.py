@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.numeric import mean_half_up, percent_half_up
 from staylens.functions.text import non_empty
+from staylens.operators.lookup import join_small
 from staylens.operators.quantiles import exact_median, rank_quantiles
 from staylens.operators.topk import top_k_per_group
 from staylens.plans.oracle_sql import mean2, pct2
@@ -191,9 +192,9 @@ def approx_price_quantiles_by_market(listings: DataFrame, tolerance: float = 0.0
 def price_outliers_by_market(listings: DataFrame, factor: float = 3) -> DataFrame:
     """Listings priced above ``factor`` times the exact median price of their market.
 
-    The median table has one row per market; joining it back is left to
-    adaptive execution, which broadcasts it when its measured size is small
-    and otherwise uses a skew-aware sort-merge join.
+    The median table has one row per market. It is materialised and counted
+    before the join and broadcast when small, so the listing rows are never
+    shuffled by market.
     """
     rows = _with_market(listings).where(F.col("price").isNotNull()).select(
         "_id", _market().alias("market"), "price"
@@ -201,7 +202,7 @@ def price_outliers_by_market(listings: DataFrame, factor: float = 3) -> DataFram
     medians = exact_median(rows, ["market"], "price", out="market_median").select(
         "market", F.col("market_median").cast("decimal(19,3)").alias("market_median")
     )
-    joined = rows.join(medians, "market")
+    joined = join_small(rows, medians, "market")
     return joined.where(F.col("price") > F.col("market_median") * F.lit(factor)).select(
         "_id", "market", "price", "market_median"
     )
