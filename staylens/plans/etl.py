@@ -20,7 +20,7 @@ from staylens.operators.split import reassemble, split
 from staylens.plans import reports
 from staylens.schema import KEY, LISTING, dataset_schema
 from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
-from staylens.sources.extjson import read_extjson, write_extjson
+from staylens.sources.extjson import read_written_extjson, write_extjson
 
 DATASET_ORDER = ("catalog", "dimensions", "facts")
 
@@ -50,8 +50,8 @@ def read_split(spark: SparkSession, root: str, listing: T.StructType = LISTING)
     """Read the three datasets back with declared schemas; keys are always text."""
     return {
         "catalog": read_catalog_csv(spark, dataset_path(root, "catalog"), dataset_schema("catalog", listing)),
-        "dimensions": read_extjson(spark, dataset_path(root, "dimensions"), dataset_schema("dimensions", listing)),
-        "facts": read_extjson(spark, dataset_path(root, "facts"), dataset_schema("facts", listing)),
+        "dimensions": read_written_extjson(spark, dataset_path(root, "dimensions"), dataset_schema("dimensions", listing)),
+        "facts": read_written_extjson(spark, dataset_path(root, "facts"), dataset_schema("facts", listing)),
     }
 
 

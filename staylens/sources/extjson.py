@@ -137,8 +137,47 @@ def write_extjson(df: DataFrame, path: str) -> None:
     encode_frame(df).write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
+def wire_type(dtype: T.DataType) -> T.DataType:
+    """The JSON shape ``encode`` gives a type: decimals and timestamps wrapped."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, wire_type(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(wire_type(dtype.elementType), True)
+    if isinstance(dtype, T.DecimalType):
+        return T.StructType([T.StructField("$numberDecimal", T.StringType(), True)])
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return T.StructType([T.StructField("$date", T.StringType(), True)])
+    return dtype
+
+
+def unwrap(c: Column, dtype: T.DataType) -> Column:
+    """Inverse of ``encode`` for values read with ``wire_type``."""
+    if isinstance(dtype, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[unwrap(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda x: unwrap(x, dtype.elementType))
+    if isinstance(dtype, T.DecimalType):
+        return c.getField("$numberDecimal").try_cast(dtype)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return c.getField("$date").try_cast("timestamp")
+    return c
+
+
+def read_written_extjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Extended JSON Lines written by ``write_extjson``.
+
+    Their wrapper shapes are fixed, so Spark's own JSON reader parses them with
+    a schema derived from the declared one (and prunes unread fields); the
+    wrappers are then unwrapped. Files from other writers, whose wrappers vary
+    from value to value, go through ``read_extjson``.
+    """
+    wire = T.StructType([T.StructField(f.name, wire_type(f.dataType), True) for f in schema.fields])
+    raw = spark.read.schema(wire).option("mode", "FAILFAST").json(path)
+    return raw.select(*[unwrap(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_extjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Extended JSON Lines and decode them against a declared schema."""
+    """Read Extended JSON Lines of any wrapper shape and decode them against a declared schema."""
     v = F.parse_json(F.col("value"))
     return spark.read.text(path).where(F.length(F.trim("value")) > 0).select(*decode_document(v, schema))
 

@@ -17,7 +17,7 @@ from staylens.plans import etl, publishing
 from staylens.schema import LISTING, dataset_schema
 from staylens.sources import published
 from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
-from staylens.sources.extjson import read_extjson, read_extjson_array, write_extjson
+from staylens.sources.extjson import read_extjson, read_extjson_array, read_written_extjson, write_extjson
 from staylens.sources.tables import export_docs, listings
 from tests.conftest import rows_of, tables_dir
 
@@ -77,8 +77,9 @@ def test_extjson_round_trip_and_null_wrappers(spark):
     assert by_key["007"]["price"] == {"$numberDecimal": "80.00"}
     assert "price" not in by_key["008"]
     assert by_key["007"]["reviews"][0]["date"] == {"$date": "2019-02-16T05:00:00.123456Z"}
-    back = read_extjson(spark, path, dataset_schema("facts"))
-    assert sorted(rows_of(back)) == sorted(rows_of(facts))
+    for reader in (read_extjson, read_written_extjson):
+        back = reader(spark, path, dataset_schema("facts"))
+        assert sorted(rows_of(back)) == sorted(rows_of(facts))
     dims = split(df)["dimensions"]
     dpath = os.path.join(_scratch(), "dims")
     write_extjson(dims, dpath)
