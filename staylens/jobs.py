@@ -22,7 +22,13 @@ from staylens.plans import (
     review_reports,
     scrapes,
 )
+from staylens.operators import split as split_op
+from staylens.plans import report_sql
+from staylens.schema import dataset_schema
 from staylens.session import fresh_folder
+from staylens.sources import collection
+from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
+from staylens.sources.extjson import decode_document, read_written_extjson, write_extjson
 from staylens.streaming import scrapes as streaming
 from staylens.sources import published, tables
 from staylens.sources.published import unique_key_audit
@@ -308,3 +314,90 @@ def host_market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def amenity_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return amenity_reports.amenity_label_variants(tables.listings(spark, tables_dir))
+
+
+# Building blocks run over the listing tables: scans, sinks, refresh, loads.
+
+
+def collection_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing document of the collection export."""
+    return collection.read_collection(spark, tables.table_path(tables_dir, "listings"), "parquet")
+
+
+def infer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export documents of both files as one nested table with an inferred union schema."""
+    staging = f"{fresh_folder(spark, 'documents')}/lines"
+    return collection.infer_documents(tables.export_docs(spark, tables_dir), staging)
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalog as CSV and return its records and distinct keys, counted on the file."""
+    path = f"{fresh_folder(spark, 'catalog')}/catalog"
+    write_catalog_csv(split_op.split_catalog(tables.listings(spark, tables_dir)), path)
+    return published.key_audit(read_catalog_csv(spark, path, dataset_schema("catalog")), "_id")
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalog as CSV and scan it back with a declared schema; keys stay text."""
+    path = f"{fresh_folder(spark, 'catalog')}/catalog"
+    write_catalog_csv(split_op.split_catalog(tables.listings(spark, tables_dir)), path)
+    return read_catalog_csv(spark, path, dataset_schema("catalog"))
+
+
+def extjson_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact dataset as Extended JSON Lines and return it read back."""
+    path = f"{fresh_folder(spark, 'facts')}/facts"
+    write_extjson(split_op.split_facts(tables.listings(spark, tables_dir)), path)
+    return read_written_extjson(spark, path, dataset_schema("facts"))
+
+
+def extjson_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed fact document of the export decoded into the nested fact schema."""
+    rows = exports.kept_documents(tables.export_docs(spark, tables_dir), exports.FACTS_FILE)
+    return rows.select("line_id", *decode_document(rows["v"], dataset_schema("facts")))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the dimension table twice from the collection (the second run
+    changes nothing) and return the second run's audit row."""
+    table = fresh_folder(spark, "dimensions")
+    dims = split_op.split_dimensions(tables.listings(spark, tables_dir))
+    published.refresh(dims, table, "_id")
+    return published.refresh(dims, table, "_id")
+
+
+def multi_source_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog CSV, fact JSON and the dimension table loaded and joined on the key."""
+    root = fresh_folder(spark, "load")
+    etl.write_split(tables.listings(spark, tables_dir), f"{root}/split")
+    loaded = etl.read_split(spark, f"{root}/split")
+    published.publish(loaded["dimensions"], f"{root}/dimensions", unique_key_audit("_id"))
+    return split_op.reassemble(loaded["catalog"], loaded["facts"], published.read_published(spark, f"{root}/dimensions"))
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price-by-type-and-country report run as SQL over a temporary view."""
+    return report_sql.run_report_sql(tables.listings(spark, tables_dir), "price_by_type_country")
+
+
+def split_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_op.split_catalog(tables.listings(spark, tables_dir))
+
+
+def split_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_op.split_dimensions(tables.listings(spark, tables_dir))
+
+
+def split_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_op.split_facts(tables.listings(spark, tables_dir))
+
+
+def join_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three split datasets joined back into one listing row per key."""
+    parts = split_op.split(tables.listings(spark, tables_dir))
+    return split_op.reassemble(parts["catalog"], parts["facts"], parts["dimensions"])
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, keyed records and distinct keys of the listing collection."""
+    return published.key_audit(tables.listings(spark, tables_dir), "_id")

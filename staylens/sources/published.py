@@ -102,3 +102,31 @@ def unique_key_audit(key: str) -> Callable[[DataFrame], None]:
             raise ValueError(f"{got['n'] - got['k']} repeated values of {key}")
 
     return audit
+
+
+AUDIT_SCHEMA = "records_read bigint, records_written bigint, keys_stored bigint"
+
+
+def key_audit(df: DataFrame, key: str) -> DataFrame:
+    """One row: records, records with a key, and distinct keys."""
+    from pyspark.sql import functions as F
+
+    return df.agg(
+        F.count(F.lit(1)).alias("records"), F.count(key).alias("keyed"), F.count_distinct(key).alias("distinct_keys")
+    )
+
+
+def refresh(df: DataFrame, table_dir: str, key: str) -> DataFrame:
+    """Replace a published table with ``df`` as a whole and return the audit row.
+
+    The new version is written beside the live one and audited (not empty, no
+    null or repeated key, as many records stored as read) before the switch;
+    any failure leaves the previous version live.
+    """
+    read = key_audit(df, key).first()
+    publish(df, table_dir, unique_key_audit(key))
+    stored = key_audit(read_published(df.sparkSession, table_dir), key).first()
+    if stored["records"] != read["records"]:
+        raise ValueError(f"read {read['records']} records but the table holds {stored['records']}")
+    row = (read["records"], stored["records"], stored["distinct_keys"])
+    return df.sparkSession.createDataFrame([row], AUDIT_SCHEMA)

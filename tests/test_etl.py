@@ -160,3 +160,31 @@ def test_report_batch_rows(spark, sf001):
                         "flexible_policy_share", "superhost_portfolios", "amenity_coverage"}
     with pytest.raises(ValueError):
         etl.report_batch(df, ["no_such_report"])
+
+
+def test_infer_documents_unions_fields_and_skips_bad_text(spark):
+    from staylens.sources.collection import infer_documents
+
+    # Made-up documents: differing shapes, an indented one, and one cut off mid-text.
+    docs = spark.createDataFrame(
+        [('{"_id": "1", "price": {"$numberDecimal": "80.00"}}',),
+         ('{\n  "_id": "2",\n  "legacy_rank": 3\n}',),
+         ('{"_id": "3", "price": ',)],
+        "doc string")
+    got = infer_documents(docs, os.path.join(_scratch(), "lines"))
+    assert set(got.columns) == {"_id", "price", "legacy_rank"}
+    assert sorted(r["_id"] for r in got.collect()) == ["1", "2"]
+
+
+def test_refresh_audit_and_rejections(spark, sf001):
+    df = split(listings(spark, sf001))["dimensions"]
+    table = os.path.join(_scratch(), "dims")
+    n = df.count()
+    assert rows_of(published.refresh(df, table, "_id")) == [(n, n, n)]
+    assert rows_of(published.refresh(df, table, "_id")) == [(n, n, n)]
+    live = published.current_version(spark, table)
+    with pytest.raises(ValueError):
+        published.refresh(df.unionByName(df.limit(1)), table, "_id")
+    with pytest.raises(ValueError):
+        published.refresh(df.where("false"), table, "_id")
+    assert published.current_version(spark, table) == live
