@@ -275,23 +275,34 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCRAPES_FILE = "listing_scrapes.parquet"
 
 
+def _capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The capture table as a stream: its folder of part files, or the single file."""
+    path = tables.table_path(tables_dir, "listing_scrapes")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return streaming.capture_stream(spark, path, "*.parquet")
+    return streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+
+
 def scrape_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-latest")
-    stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+    stream = _capture_stream(spark, tables_dir)
     streaming.start_latest_capture(stream, f"{root}/table", f"{root}/checkpoint")
     return streaming.latest_capture_table(spark, f"{root}/table")
 
 
 def scrape_stream_market_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-daily")
-    stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+    stream = _capture_stream(spark, tables_dir)
     streaming.start_daily_market(stream, tables.listings(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
     return streaming.daily_market_table(spark, f"{root}/table")
 
 
 def scrape_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-late")
-    stream = streaming.capture_stream(spark, tables_dir, SCRAPES_FILE)
+    stream = _capture_stream(spark, tables_dir)
     streaming.start_late_arrivals(stream, f"{root}/tables", f"{root}/checkpoint")
     return streaming.late_arrivals_table(spark, f"{root}/tables")
 
