@@ -92,8 +92,22 @@ def decode_document(v: Column, schema: T.StructType) -> list[Column]:
     return [decode(_field(v, f.name), f.dataType).alias(f.name) for f in schema.fields]
 
 
+_UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "Universal", "Etc/Universal"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES
+
+
 def iso_utc(ts: Column) -> Column:
-    """ISO-8601 text of a timestamp in UTC with microseconds, whatever the session zone."""
+    """ISO-8601 text of a timestamp in UTC with microseconds, whatever the session zone.
+
+    In a UTC session Spark's formatter already renders UTC wall time; in any
+    other zone the text is assembled from the microseconds since the epoch.
+    """
+    if _session_is_utc():
+        return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     m = F.unix_micros(ts)
     day = F.floor(m / F.lit(_MICROS_PER_DAY))
     rem = m - day * F.lit(_MICROS_PER_DAY)
