@@ -16,6 +16,7 @@ from staylens.functions.dates import utc_date
 from staylens.functions.numeric import mean_half_up, percent_half_up
 from staylens.functions.text import non_empty
 from staylens.operators.latest import latest_per_key
+from staylens.operators.sequence import DEFAULT_HOT_ROWS, with_previous
 from staylens.plans import reports
 
 FACT_COLUMNS = [
@@ -86,19 +87,17 @@ def price_by_type_country_current(listings: DataFrame, scrapes: DataFrame) -> Da
     return reports.price_by_type_country(attrs.join(prices, "_id"))
 
 
-def price_change_events(scrapes: DataFrame) -> DataFrame:
+VERSION_ORDER = ("last_scraped", "received_at", "scrape_id")
+
+
+def price_change_events(scrapes: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Each capture whose price differs from the listing's previous capture
-    (a change between null and a value counts). The window is per listing, whose
-    number of captures is small."""
+    (a change between null and a value counts). Listings with very many
+    captures are ordered by a global sort instead of one window per listing."""
     caps = distinct_captures(scrapes).select("_id", "scrape_id", "last_scraped", "received_at", "price")
-    w = Window.partitionBy("_id").orderBy("last_scraped", "received_at", "scrape_id")
-    with_prev = caps.select(
-        "_id", "scrape_id", "last_scraped", "price",
-        F.lag("price").over(w).alias("old_price"),
-        F.row_number().over(w).alias("n"),
-    )
-    return with_prev.where((F.col("n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price"))).select(
-        "_id", "scrape_id", "last_scraped", "old_price", F.col("price").alias("new_price")
+    steps = with_previous(caps, "_id", [F.col(c) for c in VERSION_ORDER], ["price"], hot_rows)
+    return steps.where(F.col("has_prev") & ~F.col("price").eqNullSafe(F.col("prev_price"))).select(
+        "_id", "scrape_id", "last_scraped", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price")
     )
 
 
@@ -295,24 +294,15 @@ LIMIT 15
 """
 
 
-def capture_price_volatility(scrapes: DataFrame) -> DataFrame:
+def capture_price_volatility(scrapes: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per listing, from distinct captures: captures, priced captures, distinct
     prices, price changes between consecutive captures (null to value counts,
     null to null does not), lowest and highest price, and the spread between
     them as a percentage of the lowest (null when the lowest is null or 0).
-
-    The change count comes from the same per-listing window as the previous
-    price, and the aggregation reuses that window's partitioning.
     """
     caps = distinct_captures(scrapes).select("_id", "scrape_id", "last_scraped", "received_at", "price")
-    w = Window.partitionBy("_id").orderBy("last_scraped", "received_at", "scrape_id")
-    steps = caps.select(
-        "_id",
-        "price",
-        (F.row_number().over(w) > 1).alias("has_prev"),
-        F.lag("price").over(w).alias("prev"),
-    )
-    changed = F.col("has_prev") & ~F.col("price").eqNullSafe(F.col("prev"))
+    steps = with_previous(caps, "_id", [F.col(c) for c in VERSION_ORDER], ["price"], hot_rows)
+    changed = F.col("has_prev") & ~F.col("price").eqNullSafe(F.col("prev_price"))
     per = steps.groupBy("_id").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count("price").alias("priced"),

@@ -62,3 +62,21 @@ def test_top_pairs_matches_brute_force_with_pruning(spark):
     for start in (2, 5, 256):
         got = rows_of(top_pairs(df, "labels", 10, start_items=start))
         assert got == [(a, b, n) for (a, b), n in want]
+
+
+def test_previous_in_order_with_a_hot_key(spark):
+    from staylens.operators.sequence import with_previous
+
+    rnd = random.Random(2)
+    # One key holds most rows; order ties are broken by the unique id.
+    rows = [("hot" if i % 4 else f"k{i % 9}", rnd.randint(0, 50), i, rnd.choice([None, 1, 2])) for i in range(800)]
+    df = spark.createDataFrame(rows, "key string, t int, id int, v int").repartition(7)
+    order = [F.col("t"), F.col("id")]
+    want = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            want[r[2]] = (i > 0, seq[i - 1][3] if i > 0 else None)
+    for hot in (10, 10_000):
+        got = {r["id"]: (r["has_prev"], r["prev_v"]) for r in with_previous(df, "key", order, ["v"], hot_rows=hot).collect()}
+        assert got == want

@@ -64,3 +64,12 @@ def test_volatility_spread_on_fractional_prices(spark):
           None, None, None, p, None, None, None) for sid, k, day, p in rows], SCRAPE)
     got = rows_of(scrapes.capture_price_volatility(df))
     assert got == [("a", 4, 3, 2, 2, 17.5, 20.13, 15.03)]
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3])
+def test_hot_listing_path_gives_the_same_events(spark, sf001, hot_rows):
+    s = listing_scrapes(spark, sf001)
+    base = sorted(rows_of(scrapes.price_change_events(s)))
+    assert sorted(rows_of(scrapes.price_change_events(s, hot_rows=hot_rows))) == base
+    vol = sorted(rows_of(scrapes.capture_price_volatility(s)))
+    assert sorted(rows_of(scrapes.capture_price_volatility(s, hot_rows=hot_rows))) == vol
