@@ -155,13 +155,15 @@ GROUP BY market, keyword
 """
 
 
-def approx_market_cardinalities(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_market_cardinalities(listings: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct hosts and distinct reviewers per market.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) merge
-    map-side, so the cost per market is a fixed-size sketch rather than a
-    set of ids. Reviews are exploded once; the listing count is taken from
-    the first exploded row of each listing so it stays exact.
+    HyperLogLog sketches with 2^``lg_k`` buckets (relative standard error about
+    1.04 / 2^(lg_k/2), 0.8% by default) are built per task and merged, so a
+    market costs a small sketch rather than a set of ids, and the estimate
+    does not depend on row order or partitioning. Reviews are exploded once;
+    the listing count comes from the first exploded row of each listing, so it
+    stays exact.
     """
     rows = _with_market(listings).select(
         _market().alias("market"),
@@ -170,8 +172,8 @@ def approx_market_cardinalities(listings: DataFrame, rsd: float = 0.01) -> DataF
     )
     return rows.groupBy("market").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("listings"),
-        F.approx_count_distinct("host_id", rsd).cast("double").alias("hosts_est"),
-        F.approx_count_distinct(F.col("review.reviewer_id"), rsd).cast("double").alias("reviewers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("host_id", lg_k)).cast("double").alias("hosts_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("review.reviewer_id"), lg_k)).cast("double").alias("reviewers_est"),
     )
 
 
