@@ -99,3 +99,16 @@ def test_lateness_in_one_batch_matches_sql(spark, sf001):
     caps = listing_scrapes(spark, sf001).dropDuplicates(["scrape_id"])
     got = rows_of(streaming.late_arrivals_by_day(streaming.arrival_lateness(caps, None)))
     assert_same_rows(got, duck_rows(streaming.SCRAPE_LATE_ARRIVALS_SQL, sf001, ["listing_scrapes"]))
+
+
+def test_stream_jobs_read_a_table_folder(spark, sf001):
+    from staylens import jobs
+
+    tdir = tempfile.mkdtemp(prefix="staylens-tables-")
+    listing_scrapes(spark, sf001).repartition(3).write.parquet(os.path.join(tdir, "listing_scrapes.parquet"))
+    listings(spark, sf001).write.parquet(os.path.join(tdir, "listings.parquet"))
+    got = rows_of(jobs.scrape_stream_market_daily(spark, tdir))
+    want = rows_of(scrapes.daily_price_by_market(listings(spark, sf001), listing_scrapes(spark, sf001)))
+    assert_same_rows(got, want)
+    latest = jobs.scrape_stream_latest(spark, tdir)
+    assert latest.count() == listing_scrapes(spark, sf001).select("_id").distinct().count()
