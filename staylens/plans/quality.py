@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.operators.split import split
+from staylens.operators import split as split_op
+from staylens.operators.split import reassemble
 from staylens.schema import CATALOG_FIELDS
 
 # Characters that count as outer whitespace in catalog text: space, tab, LF, CR.
@@ -122,33 +123,47 @@ FROM listings ORDER BY _id LIMIT 1
 """
 
 
-def listing_flat_view(listings: DataFrame) -> DataFrame:
-    """Catalog, facts and dimensions joined back on the key, flattened to the
-    leaves the reports use. An empty property type becomes null."""
-    parts = split(listings)
-    catalog = parts["catalog"].select("_id", "name", F.nullif(F.col("property_type"), F.lit("")).alias("property_type"))
-    facts = parts["facts"].select(
+FLAT_COLUMNS = (
+    "_id", "name", "property_type", "country", "market", "price", "availability_365", "number_of_reviews",
+    "rating", "host_name", "is_superhost", "host_listings_count", "cancellation_policy", "amenities",
+)
+
+
+def _flatten(df: DataFrame) -> DataFrame:
+    return df.select(
         "_id",
+        "name",
+        F.nullif(F.col("property_type"), F.lit("")).alias("property_type"),
+        F.col("address.country").alias("country"),
+        F.col("address.market").alias("market"),
         "price",
         F.col("availability.availability_365").alias("availability_365"),
         "number_of_reviews",
         F.col("review_scores.review_scores_rating").alias("rating"),
-    )
-    dims = parts["dimensions"].select(
-        "_id",
-        F.col("address.country").alias("country"),
-        F.col("address.market").alias("market"),
         F.col("host.host_name").alias("host_name"),
         F.col("host.host_is_superhost").alias("is_superhost"),
         F.col("host.host_listings_count").alias("host_listings_count"),
         "cancellation_policy",
         "amenities",
     )
-    joined = catalog.join(facts, "_id").join(dims, "_id")
-    return joined.select(
-        "_id", "name", "property_type", "country", "market", "price", "availability_365", "number_of_reviews",
-        "rating", "host_name", "is_superhost", "host_listings_count", "cancellation_policy", "amenities",
-    )
+
+
+def flat_view_of(catalog: DataFrame, facts: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Separately stored catalog, facts and dimensions joined on the key and
+    flattened to the leaves the reports use; a listing missing from any of the
+    three drops. An empty property type becomes null."""
+    return _flatten(reassemble(catalog, facts, dimensions))
+
+
+def listing_flat_view(listings: DataFrame) -> DataFrame:
+    """The flat view of the listing collection.
+
+    The three datasets of a split are vertical partitions of the same rows,
+    one record per listing each, so joining them back is the identity: the
+    view is one projection of the collection, with no shuffle. Use
+    ``flat_view_of`` when the datasets are stored apart.
+    """
+    return _flatten(split_op.project_fields(listings, [c for c in listings.columns if c != "_id"]))
 
 
 LISTING_FLAT_VIEW_SQL = """

@@ -122,3 +122,12 @@ def test_components_on_a_built_graph(spark):
     )
     got = dict(rows_of(connected_components(edges, "host", "market")))
     assert got == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "E", "F": "E"}
+
+
+def test_flat_view_from_stored_datasets_equals_projection(spark, sf001):
+    from staylens.operators.split import split
+
+    df = read_listings(spark, sf001)
+    parts = split(df)
+    joined = quality.flat_view_of(parts["catalog"], parts["facts"], parts["dimensions"])
+    assert sorted(rows_of(joined), key=str) == sorted(rows_of(quality.listing_flat_view(df)), key=str)
