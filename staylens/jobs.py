@@ -412,3 +412,7 @@ def join_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, keyed records and distinct keys of the listing collection."""
     return published.key_audit(tables.listings(spark, tables_dir), "_id")
+
+
+def market_monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.market_monthly_price_index(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))

@@ -338,3 +338,51 @@ SELECT *, CASE WHEN min_price > 0 THEN
        // (2 * CAST(min_price * 100 AS HUGEINT)) AS DOUBLE) / 100.0 END AS spread_pct
 FROM a
 """
+
+
+def market_monthly_price_index(listings: DataFrame, scrapes: DataFrame) -> DataFrame:
+    """Per market and UTC month of ``last_scraped``: captures, priced captures,
+    the exact median captured price, and its change in percent from the
+    market's previous month with captures (null for a market's first month).
+
+    Captures count once per repeat, take their market from the listing, and
+    drop when the listing has none. Medians come from per-value counts, and the
+    month-over-month step is a window over one row per market and month.
+    """
+    from staylens.operators.quantiles import exact_median
+    from staylens.functions.dates import utc_month
+
+    caps = distinct_captures(scrapes).select("_id", "last_scraped", "price").join(market_of_listings(listings), "_id")
+    rows = caps.select("market", utc_month(F.col("last_scraped")).alias("month"), "price")
+    counts = rows.groupBy("market", "month").agg(
+        F.count(F.lit(1)).alias("captures"), F.count("price").alias("priced")
+    )
+    medians = exact_median(rows, ["market", "month"], "price", out="median_price").select(
+        "market", "month", F.col("median_price").cast("decimal(19,3)").alias("median_price")
+    )
+    joined = counts.join(medians, ["market", "month"], "left")
+    prev = F.lag("median_price").over(Window.partitionBy("market").orderBy("month"))
+    with_prev = joined.withColumn("prev_median", prev)
+    change = F.when(
+        F.col("prev_median") > 0,
+        percent_half_up(
+            ((F.col("median_price") - F.col("prev_median")) * 1000).cast("decimal(38,0)"),
+            (F.col("prev_median") * 1000).cast("decimal(38,0)"),
+        ),
+    )
+    return with_prev.select("market", "month", "captures", "priced", "median_price", change.alias("change_pct"))
+
+
+MARKET_MONTHLY_PRICE_INDEX_SQL = """
+WITH c AS (SELECT DISTINCT * FROM listing_scrapes),
+e AS (SELECT l.address.market AS market, CAST(date_trunc('month', c.last_scraped AT TIME ZONE 'UTC') AS DATE) AS month, c.price
+      FROM c JOIN listings l USING (_id) WHERE l.address.market IS NOT NULL AND l.address.market <> ''),
+m AS (SELECT market, month, count(*) AS captures, count(price) AS priced,
+             CAST(quantile_cont(price, 0.5) AS DECIMAL(19,3)) AS median_price FROM e GROUP BY 1, 2),
+p AS (SELECT *, lag(median_price) OVER (PARTITION BY market ORDER BY month) AS prev FROM m)
+SELECT market, month, captures, priced, median_price,
+       CASE WHEN prev > 0 THEN CAST(sign(median_price - prev) *
+         ((2 * abs(CAST((median_price - prev) * 1000 AS HUGEINT)) * 10000 + CAST(prev * 1000 AS HUGEINT))
+          // (2 * CAST(prev * 1000 AS HUGEINT))) AS DOUBLE) / 100.0 END AS change_pct
+FROM p
+"""

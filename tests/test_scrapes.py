@@ -25,9 +25,11 @@ CASES = [
     (_upsert, scrapes.FACTS_SCRAPE_UPSERT_SQL),
     (scrapes.price_by_type_country_current, scrapes.PRICE_BY_TYPE_COUNTRY_CURRENT_SQL),
     (lambda l, s: scrapes.capture_price_volatility(s), scrapes.CAPTURE_PRICE_VOLATILITY_SQL),
+    (scrapes.market_monthly_price_index, scrapes.MARKET_MONTHLY_PRICE_INDEX_SQL),
 ]
 IDS = ["price_change_events", "daily_price_by_market", "scrape_orphans", "scrape_quality_audit",
-       "listing_freshness", "facts_scrape_upsert", "price_by_type_country_current", "capture_price_volatility"]
+       "listing_freshness", "facts_scrape_upsert", "price_by_type_country_current", "capture_price_volatility",
+       "market_monthly_price_index"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
