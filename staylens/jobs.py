@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators import split as split_op
 from staylens.plans import (
     amenity_reports,
     etl,
@@ -18,20 +19,21 @@ from staylens.plans import (
     price_model,
     publishing,
     quality,
+    report_sql,
     reports,
     review_reports,
     scrapes,
 )
-from staylens.operators import split as split_op
-from staylens.plans import report_sql
 from staylens.schema import dataset_schema
 from staylens.session import fresh_folder
-from staylens.sources import collection
+from staylens.sources import collection, published, tables
 from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from staylens.sources.extjson import decode_document, read_written_extjson, write_extjson
-from staylens.streaming import scrapes as streaming
-from staylens.sources import published, tables
 from staylens.sources.published import unique_key_audit
+from staylens.streaming import scrapes as streaming
+
+
+# Listing reports.
 
 
 def price_by_type_country(spark: SparkSession, tables_dir: str) -> DataFrame:
