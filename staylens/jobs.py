@@ -291,8 +291,10 @@ def _capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scrape_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-latest")
     stream = _capture_stream(spark, tables_dir)
-    streaming.start_latest_capture(stream, f"{root}/table", f"{root}/checkpoint")
-    return streaming.latest_capture_table(spark, f"{root}/table")
+    streaming.start_latest_capture(stream, f"{root}/updates", f"{root}/checkpoint")
+    # Compact the update log into the current-state table and publish it.
+    published.publish(streaming.latest_capture_table(spark, f"{root}/updates"), f"{root}/latest", unique_key_audit("_id"))
+    return published.read_published(spark, f"{root}/latest")
 
 
 def scrape_stream_market_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
