@@ -188,3 +188,32 @@ def test_refresh_audit_and_rejections(spark, sf001):
     with pytest.raises(ValueError):
         published.refresh(df.where("false"), table, "_id")
     assert published.current_version(spark, table) == live
+
+
+def test_split_then_join_restores_every_listing(spark, sf001):
+    from staylens.operators.split import reassemble
+
+    df = listings(spark, sf001)
+    parts = split(df)
+    back = reassemble(parts["catalog"], parts["facts"], parts["dimensions"]).select(*df.columns)
+    assert sorted(rows_of(back), key=str) == sorted(rows_of(df), key=str)
+
+
+def test_join_drops_a_listing_missing_from_one_side(spark, sf001):
+    from staylens.operators.split import reassemble
+
+    parts = split(listings(spark, sf001))
+    facts = parts["facts"].where(F.col("_id") != "0000000001")
+    got = {r["_id"] for r in reassemble(parts["catalog"], facts, parts["dimensions"]).select("_id").collect()}
+    assert "0000000001" not in got
+    assert len(got) == parts["catalog"].count() - 1
+
+
+def test_projection_types_absent_fields_and_drops_unlisted(spark):
+    from staylens.operators.split import project_fields
+
+    df = spark.createDataFrame([("1", "x", 5)], "_id string, name string, legacy_rank int")
+    out = project_fields(df, ["name", "price"])
+    assert out.columns == ["_id", "name", "price"]
+    assert dict(out.dtypes)["price"] == "decimal(18,2)"
+    assert rows_of(out) == [("1", "x", None)]
