@@ -270,12 +270,14 @@ __all__ = [
 
 
 _CLASSIFIED_SQL = """
-WITH c AS (
-  SELECT line_id, file, doc,
-         CASE WHEN NOT coalesce(json_valid(doc), false) OR json_type(doc) <> 'OBJECT' THEN 'unparseable'
-              WHEN NOT json_exists(doc, '$._id') THEN 'missing_key'
-              WHEN json_type(doc, '$._id') = 'NULL' THEN 'null_key' END AS reason
-  FROM export_docs
+WITH r AS (
+  SELECT line_id, file, CASE WHEN coalesce(json_valid(doc), false) THEN doc END AS vdoc FROM export_docs
+), c AS (
+  SELECT line_id, file, vdoc AS doc,
+         CASE WHEN vdoc IS NULL OR json_type(vdoc) <> 'OBJECT' THEN 'unparseable'
+              WHEN NOT json_exists(vdoc, '$._id') THEN 'missing_key'
+              WHEN json_type(vdoc, '$._id') = 'NULL' THEN 'null_key' END AS reason
+  FROM r
 )"""
 
 EXPORT_QUARANTINE_SQL = _CLASSIFIED_SQL + """

@@ -91,7 +91,7 @@ def _kept(rows, file):
         yield line_id, d
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_fact_decoding_matches_python(spark, scale):
     df = export_docs(spark, tables_dir(scale))
     raw = [tuple(r) for r in df.select("line_id", "file", "doc").collect()]
@@ -108,7 +108,7 @@ def test_fact_decoding_matches_python(spark, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_dimension_decoding_matches_python(spark, scale):
     df = export_docs(spark, tables_dir(scale))
     raw = [tuple(r) for r in df.select("line_id", "file", "doc").collect()]

@@ -18,7 +18,7 @@ SQL_CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("fn,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_export_checks_match_sql(spark, fn, sql, scale):
     tdir = tables_dir(scale)
