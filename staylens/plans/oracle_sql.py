@@ -1,4 +1,4 @@
-"""Building blocks for the DuckDB reference SQL that tests compare the reports with.
+"""Building blocks for the DuckDB SQL that tests compare the reports with.
 
 Rounding in the SQL uses whole numbers: ``(2*c + n) // (2*n)`` for the mean of
 ``n`` values summing to ``c`` hundredths, which rounds halves away from zero

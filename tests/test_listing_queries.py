@@ -1,4 +1,4 @@
-"""Listing-level market, host, amenity, review and quality queries against reference SQL."""
+"""Listing-level market, host, amenity, review and quality queries against DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The six listing reports against their reference SQL and hand-built cases."""
+"""The six listing reports against their DuckDB SQL and hand-built cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Capture jobs against reference SQL, and the merge's laws."""
+"""Capture jobs against DuckDB SQL, and the merge's laws."""
 
 from __future__ import annotations
 
