@@ -217,3 +217,18 @@ def test_projection_types_absent_fields_and_drops_unlisted(spark):
     assert out.columns == ["_id", "name", "price"]
     assert dict(out.dtypes)["price"] == "decimal(18,2)"
     assert rows_of(out) == [("1", "x", None)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reports_from_written_files_equal_reports_from_the_collection(spark, scale):
+    from staylens.plans import reports
+
+    df = listings(spark, tables_dir(scale))
+    root = _scratch()
+    etl.write_split(df, os.path.join(root, "split"))
+    loaded = etl.read_split(spark, os.path.join(root, "split"))
+    published.publish(loaded["dimensions"], os.path.join(root, "dims"), published.unique_key_audit("_id"))
+    frame = etl.load_for_reports(
+        loaded["catalog"], loaded["facts"], published.read_published(spark, os.path.join(root, "dims")))
+    for name, report in reports.REPORTS.items():
+        assert rows_of(report(frame)) == rows_of(report(df)), name
