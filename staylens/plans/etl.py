@@ -20,7 +20,7 @@ from staylens.operators.split import reassemble, split
 from staylens.plans import reports
 from staylens.schema import KEY, LISTING, dataset_schema
 from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
-from staylens.sources.extjson import read_written_extjson, write_extjson
+from staylens.sources.extjson import read_extjson, read_written_extjson, write_extjson
 
 DATASET_ORDER = ("catalog", "dimensions", "facts")
 
@@ -73,6 +73,29 @@ def etl_split(listings: DataFrame, root: str) -> DataFrame:
     return out
 
 
+def stage_collection(
+    spark: SparkSession, path: str, fmt: str, staging: str, schema: T.StructType = LISTING
+) -> DataFrame:
+    """The collection as a columnar table the split can read once.
+
+    A Parquet export is used as it is: each dataset of the split reads only
+    its own columns. An Extended JSON Lines export is decoded against
+    ``schema`` (any wrapper shape) in one pass and written as Parquet under
+    ``staging`` first, so the three datasets do not parse the text three times.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt != "json":
+        raise ValueError(f"unsupported collection format: {fmt}")
+    read_extjson(spark, path, schema).write.mode("errorifexists").parquet(staging)
+    return spark.read.parquet(staging)
+
+
+def etl_split_from_collection(spark: SparkSession, path: str, fmt: str, root: str) -> DataFrame:
+    """``etl_split`` over a collection export in Parquet or Extended JSON Lines."""
+    return etl_split(stage_collection(spark, path, fmt, f"{root.rstrip('/')}/_collection"), f"{root.rstrip('/')}/split")
+
+
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 

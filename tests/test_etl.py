@@ -232,3 +232,14 @@ def test_reports_from_written_files_equal_reports_from_the_collection(spark, sca
         loaded["catalog"], loaded["facts"], published.read_published(spark, os.path.join(root, "dims")))
     for name, report in reports.REPORTS.items():
         assert rows_of(report(frame)) == rows_of(report(df)), name
+
+
+def test_split_from_an_extended_json_collection(spark, sf001):
+    df = listings(spark, sf001)
+    root = _scratch()
+    write_extjson(df, os.path.join(root, "collection"))
+    n = df.count()
+    got = rows_of(etl.etl_split_from_collection(spark, os.path.join(root, "collection"), "json", os.path.join(root, "out")))
+    assert sorted(got) == [("catalog", n, n), ("dimensions", n, n), ("facts", n, n)]
+    staged = spark.read.parquet(os.path.join(root, "out", "_collection"))
+    assert sorted(rows_of(staged.select(*df.columns)), key=str) == sorted(rows_of(df), key=str)
