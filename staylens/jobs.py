@@ -248,11 +248,16 @@ def split_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the dimension export (rejected rows quarantined), write the
+    one-document preview of the new table, and return the audit row."""
     root = fresh_folder(spark, "dimensions")
-    return publishing.publish_dimensions(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+    audit = publishing.publish_dimensions(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+    publishing.preview_published(spark, f"{root}/table").write.parquet(f"{root}/preview")
+    return audit
 
 
 def publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the fact export (rejected rows quarantined) and return the audit row."""
     root = fresh_folder(spark, "facts")
     return publishing.publish_facts(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
 
