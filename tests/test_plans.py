@@ -81,3 +81,18 @@ def test_top_k_per_market_limits_before_the_shuffle(table):
     first_limit = text.index("WindowGroupLimit")
     first_exchange = text.index("Exchange")
     assert first_limit < first_exchange
+
+
+PARTIAL = [
+    hosts.host_portfolios_by_id, hosts.host_dimension, hosts.host_attribute_conflicts,
+    reports.superhost_portfolios, markets.market_summary, markets.approx_market_cardinalities,
+    review_reports.top_reviewers,
+]
+
+
+@pytest.mark.parametrize("fn", PARTIAL, ids=[f.__name__ for f in PARTIAL])
+def test_group_work_merges_map_side(table, fn):
+    text = _formatted(fn(table))
+    details = text[text.index("\n\n"):]
+    first_exchange = re.search(r"^\(\d+\) Exchange", details, re.M).start()
+    assert details.index("partial_") < first_exchange
