@@ -18,8 +18,9 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int = 2)
     """numerator / denominator rounded to ``places`` decimals, halves away from zero.
 
     Both operands are whole numbers (longs or integral decimals). The quotient is
-    formed with exact integer arithmetic; the result is a double, or null when
-    either side is null or the denominator is zero.
+    formed with exact integer arithmetic; the result is a double (the nearest
+    one to the rounded value while it is below 2**53 units of the last place),
+    or null when either side is null or the denominator is zero.
     """
     n = numerator.cast(_WIDE) * F.lit(10**places).cast(_WIDE)
     d = denominator.cast(_WIDE)
