@@ -40,6 +40,25 @@ def count_pairs(sets: DataFrame, col: str) -> DataFrame:
     )
 
 
+LITERAL_ITEMS = 2048
+
+
+def _restrict(sets: DataFrame, col: str, kept: list) -> DataFrame:
+    """Each set cut down to the kept items, still sorted.
+
+    A short kept list is inlined as a literal array; a long one becomes a
+    broadcast table (its size is the bounded ``m``) joined to the exploded
+    items, which are then gathered back per set.
+    """
+    if len(kept) <= LITERAL_ITEMS:
+        keep = F.array(*[F.lit(x) for x in kept])
+        return sets.select(F.array_sort(F.array_intersect(F.col(col), keep)).alias(col))
+    table = sets.sparkSession.createDataFrame([(x,) for x in kept], "item string")
+    items = sets.select(F.monotonically_increasing_id().alias("__set"), F.explode(col).alias("item"))
+    joined = items.join(F.broadcast(table), "item")
+    return joined.groupBy("__set").agg(F.array_sort(F.collect_list("item")).alias(col)).select(col)
+
+
 def top_pairs(sets: DataFrame, col: str, k: int, start_items: int = 256) -> DataFrame:
     """The ``k`` most frequent pairs, ties by first then second ascending.
 
@@ -55,8 +74,7 @@ def top_pairs(sets: DataFrame, col: str, k: int, start_items: int = 256) -> Data
             return count_pairs(sets, col).orderBy(F.desc("listings"), "first", "second").limit(k)
         kept = [r["item"] for r in head[:m]]
         left_out_best = head[m]["n"]
-        keep = F.array(*[F.lit(x) for x in kept])
-        restricted = sets.select(F.array_sort(F.array_intersect(F.col(col), keep)).alias(col))
+        restricted = _restrict(sets, col, kept)
         best = count_pairs(restricted, col).orderBy(F.desc("listings"), "first", "second").limit(k)
         rows = best.collect()
         if len(rows) == k and rows[-1]["listings"] > left_out_best:

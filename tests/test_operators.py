@@ -80,3 +80,17 @@ def test_previous_in_order_with_a_hot_key(spark):
     for hot in (10, 10_000):
         got = {r["id"]: (r["has_prev"], r["prev_v"]) for r in with_previous(df, "key", order, ["v"], hot_rows=hot).collect()}
         assert got == want
+
+
+def test_top_pairs_with_a_joined_item_table(spark, monkeypatch):
+    from staylens.operators import pairs
+
+    monkeypatch.setattr(pairs, "LITERAL_ITEMS", 3)
+    rnd = random.Random(4)
+    labels = [f"L{i:02d}" for i in range(30)]
+    sets = [(sorted(set(rnd.choices(labels, k=rnd.randint(0, 7)))),) for _ in range(200)]
+    df = spark.createDataFrame(sets, "labels array<string>")
+    counts = Counter(p for (s,) in sets for p in itertools.combinations(s, 2))
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    got = rows_of(pairs.top_pairs(df, "labels", 5, start_items=4))
+    assert got == [(a, b, n) for (a, b), n in want]
