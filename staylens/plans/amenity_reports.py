@@ -95,16 +95,25 @@ def amenity_label_variants(listings: DataFrame) -> DataFrame:
     non-ASCII hyphen). One row per such group with two or more spellings: the
     folded key, the spellings sorted by code point, and the listings offering
     any of them (each listing once).
+
+    The folding (a Unicode regular expression) runs once per distinct label,
+    not once per listing and label; the label-to-key table is joined back,
+    broadcast when its checked size is small.
     """
+    from staylens.operators.lookup import join_small
+
     labels = listings.select(
         "_id", F.explode(F.array_distinct(F.filter("amenities", lambda x: x.isNotNull()))).alias("label")
     )
-    folded = labels.withColumn("key", F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", "")))
-    groups = folded.where(F.col("key") != "").groupBy("key").agg(
-        F.sort_array(F.collect_set("label")).alias("spellings"),
-        F.count_distinct("_id").alias("listings"),
+    keys = labels.select("label").distinct().select(
+        "label", F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", "")).alias("key")
+    ).where(F.col("key") != "")
+    spelled = keys.groupBy("key").agg(F.sort_array(F.collect_set("label")).alias("spellings")).where(
+        F.size("spellings") >= 2
     )
-    return groups.where(F.size("spellings") >= 2).select(
+    variant_labels = keys.join(spelled.select("key"), "key")
+    offered = join_small(labels, variant_labels, "label").groupBy("key").agg(F.count_distinct("_id").alias("listings"))
+    return spelled.join(offered, "key").select(
         "key", F.size("spellings").cast("bigint").alias("variants"), "spellings", "listings"
     )
 
