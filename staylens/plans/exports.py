@@ -236,26 +236,21 @@ def _distinct_docs(export_docs: DataFrame, file: str) -> DataFrame:
     return rows.groupBy("file", "doc").agg(F.min("line_id").alias("line_id"))
 
 
-def decode_for_publish(rows: DataFrame, schema: T.StructType, extra_fields: list[str]) -> DataFrame:
-    """Kept documents decoded against a full dataset schema; fields no schema
-    lists are kept as their JSON text in columns of their own name."""
-    v = F.col("v")
-    cols = decode_document(v, schema)
-    extras = [
-        F.when(present(F.try_variant_get(v, f'$["{n}"]', "variant")), F.to_json(F.try_variant_get(v, f'$["{n}"]', "variant"))).alias(n)
-        for n in extra_fields
-    ]
-    return rows.select(*cols, *extras)
-
-
-def unlisted_fields(rows: DataFrame, schema: T.StructType) -> list[str]:
-    """Top-level field names that occur in kept documents but not in ``schema``.
+def decode_for_publish(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Kept documents decoded against a full dataset schema.
 
-    Only the distinct names reach the driver; they are metadata, not data.
+    Fields no schema lists are kept in one ``unlisted_fields`` column, a map
+    from field name to the field's JSON text (empty when there are none), so
+    the published table has the same schema whatever the documents hold, and
+    no field list has to be gathered first.
     """
-    names = rows.select(F.explode(F.map_keys(F.try_variant_get("v", "$", "map<string,variant>"))).alias("n")).distinct()
-    known = {f.name for f in schema.fields}
-    return sorted(r["n"] for r in names.collect() if r["n"] not in known)
+    v = F.col("v")
+    known = [f.name for f in schema.fields]
+    entries = F.try_variant_get(v, "$", "map<string,variant>")
+    unlisted = F.transform_values(
+        F.map_filter(entries, lambda k, x: ~k.isin(*known)), lambda k, x: F.to_json(x)
+    )
+    return rows.select(*decode_document(v, schema), unlisted.alias("unlisted_fields"))
 
 
 __all__ = [

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.plans.exports import DIMENSIONS_FILE, FACTS_FILE, classify, decode_for_publish, unlisted_fields
+from staylens.plans.exports import DIMENSIONS_FILE, FACTS_FILE, classify, decode_for_publish
 from staylens.plans.quality import dimension_preview
 from staylens.schema import dataset_schema
 from staylens.sources.published import publish, read_published
@@ -37,8 +37,7 @@ def publish_export(export_docs: DataFrame, file: str, table_dir: str, quarantine
     ).first()
     kept = rows.where(F.col("reason").isNull())
     distinct_docs = kept.dropDuplicates(["doc"])
-    extras = unlisted_fields(distinct_docs, schema)
-    decoded = decode_for_publish(distinct_docs, schema, extras)
+    decoded = decode_for_publish(distinct_docs, schema)
     stored = {}
 
     def audit(written: DataFrame) -> None:

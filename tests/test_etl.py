@@ -243,3 +243,18 @@ def test_split_from_an_extended_json_collection(spark, sf001):
     assert sorted(got) == [("catalog", n, n), ("dimensions", n, n), ("facts", n, n)]
     staged = spark.read.parquet(os.path.join(root, "out", "_collection"))
     assert sorted(rows_of(staged.select(*df.columns)), key=str) == sorted(rows_of(df), key=str)
+
+
+def test_published_documents_keep_unlisted_fields(spark):
+    # Made-up dimension documents; the second carries a field no schema lists.
+    docs = spark.createDataFrame(
+        [(1, "listings_dimensions.json", '{"_id": "1", "summary": null}'),
+         (2, "listings_dimensions.json", '{"_id": "2", "legacy_rank": {"$numberInt": "3"}, "host": {"host_name": "A"}}')],
+        "line_id bigint, file string, doc string")
+    root = _scratch()
+    audit = rows_of(publishing.publish_dimensions(docs, os.path.join(root, "t"), os.path.join(root, "q")))
+    assert audit == [(2, 0, 0, 2, 2)]
+    table = {r["_id"]: r for r in published.read_published(spark, os.path.join(root, "t")).collect()}
+    assert table["1"]["unlisted_fields"] == {}
+    assert json.loads(table["2"]["unlisted_fields"]["legacy_rank"]) == {"$numberInt": "3"}
+    assert table["2"]["host"]["host_name"] == "A" and table["1"]["summary"] is None
