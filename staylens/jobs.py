@@ -37,118 +37,147 @@ from staylens.streaming import scrapes as streaming
 
 
 def price_by_type_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average nightly price per property type and country; the 15 highest groups of at least 3 listings."""
     return reports.price_by_type_country(tables.listings(spark, tables_dir))
 
 
 def availability_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average days available in the next year per market with at least 5 reporting listings."""
     return reports.availability_by_market(tables.listings(spark, tables_dir))
 
 
 def most_reviewed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 listings with the most reviews among those rated above 80."""
     return reports.most_reviewed_listings(tables.listings(spark, tables_dir))
 
 
 def flexible_policy_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets with the most flexible-cancellation listings and their share of all such listings."""
     return reports.flexible_policy_share(tables.listings(spark, tables_dir))
 
 
 def superhost_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Superhosts declaring 4 or more listings, with their markets; the 20 largest."""
     return reports.superhost_portfolios(tables.listings(spark, tables_dir))
 
 
 def amenity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings offering wifi, breakfast, cable TV, and all three."""
     return reports.amenity_coverage(tables.listings(spark, tables_dir))
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per market: size, pricing, availability, flexibility, superhosts, hosts."""
     return markets.market_summary(tables.listings(spark, tables_dir))
 
 
 def price_by_market_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, lowest and highest price per market and room type."""
     return markets.price_by_market_room_type(tables.listings(spark, tables_dir))
 
 
 def policy_mix_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per cancellation policy in each market and the policy's share."""
     return markets.policy_mix_by_market(tables.listings(spark, tables_dir))
 
 
 def keyword_listings_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market, listings whose description mentions each keyword."""
     return markets.keyword_listings_by_market(tables.listings(spark, tables_dir))
 
 
 def approx_market_cardinalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct hosts and reviewers per market, from mergeable sketches."""
     return markets.approx_market_cardinalities(tables.listings(spark, tables_dir))
 
 
 def approx_price_quantiles_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile nightly price per market."""
     return markets.approx_price_quantiles_by_market(tables.listings(spark, tables_dir))
 
 
 def price_outliers_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings priced above three times their market's median price."""
     return markets.price_outliers_by_market(tables.listings(spark, tables_dir))
 
 
 def top_reviewed_per_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most-reviewed listings of each market, ranked."""
     return markets.top_reviewed_per_market(tables.listings(spark, tables_dir))
 
 
 def listing_geo_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, priced listings and mean price per one-degree cell of the coordinates."""
     return markets.listing_geo_grid(tables.listings(spark, tables_dir))
 
 
 def host_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts whose copies disagree on name, superhost flag or declared count."""
     return hosts.host_attribute_conflicts(tables.listings(spark, tables_dir))
 
 
 def host_namesake_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host names shared by several host identities."""
     return hosts.host_namesake_groups(tables.listings(spark, tables_dir))
 
 
 def host_portfolios_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host identity: listings, declared counts, names used, markets covered."""
     return hosts.host_portfolios_by_id(tables.listings(spark, tables_dir))
 
 
 def amenity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings offering each distinct amenity label, and their share."""
     return amenity_reports.amenity_frequency(tables.listings(spark, tables_dir))
 
 
 def amenity_coverage_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wifi, breakfast and cable TV coverage per market."""
     return amenity_reports.amenity_coverage_by_market(tables.listings(spark, tables_dir))
 
 
 def amenity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 amenity label pairs offered together by the most listings."""
     return amenity_reports.amenity_pairs(tables.listings(spark, tables_dir))
 
 
 def review_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews, reviewers and reviewed listings per market and month."""
     return review_reports.review_activity_by_month(tables.listings(spark, tables_dir))
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 reviewers with the most reviews, with listings and markets reviewed."""
     return review_reports.top_reviewers(tables.listings(spark, tables_dir))
 
 
 def review_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose stored review counter disagrees with their embedded reviews."""
     return review_reports.review_count_mismatch(tables.listings(spark, tables_dir))
 
 
 def catalog_text_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog values that break naive CSV handling, per field."""
     return quality.catalog_text_hazards(tables.listings(spark, tables_dir))
 
 
 def listing_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls and empty values per top-level listing field."""
     return quality.listing_field_completeness(tables.listings(spark, tables_dir))
 
 
 def stay_limit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per stored minimum-stay value, with the number it denotes."""
     return quality.stay_limit_profile(tables.listings(spark, tables_dir))
 
 
 def dimension_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, host name (or N/A) and amenity count of the listing with the smallest key."""
     return quality.dimension_preview(tables.listings(spark, tables_dir))
 
 
 def listing_flat_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat row per listing with the leaves the reports use."""
     return quality.listing_flat_view(tables.listings(spark, tables_dir))
 
 
@@ -157,26 +186,32 @@ def listing_flat_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows a load must set aside, with the reason."""
     return exports.export_quarantine(tables.export_docs(spark, tables_dir))
 
 
 def export_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: documents, bad rows, numeric, distinct and repeated keys."""
     return exports.export_key_audit(tables.export_docs(spark, tables_dir))
 
 
 def export_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file and top-level field: documents holding it and holding null."""
     return exports.export_field_presence(tables.export_docs(spark, tables_dir))
 
 
 def decode_dimension_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed dimension document of the export as typed, flat columns."""
     return exports.decode_dimension_docs(tables.export_docs(spark, tables_dir))
 
 
 def decode_fact_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed fact document of the export as typed columns."""
     return exports.decode_fact_docs(tables.export_docs(spark, tables_dir))
 
 
 def export_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file and field: matched documents that differ from the listings."""
     return exports.export_snapshot_drift(tables.export_docs(spark, tables_dir), tables.listings(spark, tables_dir))
 
 
@@ -184,26 +219,32 @@ def export_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each capture at which a listing's price changed from its previous capture."""
     return scrapes.price_change_events(tables.listing_scrapes(spark, tables_dir))
 
 
 def daily_price_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures, listings, mean price and availability per market and day."""
     return scrapes.daily_price_by_market(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
 
 
 def scrape_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings named by captures but absent from the collection."""
     return scrapes.scrape_orphans(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
 
 
 def scrape_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row validating a capture delivery: repeats, conflicts, late and unknown."""
     return scrapes.scrape_quality_audit(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
 
 
 def listing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market, listings with no information newer than 90 days before the newest."""
     return scrapes.listing_freshness(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
 
 
 def price_by_type_country_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price-by-type-and-country report on prices after merging captures."""
     return scrapes.price_by_type_country_current(
         tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir)
     )
@@ -240,10 +281,12 @@ def reviews_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def etl_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split every listing into catalog CSV and dimension and fact Extended JSON; counts per dataset."""
     return etl.etl_split(tables.listings(spark, tables_dir), fresh_folder(spark, "split"))
 
 
 def split_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three datasets, read them back, and count records that changed."""
     return etl.split_roundtrip(tables.listings(spark, tables_dir), fresh_folder(spark, "roundtrip"))
 
 
@@ -294,6 +337,7 @@ def _capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scrape_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream captures and keep each listing's latest capture and capture count."""
     root = fresh_folder(spark, "stream-latest")
     stream = _capture_stream(spark, tables_dir)
     streaming.start_latest_capture(stream, f"{root}/updates", f"{root}/checkpoint")
@@ -303,6 +347,7 @@ def scrape_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scrape_stream_market_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream captures and keep daily price and availability per market."""
     root = fresh_folder(spark, "stream-daily")
     stream = _capture_stream(spark, tables_dir)
     streaming.start_daily_market(stream, tables.listings(spark, tables_dir), f"{root}/table", f"{root}/checkpoint")
@@ -310,6 +355,7 @@ def scrape_stream_market_daily(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def scrape_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream captures in arrival order; on-time and late captures per day."""
     root = fresh_folder(spark, "stream-late")
     stream = _capture_stream(spark, tables_dir)
     streaming.start_late_arrivals(stream, f"{root}/tables", f"{root}/checkpoint")
@@ -317,22 +363,27 @@ def scrape_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing with a suggested nightly price from a model of its attributes."""
     return price_model.nightly_price_model(tables.listings(spark, tables_dir))
 
 
 def market_components_by_shared_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of markets linked by hosts operating in both."""
     return markets.market_components_by_shared_hosts(tables.listings(spark, tables_dir))
 
 
 def capture_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing: captures, distinct prices, price changes and price spread."""
     return scrapes.capture_price_volatility(tables.listing_scrapes(spark, tables_dir))
 
 
 def host_market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host identity: markets covered, largest market share, concentration index."""
     return hosts.host_market_concentration(tables.listings(spark, tables_dir))
 
 
 def amenity_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amenity labels that are spellings of one another, with the listings offering them."""
     return amenity_reports.amenity_label_variants(tables.listings(spark, tables_dir))
 
 
@@ -401,14 +452,17 @@ def sql_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog dataset of the split: key and descriptive scalars."""
     return split_op.split_catalog(tables.listings(spark, tables_dir))
 
 
 def split_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension dataset of the split: key and static attributes."""
     return split_op.split_dimensions(tables.listings(spark, tables_dir))
 
 
 def split_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact dataset of the split: key and changing facts."""
     return split_op.split_facts(tables.listings(spark, tables_dir))
 
 
@@ -424,4 +478,5 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and month: median captured price and its change from the previous month."""
     return scrapes.market_monthly_price_index(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
