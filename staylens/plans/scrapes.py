@@ -55,12 +55,14 @@ def collection_versions(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(current: DataFrame, captures: DataFrame) -> DataFrame:
+def merge_versions(current: DataFrame, captures: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each key's greatest version among the current facts and new captures.
 
     The winning version replaces the whole record (its nulls overwrite). The
     merge is idempotent and order-free: merging the result with the same
-    captures again, in any batches, gives the same table.
+    captures again, in any batches, gives the same table. ``columns`` narrows
+    the fact columns carried through the merge (all by default), which keeps
+    the shuffle small when a caller needs only some of them.
     """
     versions = current.unionByName(captures)
     order = [
@@ -70,7 +72,7 @@ def merge_versions(current: DataFrame, captures: DataFrame) -> DataFrame:
         F.col("received_at"),
         F.col("scrape_id"),
     ]
-    keep = FACT_COLUMNS + ["source", "scrape_id", "received_at"]
+    keep = (columns if columns is not None else FACT_COLUMNS) + ["source", "scrape_id", "received_at"]
     return latest_per_key(versions, "_id", order, keep)
 
 
@@ -82,7 +84,9 @@ def upserted_facts(listings: DataFrame, scrapes: DataFrame) -> DataFrame:
 def price_by_type_country_current(listings: DataFrame, scrapes: DataFrame) -> DataFrame:
     """The price-by-type-and-country report on prices after the merge; property
     type and country come from the collection, so captures of unknown listings drop."""
-    prices = upserted_facts(listings, scrapes).select("_id", "price")
+    prices = merge_versions(collection_versions(listings), capture_versions(scrapes), ["last_scraped", "price"]).select(
+        "_id", "price"
+    )
     attrs = listings.select("_id", "property_type", "address")
     return reports.price_by_type_country(attrs.join(prices, "_id"))
 
