@@ -225,8 +225,13 @@ def listing_freshness(listings: DataFrame, scrapes: DataFrame, days: int = 90) -
     The cutoff is one scalar over both tables, computed first; the rest is a
     join of per-listing capture maxima and one aggregation.
     """
+    # The newest time travels as microseconds since the epoch, so no time zone
+    # of the Python process can shift it.
     newest = (
-        listings.select("last_scraped").unionByName(scrapes.select("last_scraped")).agg(F.max("last_scraped")).first()[0]
+        listings.select("last_scraped")
+        .unionByName(scrapes.select("last_scraped"))
+        .agg(F.unix_micros(F.max("last_scraped")))
+        .first()[0]
     )
     per_listing = scrapes.groupBy("_id").agg(F.max("last_scraped").alias("captured"))
     rows = listings.where(non_empty(F.col("address.market"))).select(
@@ -236,7 +241,7 @@ def listing_freshness(listings: DataFrame, scrapes: DataFrame, days: int = 90) -
     if newest is None:
         cutoff = F.lit(None).cast("timestamp")
     else:
-        cutoff = F.lit(newest) - F.expr(f"INTERVAL {int(days)} DAYS")
+        cutoff = F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {int(days)} DAYS")
     return rows.groupBy("market").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_if(latest.isNull() | (latest < cutoff)).alias("stale"),

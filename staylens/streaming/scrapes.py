@@ -164,7 +164,8 @@ def arrival_lateness(
 
     A capture is late when its ``last_scraped`` is more than the allowance
     before the greatest ``last_scraped`` of the captures that arrived before it
-    (including ``carried_max``, the greatest seen in earlier batches). The
+    (including ``carried_max``, the greatest seen in earlier batches, in
+    microseconds since the epoch). The
     running maximum is computed as a parallel prefix: arrival time is cut into
     slices of ``slice_seconds``; the maxima of earlier slices are combined over
     a table of one row per slice, and only rows of one slice share a window.
@@ -180,7 +181,7 @@ def arrival_lateness(
     marked = rows.join(earlier_hours, "__hour").withColumn("__within", F.max("last_scraped").over(within))
     seen = F.greatest(F.col("__prefix"), F.col("__within"))
     if carried_max is not None:
-        seen = F.greatest(seen, F.lit(carried_max).cast("timestamp"))
+        seen = F.greatest(seen, F.timestamp_micros(F.lit(int(carried_max))))
     late = seen.isNotNull() & (F.col("last_scraped") < seen - F.expr(f"INTERVAL {int(allowance_hours)} HOURS"))
     return marked.withColumn("late", F.coalesce(late, F.lit(False))).drop("__hour", "__prefix", "__within")
 
@@ -198,16 +199,17 @@ def late_arrival_sink(root: str, allowance_hours: int = 48):
             carried = None
             if batch_id > 0:
                 marks = read_batches(spark, f"{root}/marks").where(F.col("batch_id") < batch_id)
-                carried = marks.agg(F.max("seen_max")).first()[0]
+                carried = marks.agg(F.max("seen_max_micros")).first()[0]
             marked = arrival_lateness(batch, carried, allowance_hours).select(
                 "scrape_id", "_id", "received_at", "last_scraped", "price", "late"
             )
             write_batch(marked, f"{root}/captures", batch_id)
             written = spark.read.parquet(f"{root}/captures/batch_id={batch_id}")
             write_batch(written.where("late"), f"{root}/late", batch_id)
-            batch_max = written.agg(F.max("last_scraped").alias("m")).first()["m"]
+            # Times cross the Python side as microseconds since the epoch.
+            batch_max = written.agg(F.unix_micros(F.max("last_scraped")).alias("m")).first()["m"]
             seen = max([t for t in (carried, batch_max) if t is not None], default=None)
-            write_batch(spark.createDataFrame([(seen,)], "seen_max timestamp"), f"{root}/marks", batch_id)
+            write_batch(spark.createDataFrame([(seen,)], "seen_max_micros bigint"), f"{root}/marks", batch_id)
         finally:
             batch.unpersist()
 
