@@ -258,3 +258,51 @@ def test_published_documents_keep_unlisted_fields(spark):
     assert table["1"]["unlisted_fields"] == {}
     assert json.loads(table["2"]["unlisted_fields"]["legacy_rank"]) == {"$numberInt": "3"}
     assert table["2"]["host"]["host_name"] == "A" and table["1"]["summary"] is None
+
+
+def test_random_nested_rows_survive_extended_json(spark):
+    import random
+    from datetime import timedelta
+
+    from pyspark.sql import types as T
+
+    rnd = random.Random(17)
+    # Made-up text with quotes, escapes, control characters, accents, CJK and emoji.
+    alphabet = ['a', 'Z', ' ', '"', '\\', '\n', '\r', '\t', ',', 'é', 'ç', '東', '京', '☕', '😀', '{', '}', '$', '‑']
+    schema = T.StructType([
+        T.StructField("_id", T.StringType()),
+        T.StructField("price", T.DecimalType(18, 2)),
+        T.StructField("when", T.TimestampType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+        T.StructField("inner", T.StructType([
+            T.StructField("n", T.LongType()), T.StructField("x", T.DoubleType()),
+            T.StructField("d", T.DecimalType(18, 2)), T.StructField("flag", T.BooleanType()),
+            T.StructField("dates", T.ArrayType(T.TimestampType())),
+        ])),
+    ])
+
+    def text():
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12)))
+
+    def maybe(v):
+        return None if rnd.random() < 0.15 else v
+
+    base = datetime(1970, 1, 1)
+    rows = []
+    for i in range(300):
+        when = base + timedelta(microseconds=rnd.randint(-2 * 10**15, 4 * 10**15))
+        rows.append((
+            f"{i:05d}",
+            maybe(Decimal(rnd.randint(-10**17 + 1, 10**17 - 1)) / 100),
+            maybe(when),
+            maybe([maybe(text()) for _ in range(rnd.randint(0, 4))]),
+            maybe((maybe(rnd.randint(-2**63, 2**63 - 1)), maybe(rnd.uniform(-1e300, 1e300)),
+                   maybe(Decimal(rnd.randint(0, 10**6)) / 100), maybe(rnd.random() < 0.5),
+                   maybe([maybe(when + timedelta(days=k)) for k in range(rnd.randint(0, 3))]))),
+        ))
+    df = spark.createDataFrame(rows, schema)
+    path = os.path.join(_scratch(), "random")
+    write_extjson(df, path)
+    want = sorted(rows_of(df), key=str)
+    assert sorted(rows_of(read_written_extjson(spark, path, schema)), key=str) == want
+    assert sorted(rows_of(read_extjson(spark, path, schema)), key=str) == want

@@ -112,3 +112,35 @@ def test_stream_jobs_read_a_table_folder(spark, sf001):
     assert_same_rows(got, want)
     latest = jobs.scrape_stream_latest(spark, tdir)
     assert latest.count() == listing_scrapes(spark, sf001).select("_id").distinct().count()
+
+
+def test_latest_and_daily_do_not_depend_on_landing_order(spark, sf001):
+    import random
+
+    import pyarrow as pa
+
+    table = pq.read_table(os.path.join(sf001, "listing_scrapes.parquet"))
+    n = table.num_rows
+    order = list(range(n))
+    random.Random(9).shuffle(order)
+    pieces = [table.take(order[i::5]) for i in range(5)]
+    # The last piece also resends a few captures of the first.
+    pieces[-1] = pa.concat_tables([pieces[-1], pieces[0].slice(0, 10)])
+    root = tempfile.mkdtemp(prefix="staylens-shuffled-")
+    source = os.path.join(root, "source")
+    os.makedirs(source)
+    for i, piece in enumerate(pieces):
+        path = os.path.join(source, f"piece-{i}.parquet")
+        pq.write_table(piece, path)
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    l = listings(spark, sf001)
+    stream = streaming.capture_stream(spark, source, "*.parquet", max_files_per_trigger=2)
+    streaming.start_daily_market(stream, l, f"{root}/daily", f"{root}/daily_ck")
+    got = rows_of(streaming.daily_market_table(spark, f"{root}/daily"))
+    assert_same_rows(got, rows_of(scrapes.daily_price_by_market(l, listing_scrapes(spark, sf001))))
+    stream = streaming.capture_stream(spark, source, "*.parquet", max_files_per_trigger=2)
+    streaming.start_latest_capture(stream, f"{root}/latest", f"{root}/latest_ck")
+    latest = streaming.latest_capture_table(spark, f"{root}/latest")
+    caps = listing_scrapes(spark, sf001).dropDuplicates(["scrape_id"])
+    assert latest.count() == caps.select("_id").distinct().count()
+    assert latest.agg(F.sum("captures")).first()[0] == caps.count()
