@@ -94,3 +94,19 @@ def test_top_pairs_with_a_joined_item_table(spark, monkeypatch):
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     got = rows_of(pairs.top_pairs(df, "labels", 5, start_items=4))
     assert got == [(a, b, n) for (a, b), n in want]
+
+
+def test_top_k_slice_path_matches_sorting(spark, monkeypatch):
+    from staylens.operators import topk
+
+    monkeypatch.setattr(topk, "GROUP_LIMIT_THRESHOLD", 1)
+    rnd = random.Random(8)
+    rows = [("hot" if i % 2 else "cold", f"k{i:04d}", rnd.randint(0, 9)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, key string, n int")
+    got = rows_of(topk.top_k_per_group(df, ["g"], [F.desc("n"), F.asc("key")], 4, spread_col="key", buckets=8)
+                  .select("g", "rank", "key"))
+    want = []
+    for g in ("cold", "hot"):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert sorted(got) == sorted(want)
