@@ -114,4 +114,8 @@ def run_report_sql(listings: DataFrame, report: str, **args) -> DataFrame:
     view = f"listings_{uuid.uuid4().hex}"
     listings.createOrReplaceTempView(view)
     params = {**DEFAULT_ARGS[report], **args}
-    return spark.sql(REPORT_SQL[report].format(view=view), args=params)
+    try:
+        # The view is resolved when the query is analysed, so it can go at once.
+        return spark.sql(REPORT_SQL[report].format(view=view), args=params)
+    finally:
+        spark.catalog.dropTempView(view)

@@ -20,3 +20,11 @@ def test_sql_equals_dataframe_report(spark, name, scale):
 def test_parameters_change_the_result(spark, sf001):
     df = listings(spark, tables_dir("sf0.01"))
     assert len(rows_of(run_report_sql(df, "price_by_type_country", limit=3))) == 3
+
+
+def test_no_views_are_left_behind(spark):
+    df = listings(spark, tables_dir("sf0.01"))
+    before = {t.name for t in spark.catalog.listTables()}
+    rows = rows_of(run_report_sql(df, "amenity_coverage"))
+    assert len(rows) == 4
+    assert {t.name for t in spark.catalog.listTables()} == before
