@@ -2,8 +2,8 @@
 
 Teams that keep report logic in SQL can run these texts against any
 listing-shaped table: the runner registers the table under a view name unique
-to the call, passes thresholds and limits as named parameters, and returns the
-lazy result. The texts compute exactly what the DataFrame reports compute,
+to the call (dropped again once the query is analysed), passes thresholds and
+limits as named parameters, and returns the lazy result. The texts compute exactly what the DataFrame reports compute,
 including exact half-up rounding (sums of whole hundredths divided with
 integer arithmetic) and the tie-breakers at each limit.
 """
