@@ -20,14 +20,17 @@ if __package__ in (None, ""):
 
 
 def available_jobs() -> dict:
+    """Jobs of ``staylens.jobs`` and the per-operation queries, by name."""
     from staylens import jobs
+    from staylens.plans import operations
 
     found = {}
-    for name, fn in vars(jobs).items():
-        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
-            continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
-            found[name] = fn
+    for module in (operations, jobs):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+                found[name] = fn
     return found
 
 
