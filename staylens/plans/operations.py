@@ -272,3 +272,36 @@ def default_missing_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         default_missing(F.col("host.host_name"), "N/A").alias("host_name"),
         F.coalesce(F.col("amenities"), F.array().cast("array<string>")).alias("amenities"),
     )
+
+
+GROUP_COUNT_SQL = "SELECT address.market AS market, count(*) AS listings FROM listings GROUP BY 1"
+
+HAVING_MIN_COUNT_SQL = "SELECT property_type, count(*) AS listings FROM listings GROUP BY 1 HAVING count(*) >= 5"
+
+COUNT_DISTINCT_SQL = """
+SELECT address.market AS market, room_type, count(DISTINCT host.host_id) AS hosts FROM listings GROUP BY 1, 2
+"""
+
+CONDITIONAL_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE price IS NULL) AS unpriced,
+       count(*) FILTER (WHERE host.host_is_superhost) AS superhost,
+       count(*) FILTER (WHERE len(amenities) > 0) AS with_amenities,
+       count(*) FILTER (WHERE review_scores.review_scores_rating > 90) AS rated_above_90
+FROM listings
+"""
+
+TOP_K_SQL = """
+SELECT _id, price FROM listings WHERE price IS NOT NULL
+QUALIFY row_number() OVER (ORDER BY price DESC, _id) <= 10
+"""
+
+LOWERCASE_SQL = "SELECT lower(room_type) AS room_type, count(*) AS listings FROM listings GROUP BY 1"
+
+ARRAY_SIZE_SQL = "SELECT _id, CAST(len(amenities) AS INTEGER) AS amenities FROM listings"
+
+FILTER_IN_CI_SQL = """
+SELECT _id, cancellation_policy FROM listings
+WHERE lower(cancellation_policy) IN ('flexible', 'super_lenient_60')
+"""
+
+SELECT_COLUMNS_SQL = "SELECT _id, name, price FROM listings"
