@@ -18,21 +18,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import cut_lineage
+
 
 def connected_components(edges: DataFrame, member: str, item: str, max_rounds: int = 1000) -> DataFrame:
     """(item, component) for every item of ``edges``; the component is the least
     item of its connected set. ``edges`` holds (member, item) rows, repeats allowed."""
     links = edges.select(member, item).where(F.col(member).isNotNull() & F.col(item).isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = links.select(item).distinct().select(item, F.col(item).alias("component")).checkpoint()
+    links = cut_lineage(links)
+    labels = cut_lineage(links.select(item).distinct().select(item, F.col(item).alias("component")))
     for _ in range(max_rounds):
         member_label = links.join(labels, item).groupBy(member).agg(F.min("component").alias("m"))
         offered = links.join(member_label, member).groupBy(item).agg(F.min("m").alias("offer"))
-        step = labels.join(offered, item, "left").select(
+        step = cut_lineage(labels.join(offered, item, "left").select(
             item,
             F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
             (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("moved"),
-        ).checkpoint()
+        ))
         moved = step.where("moved").count()
         labels = step.select(item, "component")
         if moved == 0:
