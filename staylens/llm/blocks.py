@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.words import mix
+
 BLOCK_BYTES = 8 << 20
 
 
@@ -23,8 +25,17 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count
 
 
-def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """(order that sorts ``keys`` by bucket, keeping their order inside; bounds of each bucket)."""
-    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+def bucket_codes(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each key in the upper half, 32 bits that tell the bucket's keys apart in the lower.
+
+    A few different keys of a bucket get one code, so a code only narrows a search down.
+    """
+    spread = mix(keys)
+    return ((spread >> np.uint64(32)) * np.uint64(buckets) & np.uint64(0xFFFFFFFF00000000)) | (spread & np.uint64(0xFFFFFFFF))
+
+
+def by_bucket(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order that sorts ``codes`` by bucket, keeping their order inside; bounds of each bucket)."""
+    bucket = codes >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.decontaminate import benchmark_overlaps
+from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
+from staylens.llm.log_bilinear import score_documents
 from staylens.llm.near_dedup import near_duplicates
 from staylens.llm.repeat_removal import remove_repeats
 from staylens.llm.token_codec import decode_documents, encode_documents
 from staylens.llm.token_counts import count_tokens
 from staylens.llm.topk_search import top_k
+from staylens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +67,30 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 50 bytes that an earlier document holds."""
     cleaned = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _part(parts: int):
+    """Part of a document's split into ``parts``, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, _table(spark, tables_dir, "labels"), _part(3) != 1)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", (_part(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known one."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_languages(docs, _part(4) != 2)
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_shares").alias("shares"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them."""
+    scored = score_documents(_table(spark, tables_dir, "documents"), _part(5) != 1)
+    return scored.select("doc_id", (_part(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

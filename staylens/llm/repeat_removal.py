@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staylens.llm.blocks import by_bucket, in_blocks
+from staylens.llm.blocks import BLOCK_BYTES, bucket_codes, by_bucket, in_blocks
 from staylens.llm.words import mix, powers, text_buffer
 
 WINDOW = 50
@@ -113,7 +113,7 @@ def _raw(array: np.ndarray, kind) -> bytes:
     return np.ascontiguousarray(array, kind).tobytes()
 
 
-def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with n_bytes, n_removed, n_spans and kept: the text without its repeated passages.
 
     A byte goes when a string of 50 bytes over it also starts in a document with a
@@ -124,13 +124,14 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     like the new ones.
     """
     made = ["n_bytes", "n_removed", "n_spans", "kept", "block"]
-    docs, blocks = in_blocks(docs.drop(*made))
+    docs, blocks = in_blocks(docs.drop(*made), block_bytes)
     kept_kind = "string" if as_text else "binary"
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("block").schema)
 
     def list_anchors(table: pa.Table) -> pa.Table:
         table, data, offsets, ids = _block_text(table)
         places, keys = anchors(data, offsets)
+        keys = bucket_codes(keys, blocks)
         doc = ids[np.searchsorted(offsets, places, side="right") - 1]
         order = np.lexsort((doc, keys))
         keys, doc = keys[order], doc[order]
@@ -142,12 +143,12 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         return _packets({
             "bucket": (int, full),
             "block": (int, [table.column("block")[0].as_py()] * len(full)),
-            "keys": (bytes, [_raw(keys[ends[b] : ends[b + 1]], "<u8") for b in full]),
+            "keys": (bytes, [_raw(keys[ends[b] : ends[b + 1]], "<u4") for b in full]),
             "several": (bytes, [_raw(several[ends[b] : ends[b + 1]], "u1") for b in full]),
         })
 
     def find_shared(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(k, "<u8") for k in table.column("keys").to_pylist()]
+        lists = [np.frombuffer(k, "<u4") for k in table.column("keys").to_pylist()]
         several = np.frombuffer(b"".join(table.column("several").to_pylist()), np.uint8)
         keys = np.concatenate(lists)
         order = np.argsort(keys, kind="stable")
@@ -162,7 +163,8 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         some = [i for i, part in enumerate(parts) if part.any()]
         return _packets({
             "block": (int, table.column("block").take(pa.array(some, pa.int64())).to_pylist()),
-            "keys": (bytes, [_raw(lists[i][parts[i]], "<u8") for i in some]),
+            "bucket": (int, [table.column("bucket")[0].as_py()] * len(some)),
+            "keys": (bytes, [_raw(lists[i][parts[i]], "<u4") for i in some]),
         })
 
     def cut_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -170,8 +172,10 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         if not table.num_rows or not answers.num_rows:
             return _packets({"bucket": (int, []), "block": (int, []), **{name: (bytes, []) for name in names}})
         table, data, offsets, ids = _block_text(table)
-        shared = np.sort(np.concatenate([np.frombuffer(k, "<u8") for k in answers.column("keys").to_pylist()]))
+        told = zip(answers.column("bucket").to_pylist(), answers.column("keys").to_pylist())
+        shared = np.sort(np.concatenate([np.frombuffer(k, "<u4") | np.uint64(b << 32) for b, k in told]))
         places, keys = anchors(data, offsets)
+        keys = bucket_codes(keys, blocks)
         near = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
         places, keys = places[near], keys[near]
         row = np.searchsorted(offsets, places, side="right") - 1
@@ -193,7 +197,8 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         usable = np.zeros(len(first), np.uint64)
         for column in range(SPAN + 1):
             usable |= ((begin <= column) & (column + WINDOW <= end)).astype(np.uint64) << np.uint64(column)
-        own_order, own_ends = by_bucket(keys[first], blocks)
+        alike = np.argsort(keys[first], kind="stable")  # like segments side by side compress well
+        own_order, own_ends = alike, np.searchsorted(keys[first][alike] >> np.uint64(32), np.arange(blocks + 1))
         rank = np.empty(len(first), np.int64)
         rank[own_order] = np.arange(len(first))
         all_order, all_ends = by_bucket(keys, blocks)
@@ -204,7 +209,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
             text = padded[places[first[own]][:, None] + np.arange(WIDTH)]
             column = np.arange(WIDTH)
             text[(column < begin[own][:, None]) | (column >= end[own][:, None])] = 0
-            packet = (_raw(text, "u1"), _raw(usable[own], "<u8"), _raw(owner[own], "<i8"), _raw(places[every], "<i8"), _raw(rank[segment[every]] - own_ends[b], "<i4"), _raw(later[every], "u1"))
+            packet = (_raw(text, "u1"), _raw(usable[own], "<u8"), _raw(owner[own], "<i8"), _raw(places[every], "<u4"), _raw(rank[segment[every]] - own_ends[b], "<i4"), _raw(later[every], "u1"))
             for name, value in zip(names, packet):
                 rows[name][1].append(value)
         return _packets({"bucket": (int, full), "block": (int, [table.column("block")[0].as_py()] * len(full)), **rows})
@@ -217,9 +222,9 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         marks = mark_repeats(np.concatenate(read("symbols", "u1")).reshape(-1, WIDTH), np.concatenate(usable), np.concatenate(read("owner", "<i8")))
         found = []
         at = 0
-        for own, places, segment, later in zip(usable, read("place", "<i8"), read("segment", "<i4"), read("later", "u1")):
+        for own, places, segment, later in zip(usable, read("place", "<u4"), read("segment", "<i4"), read("later", "u1")):
             bits = np.where(later > 0, own[segment], marks[at : at + len(own)][segment])
-            found.append((_raw(places[bits > 0], "<i8"), _raw(bits[bits > 0], "<u8")))
+            found.append((_raw(places[bits > 0], "<u4"), _raw(bits[bits > 0], "<u8")))
             at += len(own)
         return _packets({"block": (int, table.column("block").to_pylist()), "place": (bytes, [f[0] for f in found]), "bits": (bytes, [f[1] for f in found])})
 
@@ -227,7 +232,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         table, data, offsets, _ = _block_text(table)
         repeated = np.zeros(len(data) + 1, np.int32)
         for places, bits in zip(marks.column("place").to_pylist(), marks.column("bits").to_pylist()):
-            places, bits = np.frombuffer(places, "<i8"), np.frombuffer(bits, "<u8")
+            places, bits = np.frombuffer(places, "<u4").astype(np.int64), np.frombuffer(bits, "<u8")
             for column in range(SPAN + 1):
                 repeated[places[(bits >> np.uint64(column)) & np.uint64(1) > 0] - SPAN + column] = 1
         sums = np.concatenate([np.zeros(WINDOW, np.int32), np.cumsum(repeated[:-1], dtype=np.int32)])
@@ -249,7 +254,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
 
     whole = docs.groupBy("block")
     listed = whole.applyInArrow(list_anchors, "bucket int, block int, keys binary, several binary")
-    shared = listed.groupBy("bucket").applyInArrow(find_shared, "block int, keys binary")
+    shared = listed.groupBy("bucket").applyInArrow(find_shared, "block int, bucket int, keys binary")
     segments = whole.cogroup(shared.groupBy("block")).applyInArrow(
         cut_segments, "bucket int, block int, symbols binary, usable binary, owner binary, place binary, segment binary, later binary"
     )

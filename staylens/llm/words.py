@@ -21,6 +21,8 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Also ASCII punctuation and controls, for words as their letters and digits alone.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
@@ -69,14 +71,14 @@ def powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def segments(texts: pa.Array | pa.ChunkedArray, limit: int = SEGMENT_BYTES) -> Iterator[Segment]:
+def segments(texts: pa.Array | pa.ChunkedArray, limit: int = SEGMENT_BYTES, separator: np.ndarray = _SEPARATOR) -> Iterator[Segment]:
     raw, offsets = text_buffer(texts)
     up = down = np.zeros(0, np.uint64)
     at = 0
     while at < len(raw):
         end = min(len(raw), at + limit)
         while end < len(raw):
-            gaps = np.flatnonzero(_SEPARATOR[raw[end : end + limit]])
+            gaps = np.flatnonzero(separator[raw[end : end + limit]])
             if len(gaps):
                 end += int(gaps[0])
                 break
@@ -84,7 +86,7 @@ def segments(texts: pa.Array | pa.ChunkedArray, limit: int = SEGMENT_BYTES) -> I
         data = _LOWER[raw[at:end]]
         if len(data) > len(up):
             up, down = powers(len(data), _MULTIPLIER), powers(len(data), _INVERSE)
-        inside = np.concatenate([[False], ~_SEPARATOR[data], [False]])
+        inside = np.concatenate([[False], ~separator[data], [False]])
         first = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, end)] - at
         cut = np.zeros(len(data) + 1, bool)
         cut[first] = True
@@ -97,9 +99,9 @@ def segments(texts: pa.Array | pa.ChunkedArray, limit: int = SEGMENT_BYTES) -> I
         at = end
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array | pa.ChunkedArray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all words in order, bounds: row i has words bounds[i] to bounds[i + 1])."""
-    parts = [(s.hashes, s.rows) for s in segments(texts)]
+    parts = [(s.hashes, s.rows) for s in segments(texts, separator=separator)]
     hashes = np.concatenate([h for h, _ in parts]) if parts else np.zeros(0, np.uint64)
     rows = np.concatenate([r for _, r in parts]) if parts else np.zeros(0, np.int64)
     return hashes, np.searchsorted(rows, np.arange(len(texts) + 1))
