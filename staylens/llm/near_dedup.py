@@ -7,9 +7,11 @@ every slot has a value, because later levels can only be larger. Documents that
 all slots of a band are candidates. Every candidate pair is compared on full sets.
 
 Documents with equal sets are one node from the start, so large groups of copies cost
-a partial aggregation. Within a band's bucket, nodes are first compared with its least
-node; only nodes that are still in different components afterwards are compared with
-each other, so a bucket of mutual near-copies never expands into all its pairs.
+a partial aggregation. A node whose own shingles, those no other candidate has, are too
+many cannot be linked and needs no comparison. Within a band's bucket, nodes are first
+compared with the one that has the fewest of its own; only nodes that are still in
+different components afterwards, and whose own shingles allow it, are compared with
+each other. So a bucket of near-copies does not expand into all its pairs.
 """
 
 from __future__ import annotations
@@ -114,13 +116,25 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("node", "text").mapInArrow(collect, "node long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
+def _common(sets: DataFrame) -> DataFrame:
+    """(node, common): shingles of each node that another node has too.
+
+    Two nodes share at most the lesser of their counts, which bounds their similarity.
+    """
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("c"))
+    own = holders.where("c = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return sets.select("node", F.size("shingles").alias("size")).join(own, "node", "left").groupBy("node").agg(F.max(F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (hub, node) with ``linked``, from full sets, and how the node's set differs
+    from the hub's: ``missing`` and ``extra`` shingles."""
+    both = pairs.join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("x")), "hub").join(
+        sets.select("node", F.col("shingles").alias("y")), "node"
     )
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    differing = both.select("hub", "node", F.size("x").alias("hub_n"), F.size("y").alias("n"), F.array_except("x", "y").alias("missing"), F.array_except("y", "x").alias("extra"))
+    shared = F.col("hub_n") - F.size("missing")
+    return differing.withColumn("linked", 100 * shared >= percent * (F.col("hub_n") + F.col("n") - shared)).drop("n")
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -145,23 +159,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, size: in
     nodes = cut_lineage(nodes)
     first = signed.select(F.col("doc_id").alias("node"), *equal, "bands").join(nodes, ["node", *equal], "left_semi")
     banded = first.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
-    buckets = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("c")).where("c > 1").select("key", "hub")
-    members = cut_lineage(banded.join(buckets, "key").select("key", "hub", "node", "n"))
+    crowded = banded.groupBy("key").count().where("count > 1").select("key")
+    members = cut_lineage(banded.join(crowded, "key", "left_semi"))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sets = cut_lineage(_sets(texts.join(members.select("node").distinct(), "node", "left_semi"), width))
 
-    spokes = members.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    edges = cut_lineage(_linked(spokes, sets, percent))
+    able = members.join(_common(sets), "node").where(F.col("common") * 100 >= F.col("n") * percent)
+    central = F.struct(F.col("common") / F.col("n"), -F.col("node"))
+    hubs = able.groupBy("key").agg(F.max_by("node", central).alias("hub"), F.count("*").alias("c")).where("c > 1").select("key", "hub")
+    able = cut_lineage(able.join(hubs, "key"))
+    spokes = cut_lineage(_compared(able.where("hub != node").select("hub", "node").distinct(), sets, percent))
+    edges = spokes.where("linked").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     groups = _components(edges)
 
-    placed = members.join(groups, "node", "left").select("key", "hub", "node", "n", F.coalesce("component", "node").alias("c"))
+    placed = able.join(groups, "node", "left").select("key", "hub", "node", "n", "common", F.coalesce("component", "node").alias("c"))
     mixed = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("rows")).where("low < high and rows > 2")
-    apart = placed.where("hub < node").join(mixed.select("key"), "key", "left_semi")
-    left, right = (apart.select("key", *(F.col(x).alias(x + side) for x in ("node", "n", "c"))) for side in "12")
-    close = (F.col("n1") * 100 >= F.col("n2") * percent) & (F.col("n2") * 100 >= F.col("n1") * percent)
-    rest = left.join(right, "key").where("node1 < node2 and c1 != c2").where(close).select(F.col("node1").alias("a"), F.col("node2").alias("b")).distinct()
-    more = cut_lineage(_linked(rest, sets, percent))
+    apart = placed.join(mixed.select("key"), "key", "left_semi").join(spokes, ["hub", "node"])
+    left, right = (apart.select("key", "hub_n" if side == "1" else F.lit(0).alias("_"), *(F.col(x).alias(x + side) for x in ("node", "n", "common", "c", "missing", "extra"))) for side in "12")
+    # Both sets are known by their differences from one hub, so the join itself compares them in full.
+    most = F.least("common1", "common2")
+    possible = most * 100 >= (F.col("n1") + F.col("n2") - most) * percent
+    shared = F.col("hub_n") - F.size(F.array_union("missing1", "missing2")) + F.size(F.array_intersect("extra1", "extra2"))
+    close = 100 * shared >= percent * (F.col("n1") + F.col("n2") - shared)
+    rest = left.join(right, "key").where("node1 < node2 and c1 != c2").where(possible).where(close)
+    more = cut_lineage(rest.select(F.col("node1").alias("a"), F.col("node2").alias("b")).distinct())
     if not more.isEmpty():
         groups = _components(edges.unionByName(more))
 
