@@ -119,7 +119,12 @@ def contexts(outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """(place, token) outputs of the tokens before each; OUTPUTS before a text's start."""
     start = np.repeat(bounds[:-1], np.diff(bounds))
     at = np.arange(len(outputs))
-    return np.stack([np.where(at - i >= start, outputs[at - i], OUTPUTS) for i in range(1, CONTEXT + 1)])
+    return np.stack([np.where(at - i >= start, outputs[np.maximum(at - i, 0)], OUTPUTS) for i in range(1, CONTEXT + 1)])
+
+
+def limited(values: np.ndarray, step: np.ndarray, most: float = 4.0) -> np.ndarray:
+    """``values`` after a step, both kept in bounds: a text of one repeated word cannot blow them up."""
+    return np.clip(values + np.clip(step, -0.1, 0.1), -most, most)
 
 
 def train(model: Model, words: np.ndarray, before: np.ndarray, share: np.ndarray, rate: float, random: np.random.Generator) -> Model:
@@ -144,9 +149,9 @@ def train(model: Model, words: np.ndarray, before: np.ndarray, share: np.ndarray
         for i in range(CONTEXT):
             chosen = np.zeros((OUTPUTS + 1, len(word)), np.float32)
             chosen[past[i], np.arange(len(word))] = step
-            context[i] += chosen @ pull
-        out += step * slope
-        bias += (step * level).astype(np.float32)
+            context[i] = limited(context[i], chosen @ pull)
+        out = limited(out, step * slope)
+        bias = limited(bias, (step * level).astype(np.float32), 30.0)
     return Model(context, out, bias)
 
 
