@@ -21,7 +21,6 @@ import unicodedata
 from collections.abc import Iterator
 from hashlib import sha256
 
-import numpy as np
 import regex
 
 #: The split pattern of byte-level BPE files, and a faster form for texts without
@@ -33,9 +32,10 @@ _RARE = re.compile(f"[\x1c-\x1f{re.escape(_NUMERALS)}\U00010000-{chr(sys.maxunic
 #: Splitting before white space that follows other text never changes the pieces.
 _CUT = re.compile(r"(?<=\S)\s")
 PIECE_CHARS = 1 << 18
-MAX_STATES = 250_000
-MAX_WORDS = 150_000
+MAX_STATES = 200_000
+MAX_WORDS = 100_000
 LONG_WORD = 256
+_ZERO = 1 << 27
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -45,6 +45,11 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _begun(node: int, before: int, count: int) -> int:
+    """An entry of a state as one number, to keep states small."""
+    return node << 60 | (before + 1) << 28 | (count + _ZERO)
+
+
 class Words(dict):
     """Results by word, computed when first asked for; emptied when full."""
 
@@ -73,6 +78,7 @@ class TokenMachine:
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         ids = {bytes(alphabet[c] for c in t): i for t, i in file["model"]["vocab"].items() if t not in special}
         self.bytes_of = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in special.items()}
+        self.id_bytes = {i: i.to_bytes(4, "little") for i in self.bytes_of}
         self.size = {i: len(t) for t, i in ids.items()}
         #: Bytes that must be seen beyond a point before no open token can cross it.
         self.lookahead = max(self.size.values())
@@ -97,7 +103,7 @@ class TokenMachine:
         self.counts, self.ids = Words(self.count_word), Words(self.encode_word)
 
     def reset(self) -> None:
-        start = ((0, -1, 0),)
+        start = (_begun(0, -1, 0),)
         self.states, self.state_id, self.moves, self.stable = [start], {start: 0}, {}, {}
 
     def merge_all(self, text: bytes) -> list[int]:
@@ -116,9 +122,9 @@ class TokenMachine:
         return tokens
 
     def is_stable(self, left: int, right: int) -> bool:
-        known = self.stable.get((left, right))
+        known = self.stable.get(left << 32 | right)
         if known is None:
-            known = self.stable[left, right] = self.merge_all(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
+            known = self.stable[left << 32 | right] = self.merge_all(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
         return known
 
     def compile_move(self, state: int, byte: int) -> tuple[int, int, int]:
@@ -128,7 +134,8 @@ class TokenMachine:
         prefix tree, the token before it, and the count there less the count now.
         """
         begun, last, change = [], None, 0
-        for node, before, count in self.states[state]:
+        for entry in self.states[state]:
+            node, before, count = entry >> 60, (entry >> 28 & 0xFFFFFFFF) - 1, (entry & 0xFFFFFFF) - _ZERO
             node = self.child.get(node << 8 | byte)
             if node is None:
                 continue
@@ -137,7 +144,7 @@ class TokenMachine:
                 last, change = token, count + 1
             if self.open[node]:
                 begun.append((node, before, count))
-        after = (*((node, before, count - change) for node, before, count in begun), (0, last, 0))
+        after = (*(_begun(node, before, count - change) for node, before, count in begun), _begun(0, last, 0))
         to = self.state_id.setdefault(after, len(self.states))
         if to == len(self.states):
             self.states.append(after)
@@ -190,7 +197,8 @@ class TokenMachine:
         return tokens[::-1]
 
     def encode_word(self, word: bytes) -> bytes:
-        return b"".join(np.array(run, "<u4").tobytes() for run in self.stream_word(word))
+        one = self.id_bytes.__getitem__
+        return b"".join(b"".join(map(one, run)) for run in self.stream_word(word))
 
     def pieces(self, text: str) -> Iterator[list[str] | int]:
         """Words of ``text`` in lists of bounded length; a special token as its id."""
