@@ -57,8 +57,11 @@ def key_variant(v: Column) -> Column:
 def classify(export_docs: DataFrame) -> DataFrame:
     """Every export row with its parsed document ``v``, its key text and the
     reason it is set aside (null when it is kept)."""
+    # Wrapped with a closing field, a row parses only if it holds exactly one document.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"doc":'), "doc", F.lit(',"end":1}')))
+    single = F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 2
     parsed = export_docs.select(
-        "line_id", "file", "doc", F.try_parse_json("doc").alias("v")
+        "line_id", "file", "doc", F.when(single, F.try_variant_get(wrapped, "$.doc", "variant")).alias("v")
     )
     is_object = F.col("v").isNotNull() & F.col("doc").rlike(r"^\s*\{")
     kv = key_variant(F.col("v"))

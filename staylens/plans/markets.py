@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.numeric import mean_half_up, percent_half_up
@@ -155,6 +155,12 @@ GROUP BY market, keyword
 """
 
 
+def _distinct_estimate(text: Column, lg_k: int) -> Column:
+    """Estimated distinct values; the sketch leaves empty text out, so it is counted beside it."""
+    empty = F.coalesce(F.max((text == "").cast("int")), F.lit(0))
+    return (F.hll_sketch_estimate(F.hll_sketch_agg(text, lg_k)) + empty).cast("double")
+
+
 def approx_market_cardinalities(listings: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct hosts and distinct reviewers per market.
 
@@ -172,8 +178,8 @@ def approx_market_cardinalities(listings: DataFrame, lg_k: int = 14) -> DataFram
     )
     return rows.groupBy("market").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("listings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("host_id", lg_k)).cast("double").alias("hosts_est"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("review.reviewer_id"), lg_k)).cast("double").alias("reviewers_est"),
+        _distinct_estimate(F.col("host_id"), lg_k).alias("hosts_est"),
+        _distinct_estimate(F.col("review.reviewer_id"), lg_k).alias("reviewers_est"),
     )
 
 

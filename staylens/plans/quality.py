@@ -94,7 +94,7 @@ def stay_limit_profile(listings: DataFrame) -> DataFrame:
     ASCII digits and fits in a bigint."""
     counts = listings.groupBy(F.col("minimum_nights").alias("raw")).agg(F.count(F.lit(1)).alias("listings"))
     trimmed = F.trim(F.col("raw"))
-    nights = F.when(trimmed.rlike("^[0-9]+$"), F.expr("try_cast(trim(raw) AS BIGINT)"))
+    nights = F.when(trimmed.rlike(r"\A[0-9]+\z"), F.expr("try_cast(trim(raw) AS BIGINT)"))
     return counts.select("raw", nights.alias("nights"), "listings")
 
 
@@ -112,7 +112,7 @@ def dimension_preview(dimensions: DataFrame, n: int = 1) -> DataFrame:
     rows = dimensions.select(
         "_id",
         F.coalesce(F.col("host.host_name"), F.lit("N/A")).alias("host_name"),
-        F.coalesce(F.size("amenities"), F.lit(0)).cast("int").alias("amenity_count"),
+        F.coalesce(F.array_size("amenities"), F.lit(0)).cast("int").alias("amenity_count"),
     )
     return rows.orderBy("_id").limit(n)
 

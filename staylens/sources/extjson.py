@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MICROS_PER_DAY = 86_400_000_000
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_WHOLE = r"^[+-]?[0-9]+$"
+_PLAIN_DECIMAL = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_WHOLE = r"\A[+-]?[0-9]+\z"
 
 
 def _field(v: Column, name: str) -> Column:
@@ -43,7 +43,9 @@ def present(v: Column) -> Column:
 def decode_decimal(v: Column, dtype: T.DecimalType) -> Column:
     wrapped = F.try_variant_get(v, '$["$numberDecimal"]', "string")
     text = F.coalesce(wrapped, _as_text(v))
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(dtype))
+    # A JSON number may be written with an exponent, which the text form does not allow.
+    number = F.when(F.schema_of_variant(v) != "STRING", F.try_variant_get(v, "$", dtype.simpleString()))
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(dtype)).otherwise(number)
 
 
 def decode_timestamp(v: Column) -> Column:

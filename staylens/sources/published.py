@@ -124,9 +124,15 @@ def refresh(df: DataFrame, table_dir: str, key: str) -> DataFrame:
     any failure leaves the previous version live.
     """
     read = key_audit(df, key).first()
-    publish(df, table_dir, unique_key_audit(key))
+    unique = unique_key_audit(key)
+
+    def audit(written: DataFrame):
+        records = written.count()
+        if records != read["records"]:
+            raise ValueError(f"read {read['records']} records but {records} were written")
+        return unique(written)
+
+    publish(df, table_dir, audit)
     stored = key_audit(read_published(df.sparkSession, table_dir), key).first()
-    if stored["records"] != read["records"]:
-        raise ValueError(f"read {read['records']} records but the table holds {stored['records']}")
     row = (read["records"], stored["records"], stored["distinct_keys"])
     return df.sparkSession.createDataFrame([row], AUDIT_SCHEMA)
