@@ -51,16 +51,21 @@ def _begun(node: int, before: int, count: int) -> int:
 
 
 class Words(dict):
-    """Results by word, computed when first asked for; emptied when full."""
+    """Results by word, computed when first asked for.
+
+    When full, the words since the last time become the older half, which is dropped
+    at the next time; a word met again in between moves back, so frequent words stay.
+    """
 
     def __init__(self, compute):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, word):
-        value = self.compute(word.encode())
+        value = self.older.get(word) or self.compute(word.encode())
         if len(word) <= LONG_WORD:
             if len(self) >= MAX_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value
@@ -83,11 +88,15 @@ class TokenMachine:
         #: Bytes that must be seen beyond a point before no open token can cross it.
         self.lookahead = max(self.size.values())
         self.single = [ids[bytes([b])] for b in range(256)]
-        self.merges = {}
+        #: Rank of each merge, and by token: the rank that makes it (-1: a single byte) and its two parts.
+        self.ranks, self.made = {}, {i: (-1, i, i) for i in self.single}
         for rank, merge in enumerate(file["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             left, right = (bytes(alphabet[c] for c in part) for part in (left, right))
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+            whole, left, right = ids[left + right], ids[left], ids[right]
+            if whole in self.made or left not in self.made or right not in self.made:
+                raise ValueError("each token must have one merge, listed after those of its parts")
+            self.ranks[left, right], self.made[whole] = rank, (rank, left, right)
         self.child, self.token, self.open = {}, [-1], [True]
         for text, i in ids.items():
             node = 0
@@ -106,26 +115,34 @@ class TokenMachine:
         start = (_begun(0, -1, 0),)
         self.states, self.state_id, self.moves, self.stable = [start], {start: 0}, {}, {}
 
-    def merge_all(self, text: bytes) -> list[int]:
-        """Tokens of ``text`` by applying the merge list, best rank first."""
-        tokens, none = [self.single[b] for b in text], (len(self.merges), -1)
-        while len(tokens) > 1:
-            best = min(self.merges.get(pair, none) for pair in zip(tokens, tokens[1:]))
-            if best == none:
-                break
-            merged, at = [], 0
-            while at < len(tokens):
-                hit = self.merges.get(tuple(tokens[at : at + 2])) == best
-                merged.append(best[1] if hit else tokens[at])
-                at += 1 + hit
-            tokens = merged
-        return tokens
-
     def is_stable(self, left: int, right: int) -> bool:
-        known = self.stable.get(left << 32 | right)
-        if known is None:
-            known = self.stable[left << 32 | right] = self.merge_all(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
-        return known
+        """Whether merging the joined bytes of two tokens gives the same two tokens.
+
+        Merges are undone latest first. The tokens then at the boundary would have been
+        joined if their merge ranks before the ones that joined them to their own sides;
+        of equal merges, the one further left is made first.
+        """
+        pair = left << 32 | right
+        known = self.stable.get(pair)
+        if known is not None:
+            return known
+        ranks, made = self.ranks, self.made
+        left_until = right_until = never = len(ranks)
+        while True:
+            rank = ranks.get((left, right), never)
+            if rank < left_until and rank <= right_until:
+                stable = False
+                break
+            (left_rank, _, left_end), (right_rank, right_start, _) = made[left], made[right]
+            if left_rank == right_rank == -1:
+                stable = True
+                break
+            if left_rank > right_rank:
+                left, left_until = left_end, left_rank
+            else:
+                right, right_until = right_start, right_rank
+        self.stable[pair] = stable
+        return stable
 
     def compile_move(self, state: int, byte: int) -> tuple[int, int, int]:
         """(next state, change of the token count, last token) after one more byte.
@@ -173,10 +190,12 @@ class TokenMachine:
             self.reset()
         state, last, settled = 0, [], 0
         size, moves = self.size, self.moves
-        for at, b in enumerate(word, 1):
-            state, _, token = moves.get(state << 8 | b) or self.compile_move(state, b)
-            last.append(token)
-            if at - settled >= 8 * self.lookahead and at % self.lookahead == 0:
+        for begin in range(0, len(word), self.lookahead):
+            for b in word[begin : begin + self.lookahead]:
+                state, _, token = moves.get(state << 8 | b) or self.compile_move(state, b)
+                last.append(token)
+            at = settled + len(last)
+            if len(last) >= 8 * self.lookahead:
                 paths = set(range(at - self.lookahead, at + 1))
                 while len(paths) > 1:
                     end = max(paths)
