@@ -13,7 +13,7 @@ from staylens.llm.license_scan import scan_licenses
 from staylens.llm.log_bilinear import score_documents
 from staylens.llm.near_dedup import near_duplicates
 from staylens.llm.repeat_removal import remove_repeats
-from staylens.llm.token_codec import decode_documents, encode_documents
+from staylens.llm.token_codec import encode_and_decode
 from staylens.llm.token_counts import count_tokens
 from staylens.llm.topk_search import top_k
 from staylens.llm.toxicity import fit_toxicity, score_toxicity
@@ -39,7 +39,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded, as digests of the ids and of the text."""
-    decoded = decode_documents(encode_documents(_table(spark, tables_dir, "documents"), tokenizer_file()), tokenizer_file())
+    decoded = encode_and_decode(_table(spark, tables_dir, "documents"), tokenizer_file())
     return decoded.select(
         "doc_id",
         F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),

@@ -40,28 +40,17 @@ def _spec(docs: DataFrame, tokenizer_json: str):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs``: ids are little-endian unsigned 32-bit integers.
-
-    A null text counts as empty and has no ids. Repeated rows and null ids are kept;
-    other columns are ignored.
-    """
-    spec = _spec(docs, tokenizer_json)
-
+def _encoder(spec):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = token_machine(spec.value)
         for batch in small_batches(batches, "text"):
             ids = [machine.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
-
+    return encode
 
-def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the decoded ``text``; null ids give an empty text."""
-    spec = _spec(encoded, tokenizer_json)
 
+def _decoder(spec):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = token_machine(spec.value).bytes_of
         for batch in batches:
@@ -70,5 +59,31 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
                 texts = [decode_ids(ids or b"", bytes_of) for ids in part.column("ids").to_pylist()]
                 yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, text string")
+    return decode
+
+
+def _id_field(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
+
+
+def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """(doc_id, ids) for every row of ``docs``: ids are little-endian unsigned 32-bit integers.
+
+    A null text counts as empty and has no ids. Repeated rows and null ids are kept;
+    other columns are ignored.
+    """
+    encode = _encoder(_spec(docs, tokenizer_json))
+    return docs.select("doc_id", "text").mapInArrow(encode, f"{_id_field(docs)}, ids binary")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``encoded`` (doc_id, ids) with the decoded ``text``; null ids give an empty text."""
+    decode = _decoder(_spec(encoded, tokenizer_json))
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"{_id_field(encoded)}, ids binary, text string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker a task instead of two."""
+    spec = _spec(docs, tokenizer_json)
+    encode, decode = _encoder(spec), _decoder(spec)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decode(encode(batches)), f"{_id_field(docs)}, ids binary, text string")

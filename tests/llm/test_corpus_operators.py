@@ -23,7 +23,7 @@ from staylens.llm.license_texts import MIT
 from staylens.llm.log_bilinear import contexts, log_probabilities, new_model, score_documents
 from staylens.llm.near_dedup import near_duplicates
 from staylens.llm.repeat_removal import remove_repeats
-from staylens.llm.token_codec import decode_documents, encode_documents
+from staylens.llm.token_codec import decode_documents, encode_and_decode, encode_documents
 from staylens.llm.token_counts import count_tokens
 from staylens.llm.token_machine import TokenMachine
 from staylens.llm.topk_search import top_k
@@ -82,6 +82,7 @@ def test_token_counts_and_round_trip(spark):
     assert Counter((r.doc_id, r.n_bytes, r.n_tokens) for r in counted) == want
     assert all(r.over_limit == (r.n_tokens > 1024) for r in counted)
     decoded = decode_documents(encode_documents(docs, TOKENIZER), TOKENIZER).collect()
+    assert Counter(encode_and_decode(docs, TOKENIZER).collect()) == Counter(decoded)
     assert Counter((r.doc_id, r.text) for r in decoded) == Counter((i, t or "") for i, t in [*ODD_TEXTS.items(), (None, "no id"), (4, "one")])
 
 
@@ -256,6 +257,7 @@ def test_empty_tables(spark):
     results = [
         count_tokens(none, TOKENIZER),
         decode_documents(encode_documents(none, TOKENIZER), TOKENIZER),
+        encode_and_decode(none, TOKENIZER),
         remove_repeats(none),
         near_duplicates(none),
         scan_licenses(none),
