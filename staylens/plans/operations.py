@@ -238,7 +238,7 @@ def lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contains_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listings whose lower-cased summary mentions the sea or the beach."""
+    """Listings whose lower-cased summary holds "beach", "mar" or "sea", also inside words such as "market"."""
     df = _listings(spark, tables_dir)
     return df.where(F.coalesce(contains_any(F.lower("summary"), ["beach", "mar", "sea"]), F.lit(False))).select("_id")
 

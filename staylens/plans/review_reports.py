@@ -89,7 +89,7 @@ QUALIFY row_number() OVER (ORDER BY count(*) DESC, r.reviewer_id) <= 20
 
 def review_count_mismatch(listings: DataFrame) -> DataFrame:
     """Listings whose stored review counter disagrees with their embedded reviews."""
-    embedded = F.when(F.col("reviews").isNotNull(), F.size("reviews"))
+    embedded = F.when(F.col("reviews._id").isNotNull(), F.size("reviews._id"))
     rows = listings.select(
         "_id", "number_of_reviews", embedded.cast("int").alias("embedded")
     ).withColumn("difference", F.col("number_of_reviews") - F.col("embedded").cast("bigint"))

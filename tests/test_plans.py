@@ -96,3 +96,8 @@ def test_group_work_merges_map_side(table, fn):
     details = text[text.index("\n\n"):]
     first_exchange = re.search(r"^\(\d+\) Exchange", details, re.M).start()
     assert details.index("partial_") < first_exchange
+
+
+def test_counting_reviews_does_not_read_their_text(table):
+    plan = _formatted(review_reports.review_count_mismatch(table))
+    assert "ReadSchema" in plan and "comments" not in plan
