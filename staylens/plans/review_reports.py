@@ -43,9 +43,10 @@ FROM (
 
 def review_activity_by_month(listings: DataFrame) -> DataFrame:
     """Reviews, distinct reviewers and distinct listings per market and UTC month."""
+    used = F.arrays_zip(F.col("reviews.date").alias("date"), F.col("reviews.reviewer_id").alias("reviewer_id"))
     rows = listings.where(non_empty(F.col("address.market"))).select(
-        "_id", F.col("address.market").alias("market"), F.explode("reviews").alias("r")
-    ).where(F.col("r").isNotNull() & F.col("r.date").isNotNull())
+        "_id", F.col("address.market").alias("market"), F.explode(used).alias("r")
+    ).where(F.col("r.date").isNotNull())
     return rows.groupBy("market", utc_month(F.col("r.date")).alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct(F.col("r.reviewer_id")).alias("reviewers"),
@@ -67,9 +68,9 @@ def top_reviewers(listings: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` reviewers with the most embedded reviews, with the listings and
     markets they reviewed; ties by reviewer id."""
     rows = listings.select(
-        "_id", F.col("address.market").alias("market"), F.explode("reviews").alias("r")
-    ).where(F.col("r").isNotNull() & F.col("r.reviewer_id").isNotNull())
-    counts = rows.groupBy(F.col("r.reviewer_id").alias("reviewer_id")).agg(
+        "_id", F.col("address.market").alias("market"), F.explode("reviews.reviewer_id").alias("reviewer_id")
+    ).where(F.col("reviewer_id").isNotNull())
+    counts = rows.groupBy("reviewer_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("_id").alias("listings"),
         F.count_distinct("market").alias("markets"),

@@ -98,6 +98,7 @@ def test_group_work_merges_map_side(table, fn):
     assert details.index("partial_") < first_exchange
 
 
-def test_counting_reviews_does_not_read_their_text(table):
-    plan = _formatted(review_reports.review_count_mismatch(table))
+@pytest.mark.parametrize("fn", [review_reports.review_count_mismatch, review_reports.top_reviewers, review_reports.review_activity_by_month])
+def test_review_counts_do_not_read_review_text(table, fn):
+    plan = _formatted(fn(table))
     assert "ReadSchema" in plan and "comments" not in plan
