@@ -1,15 +1,14 @@
 """Most frequent co-occurring pairs in sets, computed exactly with pruning.
 
 Counting every pair of every set costs the square of the set sizes. A pair is
-never more frequent than its rarer member, which gives an exact pruning rule:
-keep only the ``m`` most frequent items and count pairs among them. If the
-k-th best pair among those is strictly more frequent than the best item left
-out, no pair involving a left-out item can reach the top k, so the answer is
-exact; otherwise ``m`` doubles and the count runs again. When every item is
-kept the rule holds trivially.
-
-The per-set pair list is built by Spark's array functions inside the task,
-and pair counts merge map-side before the shuffle.
+never more frequent than its rarer member, which gives an exact pruning rule.
+Pairs among the most frequent items are counted first; the k-th of them holds
+in ``least`` sets. No pair in that many sets or more has a member in fewer, so
+a second count among the items in at least ``least`` sets gives the answer.
+
+Item frequencies stay in a table. The pair list of a set is built by Spark's
+array functions inside the task, and pair counts merge map-side before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import cut_lineage
+
 
 def _pairs_of(sorted_items):
     """All (a, b) with a before b in a sorted array, as an array of structs."""
@@ -40,43 +41,28 @@ def count_pairs(sets: DataFrame, col: str) -> DataFrame:
     )
 
 
-LITERAL_ITEMS = 2048
-
-
-def _restrict(sets: DataFrame, col: str, kept: list) -> DataFrame:
-    """Each set cut down to the kept items, still sorted.
-
-    A short kept list is inlined as a literal array; a long one becomes a
-    broadcast table (its size is the bounded ``m``) joined to the exploded
-    items, which are then gathered back per set.
-    """
-    if len(kept) <= LITERAL_ITEMS:
-        keep = F.array(*[F.lit(x) for x in kept])
-        return sets.select(F.array_sort(F.array_intersect(F.col(col), keep)).alias(col))
-    table = sets.sparkSession.createDataFrame([(x,) for x in kept], "item string")
-    items = sets.select(F.monotonically_increasing_id().alias("__set"), F.explode(col).alias("item"))
-    joined = items.join(F.broadcast(table), "item")
-    return joined.groupBy("__set").agg(F.array_sort(F.collect_list("item")).alias(col)).select(col)
+def _top_pairs_among(sets: DataFrame, col: str, kept: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most frequent pairs of the items in ``kept``."""
+    # Numbered before the explode, in a step of its own: within one select each item would get a number.
+    numbered = sets.withColumn("set", F.monotonically_increasing_id())
+    items = numbered.select("set", F.explode(col).alias("item"))
+    cut = items.join(kept, "item", "left_semi").groupBy("set").agg(F.array_sort(F.collect_list("item")).alias(col))
+    return count_pairs(cut, col).orderBy(F.desc("listings"), "first", "second").limit(k)
 
 
 def top_pairs(sets: DataFrame, col: str, k: int, start_items: int = 256) -> DataFrame:
-    """The ``k`` most frequent pairs, ties by first then second ascending.
+    """The ``k`` (at least 1) most frequent pairs, ties by first then second ascending.
 
-    ``col`` holds arrays of distinct, sorted items. Item frequencies are one
-    aggregation; only the top items (a bounded list) reach the driver.
+    ``col`` holds arrays of distinct, sorted items. ``start_items`` is the number
+    of items in the first count; it changes the work, never the result.
     """
     sets = sets.where(F.size(col) >= 2).select(col)
-    freq = sets.select(F.explode(col).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    m = max(start_items, 2 * k)
-    while True:
-        head = freq.orderBy(F.desc("n"), F.asc("item")).limit(m + 1).collect()
-        if len(head) <= m:
-            return count_pairs(sets, col).orderBy(F.desc("listings"), "first", "second").limit(k)
-        kept = [r["item"] for r in head[:m]]
-        left_out_best = head[m]["n"]
-        restricted = _restrict(sets, col, kept)
-        best = count_pairs(restricted, col).orderBy(F.desc("listings"), "first", "second").limit(k)
-        rows = best.collect()
-        if len(rows) == k and rows[-1]["listings"] > left_out_best:
-            return sets.sparkSession.createDataFrame(rows, best.schema)
-        m *= 2
+    items = cut_lineage(
+        sets.select(F.explode(col).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    )
+    common = items.orderBy(F.desc("n"), "item").limit(start_items)
+    found = _top_pairs_among(sets, col, common, k).agg(
+        F.count(F.lit(1)).alias("pairs"), F.min("listings").alias("least")
+    ).first()
+    least = found["least"] if found["pairs"] == k else 1
+    return _top_pairs_among(sets, col, items.where(F.col("n") >= least), k)

@@ -1,23 +1,10 @@
 """The previous row of the same key in a total order, safe for hot keys.
 
-The usual way is ``lag`` over a window partitioned by the key, which sorts all
-rows of a key in one task. That is fine for ordinary keys, but one key may hold
-a large share of all rows. Keys with more than ``hot_rows`` rows (found by one
-count aggregation; there are at most rows / ``hot_rows`` of them, so their
-list has a proven bound) take another path:
-
-1. their rows are sorted globally by (key, order); the range partitioner cuts
-   a hot key across many partitions;
-2. each row gets its position (partition index in the high bits, row within
-   the partition in the low bits), fixed by a reliable checkpoint so every
-   later read sees the same positions;
-3. a row's predecessor is the previous position in its partition, or the last
-   position of the nearest earlier non-empty partition (a table with one row
-   per partition);
-4. the predecessor's values are fetched by an equi-join on that position,
-   which spreads evenly whatever the keys.
-
-Both paths are exact; their results are unioned.
+``lag`` over a window partitioned by the key sorts all rows of a key in one
+task, and one key may hold a large share of all rows. Here the order is cut
+into periods (months, say): a window covers one period of one key, and the
+first row of a period takes the last row of the key's period before it, from a
+table with one row per key and period.
 """
 
 from __future__ import annotations
@@ -27,62 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 33
-_LOW_MASK = (1 << _LOW_BITS) - 1
-DEFAULT_HOT_ROWS = 5_000_000
 
-
-def _window_path(df: DataFrame, key: str, order: Sequence[Column], values: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.select(
-        "*",
-        (F.row_number().over(w) > 1).alias("has_prev"),
-        *[F.lag(v).over(w).alias(f"prev_{v}") for v in values],
-    )
-
-
-def _sorted_path(df: DataFrame, key: str, order: Sequence[Column], values: Sequence[str]) -> DataFrame:
-    positioned = df.orderBy(F.col(key), *order).withColumn("__pos", F.monotonically_increasing_id())
-    positioned = positioned.checkpoint(eager=True)
-    part = F.shiftright(F.col("__pos"), _LOW_BITS)
-    ends = positioned.groupBy(part.alias("__part")).agg(F.max("__pos").alias("__last"))
-    earlier = ends.select(
-        "__part", F.max("__last").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__before")
-    )
-    with_part = positioned.withColumn("__part", part)
-    first_in_part = (F.col("__pos").bitwiseAND(F.lit(_LOW_MASK))) == 0
-    rows = with_part.join(F.broadcast(earlier), "__part").withColumn(
-        "__prev_pos", F.when(first_in_part, F.col("__before")).otherwise(F.col("__pos") - 1)
+def with_previous(
+    df: DataFrame, key: str, order: Sequence[Column], values: Sequence[str], period: Column
+) -> DataFrame:
+    """``df`` with ``has_prev`` and ``prev_<value>`` columns from the key's previous row.
+
+    ``order`` is a total order within a key, nulls first; ``period`` never
+    decreases along it. Rows with a null key form one key.
+    """
+    rows = df.withColumn("__period", period)
+    last = rows.groupBy(F.col(key).alias("__key"), F.col("__period").alias("__of")).agg(
+        F.max_by(F.struct(*values), F.struct(*order)).alias("__last")
     )
-    previous = positioned.select(
-        F.col("__pos").alias("__prev_pos"), F.col(key).alias("__prev_key"), *[F.col(v).alias(f"__p_{v}") for v in values]
+    earlier = last.select(
+        "__key", "__of", F.lag("__last").over(Window.partitionBy("__key").orderBy("__of")).alias("__before")
     )
-    joined = rows.join(previous, "__prev_pos", "left")
-    same = F.coalesce(F.col("__prev_key") == F.col(key), F.lit(False))
-    out = joined.select(
-        *df.columns,
-        same.alias("has_prev"),
-        *[F.when(same, F.col(f"__p_{v}")).alias(f"prev_{v}") for v in values],
+    within = Window.partitionBy(key, "__period").orderBy(*order)
+    stepped = rows.withColumn("__prev", F.lag(F.struct(*values)).over(within))
+    same = F.col(key).eqNullSafe(F.col("__key")) & F.col("__period").eqNullSafe(F.col("__of"))
+    previous = F.coalesce("__prev", "__before")
+    return stepped.join(earlier, same).select(
+        *df.columns, previous.isNotNull().alias("has_prev"), *[previous[v].alias(f"prev_{v}") for v in values]
     )
-    return out
-
-
-def with_previous(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    values: Sequence[str],
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """``df`` with ``has_prev`` and ``prev_<v>`` for each of ``values``: the
-    values of the previous row of the same key in ``order`` (a total order
-    within each key; end it with a unique column)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_rows).select(key)
-    hot_keys = hot.checkpoint(eager=True)
-    if hot_keys.count() == 0:
-        return _window_path(df, key, order, values)
-    marked = df.join(F.broadcast(hot_keys.withColumn("__hot", F.lit(True))), key, "left")
-    cold = marked.where(F.col("__hot").isNull()).drop("__hot")
-    heavy = marked.where(F.col("__hot")).drop("__hot")
-    return _window_path(cold, key, order, values).unionByName(_sorted_path(heavy, key, order, values))

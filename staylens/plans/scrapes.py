@@ -9,14 +9,14 @@ capture taken at the same ``last_scraped``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import utc_date
+from staylens.functions.dates import utc_date, utc_month
 from staylens.functions.numeric import mean_half_up, percent_half_up
 from staylens.functions.text import non_empty
 from staylens.operators.latest import latest_per_key
-from staylens.operators.sequence import DEFAULT_HOT_ROWS, with_previous
+from staylens.operators.sequence import with_previous
 from staylens.plans import reports
 
 FACT_COLUMNS = [
@@ -24,14 +24,17 @@ FACT_COLUMNS = [
 ]
 
 
-def distinct_captures(scrapes: DataFrame) -> DataFrame:
-    """Captures with exact repeats counted once."""
-    return scrapes.dropDuplicates()
+def distinct_captures(scrapes: DataFrame, *columns: str | Column) -> DataFrame:
+    """Id and ``columns`` of every capture, each resent capture counted once.
+
+    Only these columns are read and shuffled: repeats share their ``scrape_id``.
+    """
+    return scrapes.select("scrape_id", *columns).dropDuplicates()
 
 
 def capture_versions(scrapes: DataFrame) -> DataFrame:
-    """Distinct captures as fact versions of their listings."""
-    return distinct_captures(scrapes).select(
+    """Captures as fact versions of their listings; repeats stay, as a merge keeps one version anyway."""
+    return scrapes.select(
         "_id",
         *[F.col(c) for c in ("last_scraped", "accommodates", "number_of_reviews", "price", "cleaning_fee")],
         F.col("availability.availability_365").alias("availability_365"),
@@ -94,12 +97,17 @@ def price_by_type_country_current(listings: DataFrame, scrapes: DataFrame) -> Da
 VERSION_ORDER = ("last_scraped", "received_at", "scrape_id")
 
 
-def price_change_events(scrapes: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def price_steps(scrapes: DataFrame) -> DataFrame:
+    """Every distinct capture with the price of its listing's previous capture."""
+    caps = distinct_captures(scrapes, "_id", "last_scraped", "received_at", "price")
+    order = [F.col(c) for c in VERSION_ORDER]
+    return with_previous(caps, "_id", order, ["price"], utc_month(F.col("last_scraped")))
+
+
+def price_change_events(scrapes: DataFrame) -> DataFrame:
     """Each capture whose price differs from the listing's previous capture
-    (a change between null and a value counts). Listings with very many
-    captures are ordered by a global sort instead of one window per listing."""
-    caps = distinct_captures(scrapes).select("_id", "scrape_id", "last_scraped", "received_at", "price")
-    steps = with_previous(caps, "_id", [F.col(c) for c in VERSION_ORDER], ["price"], hot_rows)
+    (a change between null and a value counts)."""
+    steps = price_steps(scrapes)
     return steps.where(F.col("has_prev") & ~F.col("price").eqNullSafe(F.col("prev_price"))).select(
         "_id", "scrape_id", "last_scraped", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price")
     )
@@ -126,8 +134,8 @@ def market_of_listings(listings: DataFrame) -> DataFrame:
 def daily_price_by_market(listings: DataFrame, scrapes: DataFrame) -> DataFrame:
     """Captures, distinct listings, mean price and mean availability per market
     and UTC day of ``last_scraped``; the market comes from the listing."""
-    caps = distinct_captures(scrapes).select(
-        "_id", "last_scraped", "price", F.col("availability.availability_365").alias("availability_365")
+    caps = distinct_captures(
+        scrapes, "_id", "last_scraped", "price", F.col("availability.availability_365").alias("availability_365")
     )
     enriched = caps.join(market_of_listings(listings), "_id")
     return daily_market_levels(enriched)
@@ -303,14 +311,13 @@ LIMIT 15
 """
 
 
-def capture_price_volatility(scrapes: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def capture_price_volatility(scrapes: DataFrame) -> DataFrame:
     """Per listing, from distinct captures: captures, priced captures, distinct
     prices, price changes between consecutive captures (null to value counts,
     null to null does not), lowest and highest price, and the spread between
     them as a percentage of the lowest (null when the lowest is null or 0).
     """
-    caps = distinct_captures(scrapes).select("_id", "scrape_id", "last_scraped", "received_at", "price")
-    steps = with_previous(caps, "_id", [F.col(c) for c in VERSION_ORDER], ["price"], hot_rows)
+    steps = price_steps(scrapes)
     changed = F.col("has_prev") & ~F.col("price").eqNullSafe(F.col("prev_price"))
     per = steps.groupBy("_id").agg(
         F.count(F.lit(1)).alias("captures"),
@@ -359,9 +366,8 @@ def market_monthly_price_index(listings: DataFrame, scrapes: DataFrame) -> DataF
     month-over-month step is a window over one row per market and month.
     """
     from staylens.operators.quantiles import exact_median
-    from staylens.functions.dates import utc_month
 
-    caps = distinct_captures(scrapes).select("_id", "last_scraped", "price").join(market_of_listings(listings), "_id")
+    caps = distinct_captures(scrapes, "_id", "last_scraped", "price").join(market_of_listings(listings), "_id")
     rows = caps.select("market", utc_month(F.col("last_scraped")).alias("month"), "price")
     counts = rows.groupBy("market", "month").agg(
         F.count(F.lit(1)).alias("captures"), F.count("price").alias("priced")

@@ -77,23 +77,23 @@ def test_previous_in_order_with_a_hot_key(spark):
         seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
         for i, r in enumerate(seq):
             want[r[2]] = (i > 0, seq[i - 1][3] if i > 0 else None)
-    for hot in (10, 10_000):
-        got = {r["id"]: (r["has_prev"], r["prev_v"]) for r in with_previous(df, "key", order, ["v"], hot_rows=hot).collect()}
+    for days in (1, 7, 100):
+        steps = with_previous(df, "key", order, ["v"], F.floor(F.col("t") / days))
+        got = {r["id"]: (r["has_prev"], r["prev_v"]) for r in steps.collect()}
         assert got == want
 
 
-def test_top_pairs_with_a_joined_item_table(spark, monkeypatch):
-    from staylens.operators import pairs
-
-    monkeypatch.setattr(pairs, "LITERAL_ITEMS", 3)
+def test_top_pairs_among_thousands_of_rare_labels(spark):
     rnd = random.Random(4)
-    labels = [f"L{i:02d}" for i in range(30)]
-    sets = [(sorted(set(rnd.choices(labels, k=rnd.randint(0, 7)))),) for _ in range(200)]
+    # Most pairs occur once, and the best ones hold labels outside the first count.
+    sets = [(sorted({f"r{rnd.randrange(5000):04d}" for _ in range(6)}),) for _ in range(1500)]
+    sets += [(["x", "y"],)] * 4
     df = spark.createDataFrame(sets, "labels array<string>")
     counts = Counter(p for (s,) in sets for p in itertools.combinations(s, 2))
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-    got = rows_of(pairs.top_pairs(df, "labels", 5, start_items=4))
-    assert got == [(a, b, n) for (a, b), n in want]
+    for k in (3, 40):
+        want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        got = rows_of(top_pairs(df, "labels", k, start_items=20))
+        assert got == [(a, b, n) for (a, b), n in want]
 
 
 def test_top_k_slice_path_matches_sorting(spark, monkeypatch):

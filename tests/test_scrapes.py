@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.plans import scrapes
 from staylens.sources.tables import listing_scrapes, listings
@@ -68,10 +69,11 @@ def test_volatility_spread_on_fractional_prices(spark):
     assert got == [("a", 4, 3, 2, 2, 17.5, 20.13, 15.03)]
 
 
-@pytest.mark.parametrize("hot_rows", [1, 3])
-def test_hot_listing_path_gives_the_same_events(spark, sf001, hot_rows):
-    s = listing_scrapes(spark, sf001)
-    base = sorted(rows_of(scrapes.price_change_events(s)))
-    assert sorted(rows_of(scrapes.price_change_events(s, hot_rows=hot_rows))) == base
-    vol = sorted(rows_of(scrapes.capture_price_volatility(s)))
-    assert sorted(rows_of(scrapes.capture_price_volatility(s, hot_rows=hot_rows))) == vol
+def test_price_changes_when_one_listing_has_every_capture(spark, sf001):
+    s = listing_scrapes(spark, sf001).withColumn("_id", F.lit("hot"))
+    rows = s.select("last_scraped", "received_at", "scrape_id", "price").distinct().collect()
+    rows.sort(key=lambda r: (r[0] is not None, r[0], r[1], r[2]))
+    expected = {b["scrape_id"]: (a["price"], b["price"]) for a, b in zip(rows, rows[1:]) if a["price"] != b["price"]}
+    got = {r["scrape_id"]: (r["old_price"], r["new_price"]) for r in scrapes.price_change_events(s).collect()}
+    assert got == expected
+    assert scrapes.capture_price_volatility(s).first()["changes"] == len(expected)
