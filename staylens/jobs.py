@@ -316,7 +316,7 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     frame = etl.load_for_reports(
         loaded["catalog"], loaded["facts"], published.read_published(spark, f"{root}/dimensions")
     )
-    return etl.report_batch(frame, staging=f"{root}/loaded")
+    return etl.report_batch(frame, f"{root}/batch")
 
 
 # Streaming jobs: read the capture table as a stream, run until all available
@@ -473,8 +473,16 @@ def join_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records, keyed records and distinct keys of the listing collection."""
-    return published.key_audit(tables.listings(spark, tables_dir), "_id")
+    """Publish the dimensions of the collection and compare the stored table with the collection."""
+    table = fresh_folder(spark, "audited")
+    listings = tables.listings(spark, tables_dir)
+    published.publish(split_op.split_dimensions(listings), table)
+    return published.load_audit(listings, published.read_published(spark, table), "_id")
+
+
+LOAD_AUDIT_SQL = """
+SELECT count(*) AS source_records, count(*) AS stored_records, count(DISTINCT _id) AS stored_keys FROM listings
+"""
 
 
 def market_monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:

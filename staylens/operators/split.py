@@ -45,8 +45,14 @@ def project_fields(
 
 
 def split_catalog(listings: DataFrame) -> DataFrame:
-    """Key, URL, name, property type, room type and bed type."""
-    return project_fields(listings, CATALOG_FIELDS)
+    """Key, URL, name, property type, room type and bed type.
+
+    Empty text becomes null, as CSV cannot tell them apart: every storage
+    format of the catalog then holds the same values.
+    """
+    catalog = project_fields(listings, CATALOG_FIELDS)
+    texts = [f.name for f in catalog.schema.fields if f.name != KEY and isinstance(f.dataType, T.StringType)]
+    return catalog.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
 
 
 def split_dimensions(listings: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def split_facts(listings: DataFrame) -> DataFrame:
 
 
 def split(listings: DataFrame) -> dict[str, DataFrame]:
-    """All three datasets of the split, keyed by dataset name."""
+    """All three datasets of the split with every value unchanged, keyed by dataset name."""
     return {name: project_fields(listings, fields) for name, fields in DATASETS.items()}
 
 

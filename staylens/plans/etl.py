@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,29 +152,31 @@ def load_for_reports(catalog: DataFrame, facts: DataFrame, dimensions: DataFrame
     return joined.select(*[c for c in REPORT_COLUMNS if c in joined.columns])
 
 
-def report_batch(frame: DataFrame, which: Sequence[str] | None = None, staging: str | None = None) -> DataFrame:
-    """Run the chosen reports (all six by default) over one loaded frame and
-    return one row per report with its row count.
+def report_batch(frame: DataFrame, root: str, which: Sequence[str] | None = None) -> DataFrame:
+    """Run the chosen reports (all six by default) over one loaded frame, keep
+    each report's rows, and return one row per report with its row count.
 
-    The sources are loaded once: with ``staging`` (a folder every executor
-    reaches) the joined frame is written there as Parquet and each report
-    reads only its own columns from it, which also cuts the lineage back to
-    the text sources; without it the frame is persisted for the run. A
-    failing report fails the run.
+    The sources are loaded once: the joined frame is written as Parquet under
+    ``root`` (a folder every executor reaches), and each report reads only its
+    own columns from it. The rows of a report go to the folder
+    ``report_path(root, name)`` and are counted there. A failing report fails
+    the run.
     """
     spark = frame.sparkSession
     names = list(which) if which else list(reports.REPORTS)
     unknown = [n for n in names if n not in reports.REPORTS]
     if unknown:
         raise ValueError(f"unknown reports: {unknown}")
-    if staging is not None:
-        frame.write.mode("errorifexists").parquet(staging)
-        shared = spark.read.parquet(staging)
-        counts = [(n, reports.REPORTS[n](shared).count()) for n in names]
-    else:
-        shared = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = [(n, reports.REPORTS[n](shared).count()) for n in names]
-        finally:
-            shared.unpersist()
+    loaded = f"{root.rstrip('/')}/loaded"
+    frame.write.mode("errorifexists").parquet(loaded)
+    shared = spark.read.parquet(loaded)
+    counts = []
+    for name in names:
+        reports.REPORTS[name](shared).write.mode("errorifexists").parquet(report_path(root, name))
+        counts.append((name, spark.read.parquet(report_path(root, name)).count()))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def report_path(root: str, name: str) -> str:
+    """Where ``report_batch`` keeps the rows of a report."""
+    return f"{root.rstrip('/')}/reports/{name}"

@@ -243,19 +243,45 @@ def decode_for_publish(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Kept documents decoded against a full dataset schema.
 
     Fields no schema lists are kept in one ``unlisted_fields`` column, a map
-    from field name to the field's JSON text (empty when there are none), so
+    from the field's path to its JSON text (empty when there are none), so
     the published table has the same schema whatever the documents hold, and
-    no field list has to be gathered first.
+    no field list has to be gathered first. A path joins names and array
+    positions (from 0) with dots, as in ``host.about`` or ``reviews.0.language``;
+    a dot within a name is written ``\\.``.
     """
     v = F.col("v")
-    known = [f.name for f in schema.fields]
-    entries = F.try_variant_get(v, "$", "map<string,variant>")
-    unlisted = F.transform_values(
-        F.map_filter(entries, lambda k, x: ~k.isin(*known)), lambda k, x: F.to_json(x)
-    )
+    unlisted = F.map_from_entries(_unlisted(v, schema, F.lit("")))
     return rows.select(*decode_document(v, schema), unlisted.alias("unlisted_fields"))
 
 
+def _unlisted(v: Column, dtype: T.DataType, prefix: Column) -> Column:
+    """(path, JSON text) of each field in ``v`` that ``dtype`` does not list, at any depth."""
+    none = F.array().cast("array<struct<path:string,value:string>>")
+    if isinstance(dtype, T.ArrayType):
+        if not isinstance(dtype.elementType, (T.StructType, T.ArrayType)):
+            return none
+        items = F.try_variant_get(v, "$", "array<variant>")
+        below = F.transform(
+            items, lambda x, i: _unlisted(x, dtype.elementType, F.concat(prefix, i.cast("string"), F.lit(".")))
+        )
+        return F.coalesce(F.flatten(below), none)
+    known = [f.name for f in dtype.fields]
+    others = F.map_filter(F.try_variant_get(v, "$", "map<string,variant>"), lambda name, x: ~name.isin(*known))
+    here = F.transform(
+        F.map_entries(others),
+        lambda e: F.struct(
+            F.concat(prefix, F.replace(e["key"], F.lit("."), F.lit("\\."))).alias("path"),
+            F.to_json(e["value"]).alias("value"),
+        ),
+    )
+    below = [
+        _unlisted(F.try_variant_get(v, f'$["{f.name}"]', "variant"), f.dataType, F.concat(prefix, F.lit(f"{f.name}.")))
+        for f in dtype.fields
+        if isinstance(f.dataType, (T.StructType, T.ArrayType))
+    ]
+    return F.concat(F.coalesce(here, none), *below)
+
+
 __all__ = [
     "classify",
     "decode_dimension_docs",

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import utc_date
 from staylens.functions.numeric import round_half_up_ratio
 from staylens.plans.scrapes import market_of_listings
-from staylens.streaming.sinks import batch_writer, current_rows, read_batches, write_batch
+from staylens.session import cut_lineage
+from staylens.sources.published import publish, read_published
+from staylens.streaming.sinks import batch_writer, current_rows, read_batches
 
 
 def capture_stream(
@@ -157,69 +159,36 @@ def daily_market_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- late arrivals ------------------------------------------------------------
 
-def arrival_lateness(
-    captures: DataFrame, carried_max, allowance_hours: int = 48, slice_seconds: int = 60
-) -> DataFrame:
+LATENESS_COLUMNS = ["scrape_id", "_id", "received_at", "last_scraped", "price"]
+
+
+def arrival_lateness(captures: DataFrame, allowance_hours: int = 48) -> DataFrame:
     """Mark each capture late or on time in arrival order (received_at, then scrape_id).
 
     A capture is late when its ``last_scraped`` is more than the allowance
-    before the greatest ``last_scraped`` of the captures that arrived before it
-    (including ``carried_max``, the greatest seen in earlier batches, in
-    microseconds since the epoch). The
-    running maximum is computed as a parallel prefix: arrival time is cut into
-    slices of ``slice_seconds``; the maxima of earlier slices are combined over
-    a table of one row per slice, and only rows of one slice share a window.
+    before the greatest ``last_scraped`` of the captures that arrived before it.
+    The running maximum is a parallel prefix: captures are cut into even slices
+    of the arrival order, each slice takes the maximum of the slices before it
+    (a table of one row per slice), and only rows of one slice share a window.
+    Many captures with one arrival time are cut by their ids.
     """
-    hour = F.floor(F.unix_micros("received_at") / F.lit(slice_seconds * 1_000_000))
-    rows = captures.withColumn("__hour", hour)
-    hours = rows.groupBy("__hour").agg(F.max("last_scraped").alias("__hour_max"))
-    earlier_hours = hours.select(
-        "__hour",
-        F.max("__hour_max").over(Window.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)).alias("__prefix"),
-    )
-    within = Window.partitionBy("__hour").orderBy("received_at", "scrape_id").rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.join(earlier_hours, "__hour").withColumn("__within", F.max("last_scraped").over(within))
-    seen = F.greatest(F.col("__prefix"), F.col("__within"))
-    if carried_max is not None:
-        seen = F.greatest(seen, F.timestamp_micros(F.lit(int(carried_max))))
-    late = seen.isNotNull() & (F.col("last_scraped") < seen - F.expr(f"INTERVAL {int(allowance_hours)} HOURS"))
-    return marked.withColumn("late", F.coalesce(late, F.lit(False))).drop("__hour", "__prefix", "__within")
-
-
-def late_arrival_sink(root: str, allowance_hours: int = 48):
-    """A ``foreachBatch`` function marking lateness and writing captures, late
-    captures (set aside in their own table) and the carried maximum, per batch."""
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        # The batch is read more than once below; persisting it keeps the
-        # upstream de-duplication from being evaluated twice.
-        batch = df.persist()
-        try:
-            carried = None
-            if batch_id > 0:
-                marks = read_batches(spark, f"{root}/marks").where(F.col("batch_id") < batch_id)
-                carried = marks.agg(F.max("seen_max_micros")).first()[0]
-            marked = arrival_lateness(batch, carried, allowance_hours).select(
-                "scrape_id", "_id", "received_at", "last_scraped", "price", "late"
-            )
-            write_batch(marked, f"{root}/captures", batch_id)
-            written = spark.read.parquet(f"{root}/captures/batch_id={batch_id}")
-            write_batch(written.where("late"), f"{root}/late", batch_id)
-            # Times cross the Python side as microseconds since the epoch.
-            batch_max = written.agg(F.unix_micros(F.max("last_scraped")).alias("m")).first()["m"]
-            seen = max([t for t in (carried, batch_max) if t is not None], default=None)
-            write_batch(spark.createDataFrame([(seen,)], "seen_max_micros bigint"), f"{root}/marks", batch_id)
-        finally:
-            batch.unpersist()
-
-    return sink
-
-
-def start_late_arrivals(stream: DataFrame, root: str, checkpoint: str, allowance_hours: int = 48, trigger_once: bool = True):
-    builder = unique_captures(stream).writeStream.outputMode("append").foreachBatch(
-        late_arrival_sink(root, allowance_hours)
-    )
+    arrival = ["received_at", "scrape_id"]
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # Slices come from a sample, so they are stored: a recomputed slice could differ.
+    rows = cut_lineage(captures.repartitionByRange(*arrival).withColumn("__slice", F.spark_partition_id()))
+    slices = rows.groupBy("__slice").agg(F.max("last_scraped").alias("__newest"))
+    earlier = slices.select("__slice", F.max("__newest").over(before.orderBy("__slice")).alias("__earlier"))
+    within = F.max("last_scraped").over(before.partitionBy("__slice").orderBy(*arrival))
+    marked = rows.withColumn("__within", within).join(earlier, "__slice")
+    seen = F.greatest("__earlier", "__within")
+    late = F.col("last_scraped") < seen - F.expr(f"INTERVAL {int(allowance_hours)} HOURS")
+    return marked.withColumn("late", F.coalesce(late, F.lit(False))).drop("__slice", "__earlier", "__within")
+
+
+def start_late_arrivals(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True):
+    """Store every capture once under ``root``, batch by batch, for ``late_arrivals_table``."""
+    captures = unique_captures(stream).select(LATENESS_COLUMNS)
+    builder = captures.writeStream.outputMode("append").foreachBatch(batch_writer(f"{root}/captures"))
     return _run(stream.sparkSession, builder, checkpoint, trigger_once)
 
 
@@ -237,8 +206,17 @@ def late_arrivals_by_day(marked: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals_table(spark: SparkSession, root: str) -> DataFrame:
-    return late_arrivals_by_day(read_batches(spark, f"{root}/captures"))
+def late_arrivals_table(spark: SparkSession, root: str, allowance_hours: int = 48) -> DataFrame:
+    """Levels per day over all stored captures; late ones are published in ``root``/late.
+
+    Lateness follows ``received_at``, so neither the batches nor the order in
+    which files landed change it.
+    """
+    marked = arrival_lateness(read_batches(spark, f"{root}/captures").select(LATENESS_COLUMNS), allowance_hours)
+    publish(marked, f"{root}/marked")
+    marked = read_published(spark, f"{root}/marked")
+    publish(marked.where("late"), f"{root}/late")
+    return late_arrivals_by_day(marked)
 
 
 SCRAPE_LATE_ARRIVALS_SQL = """

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from staylens.operators.split import normalize_key, split
-from staylens.plans import etl, publishing
+from staylens.operators.split import normalize_key, split, split_catalog
+from staylens.plans import etl, publishing, reports
 from staylens.schema import LISTING, dataset_schema
 from staylens.sources import published
 from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
@@ -152,14 +152,40 @@ def test_refresh_is_repeatable_and_failures_keep_old_data(spark, sf001):
 
 def test_report_batch_rows(spark, sf001):
     df = listings(spark, sf001)
-    got = dict(rows_of(etl.report_batch(df)))
+    root = _scratch()
+    got = dict(rows_of(etl.report_batch(df, root)))
+    for name, rows in got.items():
+        kept = rows_of(spark.read.parquet(etl.report_path(root, name)))
+        assert len(kept) == rows
+        assert sorted(kept, key=str) == sorted(rows_of(reports.REPORTS[name](df)), key=str)
     assert got["amenity_coverage"] == 4
     assert got["price_by_type_country"] <= 15 and got["most_reviewed_listings"] <= 10
     assert got["flexible_policy_share"] <= 15 and got["superhost_portfolios"] <= 20
     assert set(got) == {"price_by_type_country", "availability_by_market", "most_reviewed_listings",
                         "flexible_policy_share", "superhost_portfolios", "amenity_coverage"}
     with pytest.raises(ValueError):
-        etl.report_batch(df, ["no_such_report"])
+        etl.report_batch(df, _scratch(), ["no_such_report"])
+
+
+def test_an_error_in_any_column_of_a_report_fails_the_batch(spark, sf001, monkeypatch):
+    failing = lambda df: df.select("_id", F.raise_error(F.lit("no average")).alias("avg_price"))
+    monkeypatch.setitem(reports.REPORTS, "price_by_type_country", failing)
+    with pytest.raises(Exception, match="no average"):
+        etl.report_batch(listings(spark, sf001), _scratch(), ["price_by_type_country"])
+
+
+def test_load_audit_finds_lost_repeated_and_unknown_keys(spark):
+    source = spark.createDataFrame([("1",), ("2",), ("3",)], "_id string")
+    assert rows_of(published.load_audit(source, source, "_id")) == [(3, 3, 3)]
+    for stored in (["1", "2"], ["1", "2", "2"], ["1", "2", "4"], ["1", "2", None]):
+        with pytest.raises(ValueError):
+            published.load_audit(source, spark.createDataFrame([(k,) for k in stored], "_id string"), "_id")
+
+
+def test_catalog_has_no_empty_text(spark):
+    docs = spark.createDataFrame([("1", "", "Loft"), ("2", " ", None)], "_id string, name string, property_type string")
+    got = rows_of(split_catalog(docs).select("_id", "name", "property_type"))
+    assert sorted(got, key=str) == [("1", None, "Loft"), ("2", " ", None)]
 
 
 def test_infer_documents_unions_fields_and_skips_bad_text(spark):
@@ -249,7 +275,8 @@ def test_published_documents_keep_unlisted_fields(spark):
     # Made-up dimension documents; the second carries a field no schema lists.
     docs = spark.createDataFrame(
         [(1, "listings_dimensions.json", '{"_id": "1", "summary": null}'),
-         (2, "listings_dimensions.json", '{"_id": "2", "legacy_rank": {"$numberInt": "3"}, "host": {"host_name": "A"}}')],
+         (2, "listings_dimensions.json", '{"_id": "2", "legacy_rank": {"$numberInt": "3"}, "a.b": 1,'
+          ' "host": {"host_name": "A", "host_about": "x"}, "address": {"location": {"floor": null}}}')],
         "line_id bigint, file string, doc string")
     root = _scratch()
     audit = rows_of(publishing.publish_dimensions(docs, os.path.join(root, "t"), os.path.join(root, "q")))
@@ -257,6 +284,8 @@ def test_published_documents_keep_unlisted_fields(spark):
     table = {r["_id"]: r for r in published.read_published(spark, os.path.join(root, "t")).collect()}
     assert table["1"]["unlisted_fields"] == {}
     assert json.loads(table["2"]["unlisted_fields"]["legacy_rank"]) == {"$numberInt": "3"}
+    nested = {k: v for k, v in table["2"]["unlisted_fields"].items() if k != "legacy_rank"}
+    assert nested == {"a\\.b": "1", "host.host_about": '"x"', "address.location.floor": "null"}
     assert table["2"]["host"]["host_name"] == "A" and table["1"]["summary"] is None
 
 

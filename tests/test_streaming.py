@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.latest import latest_per_key
 from staylens.plans import scrapes
+from staylens.sources.published import read_published
 from staylens.sources.tables import listing_scrapes, listings
 from staylens.streaming import scrapes as streaming
 from tests.conftest import assert_same_rows, duck_rows, rows_of
@@ -90,14 +91,14 @@ def test_late_arrivals_survive_restart(spark, sf001, capture_files):
     got = rows_of(streaming.late_arrivals_table(spark, f"{out}/tables"))
     want = duck_rows(streaming.SCRAPE_LATE_ARRIVALS_SQL, sf001, ["listing_scrapes"])
     assert_same_rows(got, want)
-    late_table = spark.read.parquet(f"{out}/tables/late")
+    late_table = read_published(spark, f"{out}/tables/late")
     assert late_table.count() == sum(r[2] for r in got)
     assert late_table.where(~F.col("late")).count() == 0
 
 
 def test_lateness_in_one_batch_matches_sql(spark, sf001):
     caps = listing_scrapes(spark, sf001).dropDuplicates(["scrape_id"])
-    got = rows_of(streaming.late_arrivals_by_day(streaming.arrival_lateness(caps, None)))
+    got = rows_of(streaming.late_arrivals_by_day(streaming.arrival_lateness(caps)))
     assert_same_rows(got, duck_rows(streaming.SCRAPE_LATE_ARRIVALS_SQL, sf001, ["listing_scrapes"]))
 
 
@@ -114,7 +115,7 @@ def test_stream_jobs_read_a_table_folder(spark, sf001):
     assert latest.count() == listing_scrapes(spark, sf001).select("_id").distinct().count()
 
 
-def test_latest_and_daily_do_not_depend_on_landing_order(spark, sf001):
+def test_results_do_not_depend_on_landing_order(spark, sf001):
     import random
 
     import pyarrow as pa
@@ -144,3 +145,7 @@ def test_latest_and_daily_do_not_depend_on_landing_order(spark, sf001):
     caps = listing_scrapes(spark, sf001).dropDuplicates(["scrape_id"])
     assert latest.count() == caps.select("_id").distinct().count()
     assert latest.agg(F.sum("captures")).first()[0] == caps.count()
+    stream = streaming.capture_stream(spark, source, "*.parquet", max_files_per_trigger=2)
+    streaming.start_late_arrivals(stream, f"{root}/late", f"{root}/late_ck")
+    late = rows_of(streaming.late_arrivals_table(spark, f"{root}/late"))
+    assert_same_rows(late, duck_rows(streaming.SCRAPE_LATE_ARRIVALS_SQL, sf001, ["listing_scrapes"]))
