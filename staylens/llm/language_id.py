@@ -158,6 +158,12 @@ def fit_languages(docs: DataFrame, learn_from: Column, passages: int = 800, pass
     """
     draw = F.xxhash64("doc_id", F.lit("sample"))
     labelled = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # Draws are even over all 64-bit numbers, so the first ones of a language lie below a
+    # level that its size gives: the rows to rank stay few however large the table is.
+    low = F.lit(False)
+    for lang, rows in labelled.groupBy("lang").count().collect():
+        low |= (F.col("lang") == lang) & (draw / 2.0**64 + 0.5 <= 4 * passages / rows)
+    labelled = labelled.where(low)
     place = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
     sample = labelled.select("lang", draw.alias("draw"), F.substring("text", place.cast("int"), F.lit(passage_chars)).alias("passage"))
     ranked = sample.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
