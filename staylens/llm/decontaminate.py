@@ -68,18 +68,27 @@ def index_items(ids: list, texts: list) -> Items:
     return Items(ids, words, bounds, keys, item, places - bounds[item], present)
 
 
-def best_stretch(same: np.ndarray, percent: int) -> tuple[int, int, int]:
-    """(start, end, agreeing positions) of the stretch with the highest score, where a
-    difference costs what ``percent`` agreement out of 100 earns."""
+def longest_stretch(same: np.ndarray, percent: int, least: int) -> tuple[int, int, int]:
+    """(start, end, agreeing positions) of the longest stretch that has ``least`` agreeing
+    positions and ``percent`` of 100, and begins and ends with one; zeros without any."""
     gains = np.concatenate([[0], np.cumsum(np.where(same, 100 - percent, -percent))])
-    start_of = np.minimum.accumulate(gains)
-    end = int(np.argmax(gains - start_of))
-    start = int(np.flatnonzero(gains[: end + 1] == start_of[end])[-1])
-    return start, end, int(same[start:end].sum())
+    agreed = np.concatenate([[0], np.cumsum(same)])
+    ends = np.flatnonzero(same) + 1
+    if len(ends) < least:
+        return 0, 0, 0
+    # The first start that leaves an end enough agreement also leaves it the most agreeing positions.
+    lowest = np.minimum.accumulate(np.where(same, gains[:-1], np.iinfo(np.int64).max))
+    starts = np.searchsorted(-lowest, -gains[ends], side="left")
+    lengths = np.where(agreed[ends] - agreed[starts] >= least, ends - starts, 0)
+    best = int(np.argmax(lengths))
+    if not lengths[best]:
+        return 0, 0, 0
+    start, end = int(starts[best]), int(ends[best])
+    return start, end, int(agreed[end] - agreed[start])
 
 
 def overlaps(texts: pa.Array, items: Items, percent: int, least: int) -> list[tuple[int, int, int, int, int]]:
-    """(row, item, first word, words, agreeing words) of the best stretch for each row and item."""
+    """(row, item, first word, words, agreeing words) of the longest stretch for each row and item."""
     words, bounds = word_hashes(texts)
     keys, places = seeds(words, bounds)
     near = items.present[keys >> np.uint64(64 - _FILTER_BITS)]
@@ -94,8 +103,9 @@ def overlaps(texts: pa.Array, items: Items, percent: int, least: int) -> list[tu
     for r, i, shift in lines.tolist():
         a, b = int(items.bounds[i]), int(items.bounds[i + 1])
         begin, end = max(shift, int(bounds[r])), min(shift + b - a, int(bounds[r + 1]))
-        start, stop, agree = best_stretch(words[begin:end] == items.words[a + begin - shift : a + end - shift], percent)
-        if agree >= min(least, b - a) and agree > best.get((r, i), (0, 0, 0))[2]:
+        same = words[begin:end] == items.words[a + begin - shift : a + end - shift]
+        start, stop, agree = longest_stretch(same, percent, min(least, b - a))
+        if stop - start > best.get((r, i), (0, 0, 0))[1]:
             best[r, i] = (begin + start - int(bounds[r]), stop - start, agree)
     return [(*pair, *found) for pair, found in best.items()]
 

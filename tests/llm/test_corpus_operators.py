@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.decontaminate import benchmark_overlaps, without_benchmark
+from staylens.llm.decontaminate import benchmark_overlaps, longest_stretch, without_benchmark
 from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
 from staylens.llm.license_texts import MIT
@@ -153,6 +153,27 @@ def test_overlaps_survive_replaced_words(spark):
     assert benchmark_overlaps(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_longest_stretch_matches_brute_force():
+    source = random.Random(12)
+    for _ in range(600):
+        size, least = source.randint(1, 40), source.randint(1, 9)
+        same = [source.random() < source.choice([0.6, 0.8, 0.9]) for _ in range(size)]
+        stretches = [(b - a, sum(same[a:b])) for a in range(size) for b in range(a + 1, size + 1) if same[a] and same[b - 1]]
+        want = max((length for length, agree in stretches if agree >= least and 100 * agree >= 80 * length), default=0)
+        start, end, agree = longest_stretch(np.array(same), 80, least)
+        assert end - start == want and agree == sum(same[start:end])
+        assert not want or (agree >= least and 100 * agree >= 80 * want and same[start] and same[end - 1])
+
+
+@pytest.mark.parametrize(("size", "replaced"), [(15, (4, 9)), (16, (7, 8))])
+def test_overlap_between_replaced_words(spark, size, replaced):
+    item = sentence(random.Random(size), size).split()
+    copy = ["other" if i in replaced else word for i, word in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = benchmark_overlaps(documents(spark, {5: f"a b c {' '.join(copy)} d"}), benchmark).collect()
+    assert [tuple(r) for r in found] == [(5, 1, 3, size, size - 2)]
+
+
 def test_licenses_by_canonical_text(spark):
     texts = ODD_TEXTS | {
         20: "Copyright (c) 2020 Some One\n\n" + MIT.upper().replace("SUBLICENSE", "sub-licence"),
