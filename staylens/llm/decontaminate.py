@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from staylens.llm.words import mix, small_batches, word_hashes
 
-#: Compared word positions of each seed, five words each.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+#: Compared word positions of each seed, five words each. Every stretch with 8 agreeing
+#: words and 80 percent agreement holds one of these seeds.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 4, 5, 7), (0, 3, 6, 7, 8))
+#: Benchmark texts of fewer words than a seed are looked up whole.
+WHOLE = ((0,), (0, 1), (0, 1, 2), (0, 1, 2, 3))
 BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -40,13 +43,15 @@ class Items(NamedTuple):
     item: np.ndarray
     position: np.ndarray
     present: np.ndarray
+    masks: list
 
 
-def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, word position) of every seed that lies within one text."""
+def seeds(words: np.ndarray, bounds: np.ndarray, masks: list) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, word position) of every seed of ``masks`` that lies within one text."""
     ends = np.repeat(bounds[1:], np.diff(bounds))
-    keys, places = [], []
-    for number, mask in enumerate(MASKS):
+    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for mask in masks:
+        number = (MASKS + WHOLE).index(mask)
         at = np.arange(max(0, len(words) - mask[-1]))
         key = np.full(len(at), number, np.uint64)
         for offset in mask:
@@ -59,13 +64,20 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def index_items(ids: list, texts: list) -> Items:
     words, bounds = word_hashes(pa.array(texts, pa.string()))
-    keys, places = seeds(words, bounds)
+    sizes = np.diff(bounds)
+    found = [seeds(words, bounds, MASKS)]
+    short = [mask for mask in WHOLE if (sizes == len(mask)).any()]
+    for mask in short:
+        keys, places = seeds(words, bounds, [mask])
+        whole = np.repeat(sizes, sizes)[places] == len(mask)
+        found.append((keys[whole], places[whole]))
+    keys, places = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(keys, kind="stable")
     keys, places = keys[order], places[order]
     item = np.searchsorted(bounds, places, side="right") - 1
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[keys >> np.uint64(64 - _FILTER_BITS)] = True
-    return Items(ids, words, bounds, keys, item, places - bounds[item], present)
+    return Items(ids, words, bounds, keys, item, places - bounds[item], present, [*MASKS, *short])
 
 
 def longest_stretch(same: np.ndarray, percent: int, least: int) -> tuple[int, int, int]:
@@ -90,7 +102,7 @@ def longest_stretch(same: np.ndarray, percent: int, least: int) -> tuple[int, in
 def overlaps(texts: pa.Array, items: Items, percent: int, least: int) -> list[tuple[int, int, int, int, int]]:
     """(row, item, first word, words, agreeing words) of the longest stretch for each row and item."""
     words, bounds = word_hashes(texts)
-    keys, places = seeds(words, bounds)
+    keys, places = seeds(words, bounds, items.masks)
     near = items.present[keys >> np.uint64(64 - _FILTER_BITS)]
     keys, places = keys[near], places[near]
     low, high = np.searchsorted(items.seeds, keys, "left"), np.searchsorted(items.seeds, keys, "right")
@@ -99,6 +111,9 @@ def overlaps(texts: pa.Array, items: Items, percent: int, least: int) -> list[tu
     place = np.repeat(places, count)
     row = np.searchsorted(bounds, place, side="right") - 1
     lines = np.unique(np.stack([row, items.item[hit], place - items.position[hit]], axis=1), axis=0)
+    # A text looked up whole agrees in every word, so its first place is as good as any other.
+    again = np.concatenate([[False], (lines[1:, :2] == lines[:-1, :2]).all(axis=1)])[: len(lines)]
+    lines = lines[~again | (np.diff(items.bounds)[lines[:, 1]] > len(WHOLE))]
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for r, i, shift in lines.tolist():
         a, b = int(items.bounds[i]), int(items.bounds[i + 1])
@@ -123,9 +138,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     """(doc_id, item_id, first_word, n_words, n_matched) for each document and benchmark item that overlap.
 
     A stretch counts when ``least`` words agree (all words of a shorter item) and at
-    least ``percent`` of 100 positions do. Items of fewer than five words have no seed
-    and never match; null texts match nothing. Repeated items count once, repeated
-    documents are each reported, and other columns are ignored.
+    least ``percent`` of 100 positions do. All such stretches are found from 8 words and
+    80 percent on; below that, some with many replaced words are missed. Texts without
+    words match nothing. Repeated items count once, repeated documents are each reported,
+    and other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     doc_kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.decontaminate import benchmark_overlaps, longest_stretch, without_benchmark
+from staylens.llm.decontaminate import MASKS, benchmark_overlaps, longest_stretch, without_benchmark
 from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
 from staylens.llm.license_texts import MIT
@@ -148,8 +148,8 @@ def test_overlaps_survive_replaced_words(spark):
     texts = ODD_TEXTS | {20: f"{sentence(source, 40)} {' '.join(changed)} {sentence(source, 9)}", 21: sentence(source, 200), 22: "too short"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = benchmark_overlaps(documents(spark, texts), benchmark).collect()
-    assert [tuple(r) for r in found] == [(20, 1, 40, 30, 27)]
-    assert {r.doc_id for r in without_benchmark(documents(spark, texts), benchmark).collect()} == set(texts) - {20}
+    assert sorted(tuple(r) for r in found) == [(20, 1, 40, 30, 27), (22, 2, 0, 2, 2)]
+    assert {r.doc_id for r in without_benchmark(documents(spark, texts), benchmark).collect()} == set(texts) - {20, 22}
     assert benchmark_overlaps(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
@@ -165,13 +165,45 @@ def test_longest_stretch_matches_brute_force():
         assert not want or (agree >= least and 100 * agree >= 80 * want and same[start] and same[end - 1])
 
 
-@pytest.mark.parametrize(("size", "replaced"), [(15, (4, 9)), (16, (7, 8))])
+def test_every_stretch_that_counts_holds_a_seed():
+    """Extends all patterns without a seed word by word; none may reach 8 agreeing words at 80 percent.
+
+    Patterns with equal last words and as many agreeing ones (up to 8) differ in their score
+    only, so the best is kept. A pattern that lost 500 does better to begin anew.
+    """
+    span = max(mask[-1] for mask in MASKS) + 1
+    hits = [sum(1 << (mask[-1] - place) for place in mask) for mask in MASKS]
+    best = {(0, 0): 0}
+    ahead = dict(best)
+    while ahead:
+        longer = {}
+        for (last, agree), score in ahead.items():
+            for same in (0, 1):
+                pattern = (last << 1 | same) & ((1 << span) - 1)
+                state, total = (pattern & ((1 << (span - 1)) - 1), min(8, agree + same)), score + (20 if same else -80)
+                if any(pattern & hit == hit for hit in hits) or total < -500:
+                    continue
+                assert state[1] < 8 or total < 0
+                if total > best.get(state, -501):
+                    best[state] = longer[state] = total
+        ahead = longer
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 7])
+def test_short_items_match_whole(spark, size):
+    item = sentence(random.Random(size), size)
+    benchmark = spark.createDataFrame([(1, item), (2, f"{item} more")], "item_id long, text string")
+    texts = {5: f"a b {item.upper()} c {item}", 6: f"x {item[1:]}", 7: item[:-1]}
+    assert [tuple(r) for r in benchmark_overlaps(documents(spark, texts), benchmark).collect()] == [(5, 1, 2, size, size)]
+
+
+@pytest.mark.parametrize(("size", "replaced"), [(15, (4, 9)), (16, (7, 8)), (15, (3, 7, 11))])
 def test_overlap_between_replaced_words(spark, size, replaced):
     item = sentence(random.Random(size), size).split()
     copy = ["other" if i in replaced else word for i, word in enumerate(item)]
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = benchmark_overlaps(documents(spark, {5: f"a b c {' '.join(copy)} d"}), benchmark).collect()
-    assert [tuple(r) for r in found] == [(5, 1, 3, size, size - 2)]
+    assert [tuple(r) for r in found] == [(5, 1, 3, size, size - len(replaced))]
 
 
 def test_licenses_by_canonical_text(spark):
