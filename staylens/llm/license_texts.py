@@ -1,4 +1,9 @@
-"""Known license texts and notices, by SPDX identifier."""
+"""Known license texts and notices, by SPDX identifier.
+
+Long texts are files of the folder ``licenses``, named by their identifier.
+"""
+
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -18,12 +23,71 @@ BSD_2 = """Redistribution and use in source and binary forms, with or without mo
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Texts of the folder; those with an appendix also without it."""
+    found = []
+    for file in sorted(files("staylens.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms = text.partition(_END)[0]
+        found += [(name, t) for t in dict.fromkeys((text, terms, terms + _END))] if _END in text else [(name, text)]
+    return found
+
+
+def _bsd_forms(text: str) -> list[str]:
+    """The text with numbers or bullets before its conditions, naming the holder or the university."""
+    regents = text.replace("the copyright holder nor", "the University nor").replace("COPYRIGHT HOLDERS", "REGENTS").replace("COPYRIGHT HOLDER", "REGENTS")
+    forms = [text, regents]
+    for number in "123":
+        forms += [form.replace(f"\n{number}. ", "\n* ") for form in forms[-2:]]
+    return [*forms[:2], *forms[-2:]]
+
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    """The paragraph that GNU licenses ask for at the start of a file, for one version or any later one."""
+    kinds = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+    found = []
+    for name, kind, version in kinds:
+        for work in ("program", "library", "software", "file"):
+            start = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License"
+            by = "as published by the Free Software Foundation"
+            found += [
+                (name, f"{start} {by}, either version {version} of the License, or (at your option) any later version."),
+                (name, f"{start} {by}, version {version} of the License."),
+                (name, f"{start} {by}, version {version}."),
+                (name, f"{start} version {version} {by}."),
+            ]
+    return found
+
+
+_FULL = _full_texts()
+_APACHE_NOTICE = 'Licensed under the Apache License, Version 2.0 (the "License")'
+_APACHE_COPY = "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+
 KNOWN_LICENSES = [
     ("MIT", MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC),
-    ("BSD-2-Clause", BSD_2),
+    *(("BSD-2-Clause", form) for form in _bsd_forms(BSD_2)),
+    *(("BSD-3-Clause", form) for name, text in _FULL if name == "BSD-3-Clause" for form in _bsd_forms("\n" + text)),
+    *_FULL,
+    *_gnu_notices(),
+    ("Apache-2.0", _APACHE_NOTICE),
+    ("Apache-2.0", f"{_APACHE_NOTICE}; {_APACHE_COPY}"),
+    (
+        "Apache-2.0",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file "
+        "distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You "
+        f'under the Apache License, Version 2.0 (the "License"); {_APACHE_COPY}',
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),

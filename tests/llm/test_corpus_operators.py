@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staylens.llm.decontaminate import MASKS, benchmark_overlaps, longest_stretch, without_benchmark
 from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
-from staylens.llm.license_texts import MIT
+from staylens.llm.license_texts import BSD_2, KNOWN_LICENSES, MIT
 from staylens.llm.log_bilinear import contexts, log_probabilities, new_model, score_documents
 from staylens.llm.near_dedup import near_duplicates
 from staylens.llm.repeat_removal import remove_repeats
@@ -216,6 +216,36 @@ def test_licenses_by_canonical_text(spark):
     assert found == {(20, "MIT", True, 0), (21, "Apache-2.0", False, 1)}
 
 
+def test_full_licenses_titles_and_file_headers(spark):
+    full = {name: text for name, text in reversed(KNOWN_LICENSES) if len(text) > 5000}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(full)
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+import os"""
+    gnu = """/* Copyright (C) 2001 Some One
+ *
+ * This program is free software; you can redistribute it and/or modify it
+ * under the terms of the GNU General Public License as published by the Free
+ * Software Foundation; either version 2 of the License, or (at your option)
+ * any later version.
+ */
+int x;"""
+    texts = {
+        1: f"MIT License\n\nCopyright (c) 2020 Some One\n\n{MIT}\n",
+        2: f"The MIT License (MIT)\r\n\r\nCopyright (c) 2020 Some One\r\n\r\n{MIT}",
+        3: f"BSD 2-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n{BSD_2.replace('1. ', '* ').replace('2. ', '* ')}",
+        4: apache,
+        5: gnu,
+    } | dict(enumerate(full.values(), 10))
+    found = {(r.doc_id, r.license_id, r.whole_text) for r in scan_licenses(documents(spark, texts)).collect()}
+    want = {(1, "MIT", True), (2, "MIT", True), (3, "BSD-2-Clause", True), (4, "Apache-2.0", False), (5, "GPL-2.0", False)}
+    whole = {(i, name, True) for i, name in enumerate(full, 10)}
+    assert want | whole == {f for f in found if f[0] < 10 or f[2]}
+
+
 def test_top_k_matches_full_search(spark):
     random_vectors = np.random.default_rng(1).standard_normal((60, 9))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(random_vectors)]
