@@ -52,7 +52,7 @@ def range_hashes(data: np.ndarray, width: int) -> np.ndarray:
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(position, hash) of each anchor of any window that lies within one text."""
     places, keys = [], []
-    for at in range(0, max(0, len(data) - WINDOW + 1), _PIECE):
+    for at in range(0, len(data) - ANCHOR + 1 if len(data) >= WINDOW else 0, _PIECE):
         low, high = max(0, at - SPAN), min(len(data), at + _PIECE + WINDOW + SPAN)
         hashes = range_hashes(data[low:high], ANCHOR)
         least = _sliding(hashes, SPAN + 1, np.minimum)

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.llm import repeat_removal
+from staylens.llm.blocks import in_blocks
 from staylens.llm.decontaminate import MASKS, benchmark_overlaps, longest_stretch, without_benchmark
 from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
@@ -109,6 +111,17 @@ def test_repeats_are_removed_as_by_brute_force(spark, block_bytes):
         assert bytes(got[i].kept) == bytes(b for b, g in zip(data, gone) if not g)
 
 
+def test_anchors_do_not_depend_on_pieces(monkeypatch):
+    random_bytes = np.random.default_rng(3).integers(97, 123, 400).astype(np.uint8)
+    for size in range(0, 400):
+        data, offsets = random_bytes[:size], np.array([0, size // 3, size])
+        whole = repeat_removal.anchors(data, offsets)
+        with monkeypatch.context() as patch:
+            patch.setattr(repeat_removal, "_PIECE", 64)
+            pieces = repeat_removal.anchors(data, offsets)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, pieces))
+
+
 def components(texts: dict, width: int, percent: int) -> dict:
     sets = {}
     for i, text in texts.items():
