@@ -19,10 +19,14 @@ BLOCK_BYTES = 8 << 20
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """(``docs`` with a column ``block``, number of blocks). A document is never cut."""
+    """(``docs`` with a column ``block``, number of blocks). A document is never cut.
+
+    Id and text choose the block, so different texts with one id, or with none, spread over
+    all blocks; rows equal in both share one.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(total / block_bytes))
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count
 
 
 def bucket_codes(keys: np.ndarray, buckets: int) -> np.ndarray:

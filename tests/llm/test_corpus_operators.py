@@ -111,6 +111,14 @@ def test_repeats_are_removed_as_by_brute_force(spark, block_bytes):
         assert bytes(got[i].kept) == bytes(b for b, g in zip(data, gone) if not g)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_with_one_id_spread_over_blocks(spark, doc_id):
+    source = random.Random(9)
+    placed, blocks = in_blocks(documents(spark, [(doc_id, sentence(source, 20)) for _ in range(400)]), 9900)
+    sizes = [r["count"] for r in placed.groupBy("block").count().collect()]
+    assert len(sizes) == blocks > 2 and max(sizes) < 200
+
+
 def test_anchors_do_not_depend_on_pieces(monkeypatch):
     random_bytes = np.random.default_rng(3).integers(97, 123, 400).astype(np.uint8)
     for size in range(0, 400):
