@@ -3,12 +3,14 @@
 The model predicts a vector for the next word as a sum of linear maps of the words
 before it; products with the output vectors, normalised over all outputs, give the
 probabilities. Outputs are the most frequent words, the end of a text, and classes of
-the other words by their last letters. Within a class, words have the probability of
-their smoothed counts, with one place for any word not seen in training, so the
-probabilities of all words sum to one.
-
-Vectors are trained by noise-contrastive estimation: tell each word from noise drawn
-from the unigram distribution. Every part of the training text trains a copy, from a
+the other words by their last letters. A second softmax tells the words of a class
+apart: words that are frequent enough have vectors of their own, both as context and as
+output, and their number grows with the root of the training tokens. The rest of a class
+has one output and the probability of smoothed counts, with one place for any word not
+seen in training, so the probabilities of all words sum to one.
+
+Vectors of the first level are trained by noise-contrastive estimation: tell each word
+from noise drawn from the unigram distribution; those within classes by the likelihood. Every part of the training text trains a copy, from a
 common start; the model is the copies' mean by number of words.
 
 Word counts are exact for any vocabulary: each block of documents sends its distinct
@@ -40,18 +42,26 @@ _CLASS_MASK = np.uint64(CLASSES - 1)
 #: The end of a text as a word; no word hash is made of it in practice.
 END = mix(np.array([0x656E64], np.uint64))[0] & ~_CLASS_MASK
 _CODE_BITS = 16
+#: A word has vectors of its own from this part of the root of all training tokens on.
+ROOT_PART = 1 / 16
+WORD_RATE = 0.1
+_SLICE = 1 << 17
 
 
 class Counts(NamedTuple):
     """Training totals: tokens, distinct tokens, the frequent words and their counts, and
-    tokens and distinct words of each class of the other words."""
+    tokens and distinct words of each class of the other words. ``words`` are those of the
+    classes with vectors of their own; ``rest_tokens`` and ``rest_words`` leave them out."""
 
     tokens: int
     distinct: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
     class_tokens: np.ndarray
-    class_words: np.ndarray
+    words: np.ndarray
+    word_counts: np.ndarray
+    rest_tokens: np.ndarray
+    rest_words: np.ndarray
 
     def output_share(self) -> np.ndarray:
         """Smoothed unigram probability of each output."""
@@ -101,25 +111,70 @@ class Outputs:
         return out
 
 
+class Words:
+    """Rows of the words of each class; the last row of a class is for its words without vectors."""
+
+    def __init__(self, words: np.ndarray):
+        words = words[np.lexsort((words, words & _CLASS_MASK))]
+        group = (words & _CLASS_MASK).astype(np.int64)
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=CLASSES) + 1)])
+        self.none = int(self.first[-1])
+        left = np.arange(len(words)) + group
+        self.keys = np.zeros(self.none + 1, np.uint64)
+        self.keys[left] = words
+        self.bits = max(12, len(words).bit_length() + 4)
+        self.tables = []
+        while len(left):  # words that share a place of one table go to the next
+            code = self._code(self.keys[left], len(self.tables))
+            table = np.full(1 << self.bits, self.none, np.int32)
+            table[code] = left
+            self.tables.append(table)
+            left = left[table[code] != left]
+
+    def _code(self, keys: np.ndarray, number: int) -> np.ndarray:
+        return keys * np.uint64(0x9E3779B97F4A7C15 + 2 * number * 0x632BE59BD9B4E019 & (1 << 64) - 1) >> np.uint64(64 - self.bits)
+
+    def of(self, keys: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """Row of each token; ``none`` for tokens with an output of their own."""
+        group = outputs.astype(np.int64) - FREQUENT
+        rows = np.where(group > 0, self.first[np.maximum(group, 0)] - 1, self.none)
+        for number, table in enumerate(self.tables):
+            found = table[self._code(keys, number)]
+            rows = np.where((self.keys[found] == keys) & (found < self.none), found, rows)
+        return rows
+
+    def bias(self, counts: Counts) -> np.ndarray:
+        """Log of the smoothed count of each row."""
+        rows = np.zeros(self.none)
+        rows[self.first[1:] - 1] = counts.rest_tokens
+        rows[self.of(counts.words, FREQUENT + 1 + (counts.words & _CLASS_MASK).astype(np.int64))] = counts.word_counts
+        return np.log(rows + 0.5).astype(np.float32)
+
+
 class Model(NamedTuple):
-    """``context``: (place, word, vector) maps of the words before; ``out`` and ``bias`` by output."""
+    """``context``: (place, word, vector) maps of the words before; ``out`` and ``bias`` by output.
+    The others are the same by row of ``Words``; their context adds to that of the output."""
 
     context: np.ndarray
     out: np.ndarray
     bias: np.ndarray
+    word_context: np.ndarray
+    word_out: np.ndarray
+    word_bias: np.ndarray
 
 
-def new_model(share: np.ndarray, seed: int = 11) -> Model:
+def new_model(share: np.ndarray, seed: int = 11, word_bias: np.ndarray = np.zeros(0, np.float32)) -> Model:
     random = np.random.default_rng(seed)
     shape = (CONTEXT, OUTPUTS + 1, SIZE)
-    return Model((random.standard_normal(shape) * 0.1).astype(np.float32), (random.standard_normal((OUTPUTS, SIZE)) * 0.1).astype(np.float32), np.log(share).astype(np.float32))
+    context, out, word_out = ((random.standard_normal(s) * 0.1).astype(np.float32) for s in (shape, (OUTPUTS, SIZE), (len(word_bias), SIZE)))
+    return Model(context, out, np.log(share).astype(np.float32), np.zeros((CONTEXT, len(word_bias) + 1, SIZE), np.float32), word_out, word_bias)
 
 
-def contexts(outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """(place, token) outputs of the tokens before each; OUTPUTS before a text's start."""
+def contexts(outputs: np.ndarray, bounds: np.ndarray, none: int = OUTPUTS) -> np.ndarray:
+    """(place, token) outputs of the tokens before each; ``none`` before a text's start."""
     start = np.repeat(bounds[:-1], np.diff(bounds))
     at = np.arange(len(outputs))
-    return np.stack([np.where(at - i >= start, outputs[np.maximum(at - i, 0)], OUTPUTS) for i in range(1, CONTEXT + 1)])
+    return np.stack([np.where(at - i >= start, outputs[np.maximum(at - i, 0)], none) for i in range(1, CONTEXT + 1)])
 
 
 def limited(values: np.ndarray, step: np.ndarray, most: float = 4.0) -> np.ndarray:
@@ -127,19 +182,56 @@ def limited(values: np.ndarray, step: np.ndarray, most: float = 4.0) -> np.ndarr
     return np.clip(values + np.clip(step, -0.1, 0.1), -most, most)
 
 
-def train(model: Model, words: np.ndarray, before: np.ndarray, share: np.ndarray, rate: float, random: np.random.Generator) -> Model:
-    """One pass of noise-contrastive estimation; each batch shares its noise words."""
-    context, out, bias = (x.copy() for x in model)
+def class_chances(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
+    """(tokens, first row, end, probability of each row) for each class that tokens are in."""
+    inside = np.flatnonzero(rows < first[-1])
+    group = np.searchsorted(first, rows[inside], side="right") - 1
+    inside = inside[np.argsort(group, kind="stable")]
+    ends = np.cumsum(np.bincount(group, minlength=CLASSES))
+    for c in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(first) > 1)).tolist():
+        at, low, high = inside[ends[c - 1] if c else 0 : ends[c]], int(first[c]), int(first[c + 1])
+        for part in np.array_split(at, -(-len(at) * (high - low) // (1 << 22))):
+            chance = vector[part] @ model.word_out[low:high].T + model.word_bias[low:high]
+            chance = np.exp(chance - chance.max(axis=1, keepdims=True))
+            yield part, low, high, chance / chance.sum(axis=1, keepdims=True)
+
+
+class Tokens(NamedTuple):
+    """Outputs and rows of tokens, and of those before each."""
+
+    words: np.ndarray
+    before: np.ndarray
+    rows: np.ndarray
+    rows_before: np.ndarray
+
+
+def adapted(slope: np.ndarray, power: np.ndarray) -> np.ndarray:
+    """A step along ``slope``, shorter the more a row has moved; ``power`` is the sum of squares so far."""
+    power += (slope**2).mean(axis=-1)
+    return WORD_RATE * slope / np.sqrt(power)[..., None]
+
+
+def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, rate: float, random: np.random.Generator, power: tuple) -> Model:
+    """One pass over ``tokens``; each batch shares its noise words. ``power`` goes on from pass to pass."""
+    model = Model(*(x.copy() for x in model))
+    context, out, bias, word_context, word_out, word_bias = model
     noise_level = np.log(NOISE * share).astype(np.float32)
-    for begin in range(0, len(words), BATCH):
-        word, past = words[begin : begin + BATCH], before[:, begin : begin + BATCH]
+    for begin in range(0, len(tokens.words), BATCH):
+        word, past, row, row_past = (x[..., begin : begin + BATCH] for x in tokens)
         noise = random.choice(OUTPUTS, NOISE, p=share)
-        vector = sum(context[i][past[i]] for i in range(CONTEXT))
+        vector = sum(context[i][past[i]] + word_context[i][row_past[i]] for i in range(CONTEXT))
         true = (vector * out[word]).sum(axis=1) + bias[word] - noise_level[word]
         false = vector @ out[noise].T + bias[noise] - noise_level[noise]
         miss = 1 / (1 + np.exp(np.clip(true, -30, 30)))
         taken = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
         pull = miss[:, None] * out[word] - taken @ out[noise]
+        for at, low, high, chance in class_chances(model, first, vector, row):
+            error = -chance
+            error[np.arange(len(at)), row[at] - low] += 1
+            pull[at] += error @ word_out[low:high]
+            slope = error.T @ vector[at]
+            word_out[low:high] = limited(word_out[low:high], adapted(slope, power[1][low:high]))
+            word_bias[low:high] = limited(word_bias[low:high], rate / len(word) * error.sum(axis=0), 30.0)
         step = rate / len(word)
         chosen = np.zeros((OUTPUTS, len(word)), np.float32)
         chosen[word, np.arange(len(word))] = miss
@@ -150,22 +242,41 @@ def train(model: Model, words: np.ndarray, before: np.ndarray, share: np.ndarray
             chosen = np.zeros((OUTPUTS + 1, len(word)), np.float32)
             chosen[past[i], np.arange(len(word))] = step
             context[i] = limited(context[i], chosen @ pull)
-        out = limited(out, step * slope)
-        bias = limited(bias, (step * level).astype(np.float32), 30.0)
-    return Model(context, out, bias)
+            inside = np.flatnonzero(row_past[i] < first[-1])
+            inside = inside[np.argsort(row_past[i][inside], kind="stable")]
+            used, start = np.unique(row_past[i][inside], return_index=True)
+            if len(used):
+                total = power[0][i][used]
+                word_context[i][used] = limited(word_context[i][used], adapted(np.add.reduceat(pull[inside], start), total))
+                power[0][i][used] = total
+        out[:] = limited(out, step * slope)
+        bias[:] = limited(bias, (step * level).astype(np.float32), 30.0)
+    return model
+
+
+def no_power(model: Model) -> tuple[np.ndarray, np.ndarray]:
+    return np.full(model.word_context.shape[:2], 1e-2, np.float32), np.full(len(model.word_out), 1e-2, np.float32)
 
 
-def log_probabilities(model: Model, words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each word's output, normalised over all outputs."""
+def log_probabilities(model: Model, words: np.ndarray, before: np.ndarray, rows: np.ndarray | None = None, rows_before: np.ndarray | None = None, first: np.ndarray | None = None) -> np.ndarray:
+    """Natural log-probability of each word's output, normalised over all outputs; with
+    ``rows``, times that of its row in the class."""
     result = np.empty(len(words))
     for begin in range(0, len(words), BATCH):
         word, past = words[begin : begin + BATCH], before[:, begin : begin + BATCH]
-        scores = sum(model.context[i][past[i]] for i in range(CONTEXT)) @ model.out.T + model.bias
+        vector = sum(model.context[i][past[i]] for i in range(CONTEXT))
+        if rows is not None:
+            vector = vector + sum(model.word_context[i][rows_before[i, begin : begin + BATCH]] for i in range(CONTEXT))
+        scores = vector @ model.out.T + model.bias
         own = scores[np.arange(len(word)), word]
         top = scores.max(axis=1)
         scores -= top[:, None]
         np.exp(scores, out=scores)
         result[begin : begin + BATCH] = own - top - np.log(scores.sum(axis=1))
+        if rows is not None:
+            row = rows[begin : begin + BATCH]
+            for at, low, _, chance in class_chances(model, first, vector, row):
+                result[begin + at] += np.log(np.maximum(chance[np.arange(len(at)), row[at] - low], 1e-30))
     return result
 
 
@@ -206,6 +317,7 @@ def count_words(docs: DataFrame, blocks: int) -> tuple[DataFrame, Counts]:
         seen = sums > 0
         distinct, sums = distinct[seen], sums[seen]
         best = np.argsort(-sums, kind="stable")[: FREQUENT + 1]
+        often = sums > 1
         group = (distinct & _CLASS_MASK).astype(np.int64)
         totals = np.concatenate([np.bincount(group, sums, CLASSES), np.bincount(group, minlength=CLASSES)])
         return pa.table({
@@ -213,10 +325,11 @@ def count_words(docs: DataFrame, blocks: int) -> tuple[DataFrame, Counts]:
             "bucket": pa.array([table.column("bucket")[0].as_py()] * (len(lists) + 1), pa.int32()),
             "counts": pa.array([*(_raw(a, "<i8") for a in answers), _raw(totals, "<i8")], pa.binary()),
             "top": pa.array([None] * len(lists) + [_raw(distinct[best], "<u8") + _raw(sums[best], "<u8")], pa.binary()),
+            "often": pa.array([None] * len(lists) + [_raw(np.stack([distinct[often], sums[often].astype(np.uint64)], axis=1), "<u8")], pa.binary()),
         })
 
     listed = docs.groupBy("block").applyInArrow(list_words, "bucket int, block int, words binary, counts binary")
-    counted = cut_lineage(listed.groupBy("bucket").applyInArrow(add_up, "block int, bucket int, counts binary, top binary"))
+    counted = cut_lineage(listed.groupBy("bucket").applyInArrow(add_up, "block int, bucket int, counts binary, top binary, often binary"))
 
     def join_totals(table: pa.Table) -> pa.Table:
         totals = sum(np.frombuffer(c, "<i8") for c in table.column("counts").to_pylist())
@@ -241,7 +354,20 @@ def count_words(docs: DataFrame, blocks: int) -> tuple[DataFrame, Counts]:
     known = frequent_counts > 0
     rest_tokens = totals[:CLASSES] - np.bincount(group, frequent_counts, CLASSES).astype(np.int64)
     rest_words = totals[CLASSES:] - np.bincount(group[known], minlength=CLASSES)
-    return counted.where("block >= 0").drop("top"), Counts(tokens, distinct, frequent, frequent_counts, rest_tokens, rest_words)
+    least = max(2, ROOT_PART * tokens**0.5)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = np.frombuffer(b"".join(batch.column("often").to_pylist()), "<u8").reshape(-1, 2)
+            yield pa.record_batch([pa.array([_raw(pairs[pairs[:, 1] >= least], "<u8")], pa.binary())], names=["often"])
+
+    chosen = counted.where("block = -1").select("often").mapInArrow(choose, "often binary").toArrow().column("often").to_pylist()
+    pairs = np.frombuffer(b"".join(chosen), "<u8").reshape(-1, 2)
+    pairs = pairs[~np.isin(pairs[:, 0], frequent)]
+    group = (pairs[:, 0] & _CLASS_MASK).astype(np.int64)
+    left = rest_tokens - np.bincount(group, pairs[:, 1].astype(np.int64), CLASSES).astype(np.int64), rest_words - np.bincount(group, minlength=CLASSES)
+    totals = Counts(tokens, distinct, frequent, frequent_counts, rest_tokens, pairs[:, 0].copy(), pairs[:, 1].astype(np.int64), *left)
+    return counted.where("block >= 0").drop("top", "often"), totals
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -249,47 +375,54 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
 
+def numbered(keys: np.ndarray, bounds: np.ndarray, outputs: Outputs, own_words: Words) -> Tokens:
+    words = outputs.of(keys)
+    rows = own_words.of(keys, words)
+    return Tokens(words, contexts(words, bounds), rows, contexts(rows, bounds, own_words.none))
+
+
 def fit_model(docs: DataFrame, counts: Counts, warm_up: int = 300) -> Model:
     """Train on every text of ``docs`` (doc_id, text).
 
     The common start is trained on ``warm_up`` texts, chosen by a hash of their id; then
     each partition trains its copy on all its texts.
     """
-    share, outputs = counts.output_share(), Outputs(counts.frequent)
+    share, outputs, own_words = counts.output_share(), Outputs(counts.frequent), Words(counts.words)
+    first = own_words.first
+    known = docs.sparkSession.sparkContext.broadcast((outputs, own_words))
 
-    def prepared(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        keys, bounds = text_keys(texts)
-        words = outputs.of(keys)
-        return words, contexts(words, bounds)
+    def prepared(texts: pa.Array) -> Tokens:
+        return numbered(*text_keys(texts), *known.value)
 
     chosen = docs.orderBy(F.xxhash64("doc_id", F.lit("start")), "doc_id").limit(warm_up)
-    model, random = new_model(share), np.random.default_rng(5)
-    start = chosen.select(F.substring("text", 1, 20_000).alias("text")).toArrow().column("text").combine_chunks()
-    if len(start):
-        words, before = prepared(start if isinstance(start, pa.Array) else pa.concat_arrays(start.chunks))
-        for rate in (6.0, 6.0, 4.0, 3.0):
-            model = train(model, words, before, share, rate, random)
+    model, random = new_model(share, word_bias=own_words.bias(counts)), np.random.default_rng(5)
+    start, power = chosen.select("text").toArrow().to_batches(), no_power(model)
+    for rate in (6.0, 6.0, 4.0, 3.0):
+        for batch in small_batches(start, "text"):
+            model = train(model, prepared(batch.column("text")), first, share, rate, random, power)
     common = docs.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, random = common.value, 0, np.random.default_rng(3)
+        own, seen, random, power = common.value, 0, np.random.default_rng(3), no_power(common.value)
         for batch in small_batches(batches, "text"):
-            words, before = prepared(batch.column("text"))
-            own, seen = train(own, words, before, share, 2.0, random), seen + len(words)
+            tokens = prepared(batch.column("text"))
+            own, seen = train(own, tokens, first, share, 2.0, random, power), seen + len(tokens.words)
         if seen:
-            flat = np.concatenate([x.reshape(-1) for x in own]).astype(np.float64) * seen
-            yield pa.record_batch([pa.array([seen % 64], pa.int32()), pa.array([seen], pa.int64()), pa.array([_raw(flat, "<f8")])], names=["part", "seen", "weights"])
+            flat = np.concatenate([x.reshape(-1) for x in own])
+            for number, at in enumerate(range(0, len(flat), _SLICE)):
+                weights = _raw(flat[at : at + _SLICE].astype(np.float64) * seen, "<f8")
+                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([seen % 64], pa.int32()), pa.array([seen], pa.int64()), pa.array([weights])], names=["slice", "part", "seen", "weights"])
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(w, "<f8") for w in table.column("weights").to_pylist())
-        return pa.table({"part": pa.array([0], pa.int32()), "seen": pa.array([sum(table.column("seen").to_pylist())], pa.int64()), "weights": pa.array([_raw(total, "<f8")])})
+        return pa.table({"slice": table.column("slice")[:1], "part": pa.array([0], pa.int32()), "seen": pa.array([sum(table.column("seen").to_pylist())], pa.int64()), "weights": pa.array([_raw(total, "<f8")])})
 
-    schema = "part int, seen long, weights binary"
+    schema = "slice int, part int, seen long, weights binary"
     copies = docs.select("text").mapInArrow(learn, schema)
-    row = copies.groupBy("part").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema).first()
-    if row is None:
+    slices = copies.groupBy("slice", "part").applyInArrow(add, schema).groupBy("slice").applyInArrow(add, schema).toArrow().sort_by("slice")
+    if not slices.num_rows:
         return model
-    flat = (np.frombuffer(row["weights"], "<f8") / row["seen"]).astype(np.float32)
+    flat = np.concatenate([(np.frombuffer(w.as_buffer(), "<f8") / n.as_py()).astype(np.float32) for w, n in zip(slices.column("weights"), slices.column("seen"))])
     cuts = np.cumsum([x.size for x in model])[:-1]
     return Model(*(part.reshape(x.shape) for part, x in zip(np.split(flat, cuts), model)))
 
@@ -307,20 +440,20 @@ def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
     placed, blocks = in_blocks(rows)
     answers, counts = count_words(placed, blocks)
     model = fit_model(rows.where("train = 1").select("doc_id", "text"), counts)
-    shared = docs.sparkSession.sparkContext.broadcast((counts, model))
+    shared = docs.sparkSession.sparkContext.broadcast((counts, model, Outputs(counts.frequent), Words(counts.words)))
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
-        counts, model = shared.value
+        counts, model, outputs, own_words = shared.value
         keys, bounds = text_keys(table.column("text").combine_chunks())
         told = told.sort_by("bucket")
         distinct, place = np.unique(keys, return_inverse=True)
         count = np.frombuffer(b"".join(told.column("counts").to_pylist()), "<i8")[place]
         base = np.log10((count + 0.5) / (counts.tokens + 0.5 * (counts.distinct + 1)))
-        words = Outputs(counts.frequent).of(keys)
-        chance = log_probabilities(model, words, contexts(words, bounds)) / np.log(10)
-        group = words.astype(np.int64) - FREQUENT - 1
-        within = np.log10((count + 0.5) / (counts.class_tokens[group] + 0.5 * (counts.class_words[group] + 1)))
-        chance += np.where(group >= 0, within, 0)
+        tokens = numbered(keys, bounds, outputs, own_words)
+        chance = log_probabilities(model, *tokens, own_words.first) / np.log(10)
+        group = tokens.words.astype(np.int64) - FREQUENT - 1
+        within = np.log10((count + 0.5) / (counts.rest_tokens[group] + 0.5 * (counts.rest_words[group] + 1)))
+        chance += np.where((group >= 0) & (tokens.rows == own_words.first[group + 1] - 1), within, 0)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, bounds[:-1]) if len(bounds) > 1 else values[:0]

@@ -348,6 +348,15 @@ def test_language_model_counts_and_likelihood(spark):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 
 
+def test_language_model_knows_words_of_one_class(spark):
+    """Each word is followed by its partner; all end alike, so only vectors of their own tell them apart."""
+    source = random.Random(13)
+    pairs = [f"a{i}ing b{i}ing" for i in range(150)]
+    texts = {i: " ".join(source.choices(pairs, k=200)) for i in range(300)}
+    got = score_documents(documents(spark, texts), F.col("doc_id") % 5 != 1).where("doc_id % 5 = 1").collect()
+    assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
+
+
 def test_output_probabilities_sum_to_one():
     model = new_model(np.full(256, 1 / 256))
     words = np.arange(256)
