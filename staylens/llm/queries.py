@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from staylens.llm.decontaminate import benchmark_overlaps
 from staylens.llm.language_id import fit_languages, identify_languages
+from staylens.llm.lexical_search import best_documents
 from staylens.llm.license_scan import scan_licenses
 from staylens.llm.log_bilinear import score_documents
 from staylens.llm.near_dedup import near_duplicates
+from staylens.llm.phrase_removal import remove_phrases
 from staylens.llm.repeat_removal import remove_repeats
 from staylens.llm.token_codec import encode_and_decode
 from staylens.llm.token_counts import count_tokens
@@ -94,3 +96,14 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, learned from four fifths of them."""
     scored = score_documents(_table(spark, tables_dir, "documents"), _part(5) != 1)
     return scored.select("doc_id", (_part(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def item_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the phrases of 13 words that an earlier document holds."""
+    cleaned = remove_phrases(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
