@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staylens.llm.blocks import BLOCK_BYTES, bucket_codes, by_bucket, in_blocks
-from staylens.llm.words import mix, powers, text_buffer
+from staylens.llm.words import mix, powers, range_names, text_buffer
 
 WINDOW = 13
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LAST = np.iinfo(np.int64).max
-_PIECE = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -42,21 +41,6 @@ def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(begins), np.flatnonzero(stops) + 1
 
 
-def word_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each word, a few megabytes of text at a time."""
-    names = np.empty(len(starts), np.uint64)
-    at = 0
-    while at < len(starts):
-        low = starts[at]
-        end = max(at + 1, int(np.searchsorted(ends, low + _PIECE, side="right")))
-        part = data[low : ends[end - 1]]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * powers(len(part), _BASE), dtype=np.uint64)])
-        first = starts[at:end] - low
-        names[at:end] = mix((sums[ends[at:end] - low] - sums[first]) * powers(len(part), _INVERSE)[first])
-        at = end
-    return names
-
-
 def sequence_hashes(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Hash of the names from ``low`` to ``high``, each range not empty."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(names * powers(len(names), _BASE), dtype=np.uint64)])
@@ -105,7 +89,7 @@ class _Block:
         self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.data, self.offsets = text_buffer(self.table.column("text"))
         self.starts, self.ends = word_places(self.data, self.offsets)
-        self.names = word_names(self.data, self.starts, self.ends)
+        self.names = range_names(self.data, self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, self.offsets)
         ids = self.table.column("doc_id").cast(pa.int64()).fill_null(_LAST).to_numpy()
         self.owner = np.repeat(ids, np.diff(self.bounds))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staylens.llm.blocks import BLOCK_BYTES, bucket_codes, by_bucket, in_blocks
-from staylens.llm.words import mix, powers, text_buffer
+from staylens.llm.words import mix, powers, range_names, text_buffer
 
 WINDOW = 50
 ANCHOR = 18
@@ -181,10 +181,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False, block_bytes: int = BL
         row = np.searchsorted(offsets, places, side="right") - 1
         low = np.maximum(places - SPAN, offsets[row])
         high = np.minimum(places + ANCHOR + SPAN, offsets[row + 1])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data), _BASE), dtype=np.uint64)])
-        whole = (sums[high] - sums[low]) * powers(len(data) + 1, pow(_BASE, -1, 1 << 64))[low]
-        whole = mix(whole + ((places - low) * 128 + (high - places)).astype(np.uint64))
-        del sums
+        whole = mix(range_names(data, low, high) + ((places - low) * 128 + (high - places)).astype(np.uint64))
         order = np.lexsort((ids[row], whole))
         fresh = np.concatenate([[True], whole[order][1:] != whole[order][:-1]])[: len(order)]
         segment = np.empty(len(order), np.int64)
@@ -230,25 +227,26 @@ def remove_repeats(docs: DataFrame, as_text: bool = False, block_bytes: int = BL
 
     def cut_out(table: pa.Table, marks: pa.Table) -> pa.Table:
         table, data, offsets, _ = _block_text(table)
-        repeated = np.zeros(len(data) + 1, np.int32)
+        repeated = np.zeros(len(data) + 1, np.int8)
         for places, bits in zip(marks.column("place").to_pylist(), marks.column("bits").to_pylist()):
             places, bits = np.frombuffer(places, "<u4").astype(np.int64), np.frombuffer(bits, "<u8")
             for column in range(SPAN + 1):
                 repeated[places[(bits >> np.uint64(column)) & np.uint64(1) > 0] - SPAN + column] = 1
         sums = np.concatenate([np.zeros(WINDOW, np.int32), np.cumsum(repeated[:-1], dtype=np.int32)])
         gone = sums[WINDOW:] > sums[:-WINDOW]
+        del repeated, sums
         edge = gone.copy()
         edge[1:] &= ~gone[:-1]
         inner = offsets[:-1][offsets[:-1] < len(data)]
         edge[inner] = gone[inner]
-        removed = np.concatenate([[0], np.cumsum(gone)])
-        spans = np.concatenate([[0], np.cumsum(edge)])
-        cut = offsets - removed[offsets]
+        removed, spans = (np.concatenate([[0], np.cumsum(x, dtype=np.int32)[offsets[1:] - 1]]) if len(data) else np.zeros(len(offsets), np.int64) for x in (gone, edge))
+        removed, spans = (np.where(offsets > 0, x, 0) for x in (removed, spans))
+        cut = offsets - removed
         left = data[~gone].tobytes()
         kept = [left[a:b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
         if as_text:
             kept = [k.decode("utf-8", "ignore") for k in kept]
-        for name, values in (("n_bytes", np.diff(offsets)), ("n_removed", np.diff(removed[offsets])), ("n_spans", np.diff(spans[offsets]))):
+        for name, values in (("n_bytes", np.diff(offsets)), ("n_removed", np.diff(removed)), ("n_spans", np.diff(spans))):
             table = table.append_column(name, pa.array(values, pa.int64()))
         return table.append_column("kept", pa.array(kept, pa.string() if as_text else pa.binary())).drop_columns("block")
 

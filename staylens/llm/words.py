@@ -71,6 +71,21 @@ def powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def range_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = 1 << 20) -> np.ndarray:
+    """Hash of each range of ``data``, about ``piece`` bytes of it at a time; starts and ends ascend."""
+    names = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        low = starts[at]
+        end = max(at + 1, int(np.searchsorted(ends, low + piece, side="right")))
+        part = data[low : ends[end - 1]]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * powers(len(part), _MULTIPLIER), dtype=np.uint64)])
+        first = starts[at:end] - low
+        names[at:end] = mix((sums[ends[at:end] - low] - sums[first]) * powers(len(part), _INVERSE)[first])
+        at = end
+    return names
+
+
 def segments(texts: pa.Array | pa.ChunkedArray, limit: int = SEGMENT_BYTES, separator: np.ndarray = _SEPARATOR) -> Iterator[Segment]:
     raw, offsets = text_buffer(texts)
     up = down = np.zeros(0, np.uint64)
