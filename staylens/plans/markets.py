@@ -286,8 +286,8 @@ def market_components_by_shared_hosts(listings: DataFrame) -> DataFrame:
         F.col("host.host_id").alias("host_id"), _market().alias("market")
     )
     labels = connected_components(edges, "host_id", "market")
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select("market", "component", size.alias("component_size"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select("market", "component", "component_size")
 
 
 MARKET_COMPONENTS_BY_SHARED_HOSTS_SQL = """

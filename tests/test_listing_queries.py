@@ -124,6 +124,21 @@ def test_components_on_a_built_graph(spark):
     assert got == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "E", "F": "E"}
 
 
+def test_a_long_chain_needs_few_rounds(spark, monkeypatch):
+    import random
+
+    from staylens.operators import components
+
+    cuts = []
+    monkeypatch.setattr(components, "cut_lineage", lambda table: cuts.append(1) or table.checkpoint())
+    names = list(range(5001))
+    random.Random(3).shuffle(names)
+    chain = [(i, names[i + j], 0) for i in range(5000) for j in (0, 1)]
+    labels = components.connected_components(spark.createDataFrame(chain, "m long, label long, item int"), "m", "label")
+    assert labels.groupBy("component").count().collect() == [(0, 5001)]
+    assert len(cuts) <= 2 * 20
+
+
 def test_flat_view_from_stored_datasets_equals_projection(spark, sf001):
     from staylens.operators.split import split
 
