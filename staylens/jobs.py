@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import split as split_op
 from staylens.plans import (
     amenity_reports,
+    comparables,
     etl,
     exports,
+    guest_reviews,
+    history,
     hosts,
+    labels,
     markets,
     price_model,
     publishing,
@@ -23,6 +27,7 @@ from staylens.plans import (
     reports,
     review_reports,
     scrapes,
+    star_schema,
 )
 from staylens.schema import dataset_schema
 from staylens.session import fresh_folder
@@ -397,8 +402,7 @@ def collection_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export documents of both files as one nested table with an inferred union schema."""
-    staging = f"{fresh_folder(spark, 'documents')}/lines"
-    return collection.infer_documents(tables.export_docs(spark, tables_dir), staging)
+    return collection.infer_documents(tables.export_docs(spark, tables_dir), f"{fresh_folder(spark, 'documents')}/quarantine")
 
 
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,8 +480,10 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the dimensions of the collection and compare the stored table with the collection."""
     table = fresh_folder(spark, "audited")
     listings = tables.listings(spark, tables_dir)
-    published.publish(split_op.split_dimensions(listings), table)
-    return published.load_audit(listings, published.read_published(spark, table), "_id")
+    found = []
+    # The audit runs on what was written, before it goes live.
+    published.publish(split_op.split_dimensions(listings), table, lambda stored: found.append(published.load_audit(listings, stored, "_id")))
+    return found[0]
 
 
 LOAD_AUDIT_SQL = """
@@ -488,3 +494,52 @@ SELECT count(*) AS source_records, count(*) AS stored_records, count(DISTINCT _i
 def market_monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per market and month: median captured price and its change from the previous month."""
     return scrapes.market_monthly_price_index(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
+
+
+# Derived tables and comparisons.
+
+
+def nearest_comparable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's price beside the median price of the ten nearest of its room type."""
+    return comparables.nearest_comparable_prices(tables.listings(spark, tables_dir))
+
+
+def facts_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of a listing's facts with the period in which it held, as a published table."""
+    return history.publish_history(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir), fresh_folder(spark, "history"))
+
+
+def market_levels_by_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, price and availability of each market at the end of every month."""
+    return history.market_levels_by_month_end(tables.listings(spark, tables_dir), tables.listing_scrapes(spark, tables_dir))
+
+
+def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write hosts, places, types and facts as a star schema; records and links of each table."""
+    return star_schema.write_star_schema(tables.listings(spark, tables_dir), fresh_folder(spark, "star"))
+
+
+def conform_listing_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all listings with one spelling of each market, country, policy and type label."""
+    return labels.conform_listing_labels(tables.listings(spark, tables_dir), fresh_folder(spark, "conformed"))
+
+
+def amenity_label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each listing's amenities with one label for all spellings and translations."""
+    return labels.amenity_label_normalization(tables.listings(spark, tables_dir), fresh_folder(spark, "amenities"))
+
+
+def market_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that set each market's guest reviews apart from all others."""
+    return guest_reviews.market_distinctive_words(tables.listings(spark, tables_dir))
+
+
+def guest_market_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often guests of one market wrote their next review in another."""
+    return guest_reviews.guest_market_flows(tables.listings(spark, tables_dir))
+
+
+def export_nested_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the exported documents at any depth, with the kinds of its values."""
+    root = fresh_folder(spark, "documents")
+    return exports.export_nested_schema(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")

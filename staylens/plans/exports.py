@@ -8,11 +8,14 @@ its decimal digits, so ``427`` and ``0000000427`` are different keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.sources.extjson import decode_document, present
+from staylens.session import cut_lineage
+from staylens.sources.extjson import decode_document, parse_documents, present
 
 DIMENSIONS_FILE = "listings_dimensions.json"
 FACTS_FILE = "listings_facts.json"
@@ -57,13 +60,8 @@ def key_variant(v: Column) -> Column:
 def classify(export_docs: DataFrame) -> DataFrame:
     """Every export row with its parsed document ``v``, its key text and the
     reason it is set aside (null when it is kept)."""
-    # Wrapped with a closing field, a row parses only if it holds exactly one document.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"doc":'), "doc", F.lit(',"end":1}')))
-    single = F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 2
-    parsed = export_docs.select(
-        "line_id", "file", "doc", F.when(single, F.try_variant_get(wrapped, "$.doc", "variant")).alias("v")
-    )
-    is_object = F.col("v").isNotNull() & F.col("doc").rlike(r"^\s*\{")
+    parsed = parse_documents(export_docs)
+    is_object = F.col("v").isNotNull()
     kv = key_variant(F.col("v"))
     reason = (
         F.when(~is_object, F.lit("unparseable"))
@@ -124,6 +122,54 @@ def export_field_presence(export_docs: DataFrame) -> DataFrame:
     )
 
 
+_KINDS = ("nulls", "texts", "numbers", "booleans", "objects", "arrays")
+
+
+def nested_fields(documents: DataFrame) -> DataFrame:
+    """Per file and path: documents with the field, and its values by kind.
+
+    A path is made of ``/`` and a name for each field, and ``/*`` for the elements of an
+    array. ``documents`` has line_id, file and the parsed document ``v``. Values are opened
+    level by level, so documents may be of any depth.
+    """
+    as_object, as_array = (F.try_variant_get("v", "$", kind) for kind in ("map<string,variant>", "array<variant>"))
+    name = F.replace(F.replace(F.replace("name", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")), F.lit("*"), F.lit("~2"))
+    level, levels = documents.select("file", "line_id", F.lit("").alias("path"), "v"), []
+    while True:
+        members = level.select("file", "line_id", "path", F.explode(as_object).alias("name", "v")).withColumn("path", F.concat("path", F.lit("/"), name))
+        elements = level.select("file", "line_id", F.concat("path", F.lit("/*")).alias("path"), F.explode(as_array).alias("v"))
+        level = cut_lineage(members.select(*level.columns).unionByName(elements))
+        if level.isEmpty():
+            break
+        scalar = F.schema_of_variant("v")
+        kind = (
+            F.when(F.is_variant_null("v"), "nulls").when(as_object.isNotNull(), "objects").when(as_array.isNotNull(), "arrays")
+            .when(scalar == "STRING", "texts").when(scalar == "BOOLEAN", "booleans").otherwise("numbers")
+        )
+        levels.append(level.select("file", "path", "line_id", kind.alias("kind")))
+    if not levels:
+        return documents.select("file", F.lit("").alias("path"), *(F.lit(0).cast("bigint").alias(c) for c in ("docs", *_KINDS))).limit(0)
+    values = reduce(DataFrame.unionByName, levels)
+    by_document = values.groupBy("file", "path", "line_id").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in _KINDS))
+    return by_document.groupBy("file", "path").agg(F.count("*").alias("docs"), *(F.sum(k).alias(k) for k in _KINDS))
+
+
+def export_nested_schema(export_docs: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Every field of the exported documents at any depth, with the kinds of its values.
+
+    The documents are written to ``table_dir`` as VARIANT, which keeps all fields and values
+    whatever their names; rows that are not one JSON object go to ``quarantine_dir``. Fails
+    when no document is left.
+    """
+    parsed = parse_documents(export_docs)
+    parsed.where("v is null").select("line_id", "file").write.parquet(quarantine_dir)
+    parsed.where("v is not null").select("line_id", "file", F.col("v").alias("doc")).write.parquet(table_dir)
+    documents = export_docs.sparkSession.read.parquet(table_dir)
+    if documents.isEmpty():
+        raise ValueError("no document to load")
+    return nested_fields(documents.withColumnRenamed("doc", "v"))
+
+
 def kept_documents(export_docs: DataFrame, file: str) -> DataFrame:
     """Rows of one export file that are not set aside."""
     return classify(export_docs).where((F.col("file") == file) & F.col("reason").isNull())

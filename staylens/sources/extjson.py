@@ -27,6 +27,22 @@ _PLAIN_DECIMAL = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 _WHOLE = r"\A[+-]?[0-9]+\z"
 
 
+#: A larger document that does not parse may be valid and only too large for a VARIANT.
+MOST_CHECKED_BYTES = 32 << 20
+
+
+def parse_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (line_id, file, doc) with each document as VARIANT ``v``, null where the text is
+    not one JSON object. Fails with the line_id of a document too large to tell."""
+    # Wrapped with a closing field, a row parses only if it holds exactly one document.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"doc":'), "doc", F.lit(',"end":1}')))
+    single = F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 2
+    parsed = docs.select("line_id", "file", "doc", F.when(single, F.try_variant_get(wrapped, "$.doc", "variant")).alias("v"))
+    too_large = F.raise_error(F.concat(F.lit("document too large to parse: line_id "), F.col("line_id").cast("string")))
+    checked = F.when(F.col("v").isNull() & (F.octet_length("doc") > MOST_CHECKED_BYTES), too_large.cast("variant")).otherwise(F.col("v"))
+    return parsed.select("line_id", "file", "doc", F.when(F.col("doc").rlike(r"^\s*\{"), checked).alias("v"))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f'$["{name}"]', "variant")
 

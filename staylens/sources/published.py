@@ -119,12 +119,14 @@ def key_audit(df: DataFrame, key: str) -> DataFrame:
 def load_audit(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row comparing a stored table with the records it was loaded from.
 
-    Fails when records were lost or added, or when a stored key is null,
-    repeated or not in the source.
+    Fails when the source is empty, when records were lost or added, or when a
+    stored key is null, repeated or not in the source.
     """
     read, written = key_audit(source, key).first(), key_audit(stored, key).first()
     unknown = stored.join(source, key, "left_anti").count()
     row = (read["records"], written["records"], written["distinct_keys"])
+    if not row[0]:
+        raise ValueError("the source is empty")
     if len(set(row)) > 1 or unknown:
         raise ValueError(f"{row[0]} records read, {row[1]} stored under {row[2]} keys, {unknown} of them not in the source")
     return source.sparkSession.createDataFrame([row], "source_records bigint, stored_records bigint, stored_keys bigint")

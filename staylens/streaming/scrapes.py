@@ -21,7 +21,10 @@ from staylens.functions.numeric import round_half_up_ratio
 from staylens.plans.scrapes import market_of_listings
 from staylens.session import cut_lineage
 from staylens.sources.published import publish, read_published
-from staylens.streaming.sinks import batch_writer, current_rows, read_batches
+from staylens.streaming.sinks import batch_writer, current_rows, read_batches, update_log_writer
+
+#: Batches between compactions of an update log.
+COMPACT_EVERY = 20
 
 
 def capture_stream(
@@ -93,9 +96,11 @@ def latest_capture_updates(stream: DataFrame) -> DataFrame:
     return caps.groupBy("_id").agg(newest.alias("c"), F.count(F.lit(1)).alias("captures"))
 
 
-def start_latest_capture(stream: DataFrame, table_dir: str, checkpoint: str, trigger_once: bool = True):
+def start_latest_capture(stream: DataFrame, table_dir: str, checkpoint: str, trigger_once: bool = True, compact_every: int = COMPACT_EVERY):
     """Run the latest-capture stream into an update log at ``table_dir``."""
-    builder = latest_capture_updates(stream).writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
+    builder = latest_capture_updates(stream).writeStream.outputMode("update").foreachBatch(
+        update_log_writer(table_dir, LATEST_KEYS, compact_every)
+    )
     return _run(stream.sparkSession, builder, checkpoint, trigger_once)
 
 
@@ -131,8 +136,12 @@ def daily_market_updates(stream: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_market(stream: DataFrame, listings: DataFrame, table_dir: str, checkpoint: str, trigger_once: bool = True):
-    builder = daily_market_updates(stream, listings).writeStream.outputMode("update").foreachBatch(batch_writer(table_dir))
+def start_daily_market(
+    stream: DataFrame, listings: DataFrame, table_dir: str, checkpoint: str, trigger_once: bool = True, compact_every: int = COMPACT_EVERY
+):
+    builder = daily_market_updates(stream, listings).writeStream.outputMode("update").foreachBatch(
+        update_log_writer(table_dir, DAILY_KEYS, compact_every)
+    )
     return _run(stream.sparkSession, builder, checkpoint, trigger_once)
 
 

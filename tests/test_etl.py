@@ -180,6 +180,8 @@ def test_load_audit_finds_lost_repeated_and_unknown_keys(spark):
     for stored in (["1", "2"], ["1", "2", "2"], ["1", "2", "4"], ["1", "2", None]):
         with pytest.raises(ValueError):
             published.load_audit(source, spark.createDataFrame([(k,) for k in stored], "_id string"), "_id")
+    with pytest.raises(ValueError, match="empty"):
+        published.load_audit(source.where("false"), source.where("false"), "_id")
 
 
 def test_catalog_has_no_empty_text(spark):
@@ -193,11 +195,11 @@ def test_infer_documents_unions_fields_and_skips_bad_text(spark):
 
     # Made-up documents: differing shapes, an indented one, and one cut off mid-text.
     docs = spark.createDataFrame(
-        [('{"_id": "1", "price": {"$numberDecimal": "80.00"}}',),
-         ('{\n  "_id": "2",\n  "legacy_rank": 3\n}',),
-         ('{"_id": "3", "price": ',)],
-        "doc string")
-    got = infer_documents(docs, os.path.join(_scratch(), "lines"))
+        [(1, "f", '{"_id": "1", "price": {"$numberDecimal": "80.00"}}'),
+         (2, "f", '{\n  "_id": "2",\n  "legacy_rank": 3\n}'),
+         (3, "f", '{"_id": "3", "price": ')],
+        "line_id int, file string, doc string")
+    got = infer_documents(docs, os.path.join(_scratch(), "rejected"))
     assert set(got.columns) == {"_id", "price", "legacy_rank"}
     assert sorted(r["_id"] for r in got.collect()) == ["1", "2"]
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.plans import exports
+from staylens.sources.collection import infer_documents
 from staylens.sources.tables import export_docs as read_exports
 from tests.conftest import assert_same_rows, duck_rows, rows_of, tables_dir
 
@@ -100,3 +103,67 @@ def test_snapshot_drift_counts(spark, sf001):
         by_file.setdefault(file, set()).add((compared, unmatched))
         assert 0 <= changed <= compared
     assert all(len(v) == 1 for v in by_file.values())
+
+
+def nested_fields(documents: list[tuple]) -> dict:
+    """Paths of made-up documents, counted value by value."""
+    found: dict = {}
+
+    def visit(file, line, path, value):
+        kind = 0 if value is None else 3 if isinstance(value, bool) else 1 if isinstance(value, str) else 4 if isinstance(value, dict) else 5 if isinstance(value, list) else 2
+        if path:
+            docs, kinds = found.setdefault((file, path), (set(), [0] * 6))
+            docs.add(line)
+            kinds[kind] += 1
+        inside = value.items() if isinstance(value, dict) else [("*", x) for x in value] if isinstance(value, list) else []
+        for name, member in inside:
+            escaped = name if isinstance(value, list) else name.replace("~", "~0").replace("/", "~1").replace("*", "~2")
+            visit(file, line, f"{path}/{escaped}", member)
+
+    for line, (file, document) in enumerate(documents, start=1):
+        visit(file, line, "", json.loads(document))
+    return {key: (len(docs), *kinds) for key, (docs, kinds) in found.items()}
+
+
+SHAPES = [
+    (F_FACT, '{"_id": "a", "price": 3, "Price": {"$numberDecimal": "1.50"}, "deep": [[{"x": null}, {"x": true}], []]}'),
+    (F_FACT, '{"price": "4", "a/b": 1, "~*": [1.5, 1e300], "none": null}'),
+    (F_DIM, '{"_id": 12345678901234567890, "deep": {"x": {"y": {"z": {}}}}}'),
+    (F_DIM, '{}'),
+]
+
+
+def test_nested_schema_finds_fields_at_any_depth(spark, tmp_path):
+    docs = _docs(spark, [*SHAPES, (F_FACT, "[1]"), (F_FACT, '{"cut": ')])
+    got = exports.export_nested_schema(docs, f"{tmp_path}/table", f"{tmp_path}/bad")
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got.collect()} == nested_fields(SHAPES)
+    stored = spark.read.parquet(f"{tmp_path}/table").select("line_id", F.to_json("doc").alias("doc")).collect()
+    assert {r.line_id: json.loads(r.doc) for r in stored} == {i: json.loads(d) for i, (_, d) in enumerate(SHAPES, start=1)}
+    assert sorted(r.line_id for r in spark.read.parquet(f"{tmp_path}/bad").collect()) == [5, 6]
+    with pytest.raises(ValueError, match="no document"):
+        exports.export_nested_schema(docs.where("line_id > 4"), f"{tmp_path}/none", f"{tmp_path}/worse")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_nested_schema_of_the_export(spark, tmp_path, scale):
+    docs = read_exports(spark, tables_dir(scale))
+    got = exports.export_nested_schema(docs, f"{tmp_path}/table", f"{tmp_path}/bad")
+    bad = {r.line_id for r in exports.export_quarantine(docs).where("reason = 'unparseable'").collect()}
+    want = nested_fields([(r.file, r.doc) for r in docs.collect() if r.line_id not in bad])
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got.collect()} == want
+
+
+def test_documents_of_all_shapes_load_with_every_field(spark, tmp_path):
+    docs = _docs(spark, [*SHAPES, (F_FACT, "[1]")])
+    got = infer_documents(docs, f"{tmp_path}/bad")
+    prices = [c for c in got.columns if c.lower().startswith("price")]
+    assert len(prices) == 2 and got.count() == 4
+    assert sorted(r[0] for r in got.select(F.count(prices[0]) + F.count(prices[1])).collect()) == [3]
+    assert [r.line_id for r in spark.read.parquet(f"{tmp_path}/bad").collect()] == [5]
+
+
+def test_a_document_too_large_to_parse_stops_the_job(spark):
+    large = F.concat(F.lit('{"_id": "a", "summary": "'), F.repeat(F.lit("x"), F.lit(140_000_000)), F.lit('"}'))
+    docs = spark.range(1).select(F.lit(7).alias("line_id"), F.lit(F_DIM).alias("file"), large.alias("doc"))
+    with pytest.raises(Exception, match="line_id 7"):
+        exports.export_quarantine(docs).collect()

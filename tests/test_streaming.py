@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from staylens.plans import scrapes
 from staylens.sources.published import read_published
 from staylens.sources.tables import listing_scrapes, listings
 from staylens.streaming import scrapes as streaming
+from staylens.streaming import sinks
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 
@@ -63,7 +65,8 @@ def _run_in_two_parts(spark, capture_files, start, name):
 def test_latest_capture_survives_restart(spark, sf001, capture_files):
     out = _run_in_two_parts(
         spark, capture_files,
-        lambda s, o: streaming.start_latest_capture(s, f"{o}/table", f"{o}/checkpoint"), "latest")
+        lambda s, o: streaming.start_latest_capture(s, f"{o}/table", f"{o}/checkpoint", compact_every=2), "latest")
+    assert read_published(spark, f"{out}/table-compacted").agg(F.max("batch_id")).first()[0] > 0
     got = rows_of(streaming.latest_capture_table(spark, f"{out}/table"))
     caps = listing_scrapes(spark, sf001).dropDuplicates(["scrape_id"])
     want = latest_per_key(
@@ -149,3 +152,18 @@ def test_results_do_not_depend_on_landing_order(spark, sf001):
     streaming.start_late_arrivals(stream, f"{root}/late", f"{root}/late_ck")
     late = rows_of(streaming.late_arrivals_table(spark, f"{root}/late"))
     assert_same_rows(late, duck_rows(streaming.SCRAPE_LATE_ARRIVALS_SQL, sf001, ["listing_scrapes"]))
+
+
+def test_compacting_an_update_log_changes_no_row(spark, tmp_path):
+    log = f"{tmp_path}/log"
+    write = sinks.update_log_writer(log, ["k"], compact_every=3)
+    for batch in range(8):
+        rows = [(k, batch) for k in range(10) if (k + batch) % 3 == 0 or k == batch]
+        write(spark.createDataFrame(rows, "k int, n int"), batch)
+        write(spark.createDataFrame(rows, "k int, n int"), batch)  # a replay after a failure
+        want = {}
+        for b in range(batch + 1):
+            want |= {k: b for k in range(10) if (k + b) % 3 == 0 or k == b}
+        assert dict(rows_of(sinks.current_rows(spark, log, ["k"]))) == want
+    plan = sinks.current_rows(spark, log, ["k"])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[.*batch_id#\d+ >= 5", plan)
