@@ -37,14 +37,15 @@ OUTPUTS = FREQUENT + 1 + CLASSES
 CONTEXT = 4
 SIZE = 16
 NOISE = 24
-BATCH = 4096
+BATCH = 8192
+SCORED = 1 << 15
+RATE = 0.05
 _CLASS_MASK = np.uint64(CLASSES - 1)
 #: The end of a text as a word; no word hash is made of it in practice.
 END = mix(np.array([0x656E64], np.uint64))[0] & ~_CLASS_MASK
 _CODE_BITS = 16
 #: A word has vectors of its own from this part of the root of all training tokens on.
 ROOT_PART = 1 / 16
-WORD_RATE = 0.1
 _SLICE = 1 << 17
 
 
@@ -152,131 +153,127 @@ class Words:
 
 
 class Model(NamedTuple):
-    """``context``: (place, word, vector) maps of the words before; ``out`` and ``bias`` by output.
-    The others are the same by row of ``Words``; their context adds to that of the output."""
+    """``context``: (place, unit, vector) maps of the words before, where a unit is an output,
+    or a row of ``Words`` after those; ``out`` and ``bias`` by output; the others by row."""
 
     context: np.ndarray
     out: np.ndarray
     bias: np.ndarray
-    word_context: np.ndarray
     word_out: np.ndarray
     word_bias: np.ndarray
 
+    def no_power(self) -> Model:
+        """Sums of squared slopes before any training."""
+        return Model(*(np.full(x.shape[:-1] if vectors else x.shape, level, np.float32) for x, vectors, level in zip(self, (1, 1, 0, 1, 0), (1e-2, 1e-2, 1, 1e-2, 1))))
+
 
 def new_model(share: np.ndarray, seed: int = 11, word_bias: np.ndarray = np.zeros(0, np.float32)) -> Model:
     random = np.random.default_rng(seed)
-    shape = (CONTEXT, OUTPUTS + 1, SIZE)
-    context, out, word_out = ((random.standard_normal(s) * 0.1).astype(np.float32) for s in (shape, (OUTPUTS, SIZE), (len(word_bias), SIZE)))
-    return Model(context, out, np.log(share).astype(np.float32), np.zeros((CONTEXT, len(word_bias) + 1, SIZE), np.float32), word_out, word_bias)
+    shapes = (CONTEXT, OUTPUTS + 1 + len(word_bias), SIZE), (OUTPUTS, SIZE), (len(word_bias), SIZE)
+    context, out, word_out = ((random.standard_normal(shape) * 0.1).astype(np.float32) for shape in shapes)
+    return Model(context, out, np.log(share).astype(np.float32), word_out, word_bias.copy())
 
 
-def contexts(outputs: np.ndarray, bounds: np.ndarray, none: int = OUTPUTS) -> np.ndarray:
-    """(place, token) outputs of the tokens before each; ``none`` before a text's start."""
+def contexts(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """(place, token) units of the tokens before each; ``OUTPUTS`` before a text's start."""
     start = np.repeat(bounds[:-1], np.diff(bounds))
-    at = np.arange(len(outputs))
-    return np.stack([np.where(at - i >= start, outputs[np.maximum(at - i, 0)], none) for i in range(1, CONTEXT + 1)])
-
-
-def limited(values: np.ndarray, step: np.ndarray, most: float = 4.0) -> np.ndarray:
-    """``values`` after a step, both kept in bounds: a text of one repeated word cannot blow them up."""
-    return np.clip(values + np.clip(step, -0.1, 0.1), -most, most)
-
-
-def class_chances(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
-    """(tokens, first row, end, probability of each row) for each class that tokens are in."""
-    inside = np.flatnonzero(rows < first[-1])
-    group = np.searchsorted(first, rows[inside], side="right") - 1
-    inside = inside[np.argsort(group, kind="stable")]
-    ends = np.cumsum(np.bincount(group, minlength=CLASSES))
-    for c in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(first) > 1)).tolist():
-        at, low, high = inside[ends[c - 1] if c else 0 : ends[c]], int(first[c]), int(first[c + 1])
-        for part in np.array_split(at, -(-len(at) * (high - low) // (1 << 22))):
-            chance = vector[part] @ model.word_out[low:high].T + model.word_bias[low:high]
-            chance = np.exp(chance - chance.max(axis=1, keepdims=True))
-            yield part, low, high, chance / chance.sum(axis=1, keepdims=True)
+    at = np.arange(len(units))
+    return np.stack([np.where(at - i >= start, units[np.maximum(at - i, 0)], units.dtype.type(OUTPUTS)) for i in range(1, CONTEXT + 1)])
 
 
 class Tokens(NamedTuple):
-    """Outputs and rows of tokens, and of those before each."""
+    """Outputs and rows of tokens, and units of those before each."""
 
     words: np.ndarray
-    before: np.ndarray
     rows: np.ndarray
-    rows_before: np.ndarray
-
+    before: np.ndarray
 
-def adapted(slope: np.ndarray, power: np.ndarray) -> np.ndarray:
-    """A step along ``slope``, shorter the more a row has moved; ``power`` is the sum of squares so far."""
-    power += (slope**2).mean(axis=-1)
-    return WORD_RATE * slope / np.sqrt(power)[..., None]
+    def part(self, begin: int, size: int) -> Tokens:
+        return Tokens(*(x[..., begin : begin + size] for x in self))
 
 
-def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, rate: float, random: np.random.Generator, power: tuple) -> Model:
-    """One pass over ``tokens``; each batch shares its noise words. ``power`` goes on from pass to pass."""
-    model = Model(*(x.copy() for x in model))
-    context, out, bias, word_context, word_out, word_bias = model
+def class_scores(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, int, np.ndarray]]:
+    """(tokens, their places in the class, its first row, its end, log-probability of each
+    of its rows) for the tokens of each class, gathered from the whole batch."""
+    inside = np.flatnonzero(rows < first[-1])
+    order = inside[np.argsort(rows[inside], kind="stable")]
+    ends = np.searchsorted(rows[order], first).tolist()
+    bounds = first.tolist()
+    for c in range(len(bounds) - 1):
+        low, high = bounds[c], bounds[c + 1]
+        most = max(1, (1 << 22) // (high - low))
+        for begin in range(ends[c], ends[c + 1], most) if high - low > 1 else ():
+            part = order[begin : min(begin + most, ends[c + 1])]
+            scores = vector[part] @ model.word_out[low:high].T + model.word_bias[low:high]
+            scores -= scores.max(axis=1, keepdims=True)
+            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+            yield part, rows[part] - low, low, high, scores
+
+
+def climb(values: np.ndarray, slope: np.ndarray, power: np.ndarray, rows=slice(None), most: float = 4.0) -> None:
+    """Move ``rows`` of ``values`` along ``slope``, less the more they have moved; ``power`` is
+    the sum of squares so far. Bounds keep a text of one repeated word from blowing them up."""
+    total = power[rows] + (slope**2 if slope.ndim == power.ndim else (slope**2).mean(axis=-1))
+    power[rows] = total
+    step = RATE * slope / np.sqrt(total if slope.ndim == power.ndim else total[..., None])
+    values[rows] = np.clip(values[rows] + step, -most, most)
+
+
+def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct rows, sum of the values of each)."""
+    order = np.argsort(rows, kind="stable")
+    ranked = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    return ranked[first], np.add.reduceat(values[order], first)
+
+
+def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, random: np.random.Generator, power: Model) -> None:
+    """One pass over ``tokens``, which changes ``model``; each batch shares its noise words."""
     noise_level = np.log(NOISE * share).astype(np.float32)
     for begin in range(0, len(tokens.words), BATCH):
-        word, past, row, row_past = (x[..., begin : begin + BATCH] for x in tokens)
+        word, row, before = tokens.part(begin, BATCH)
         noise = random.choice(OUTPUTS, NOISE, p=share)
-        vector = sum(context[i][past[i]] + word_context[i][row_past[i]] for i in range(CONTEXT))
-        true = (vector * out[word]).sum(axis=1) + bias[word] - noise_level[word]
-        false = vector @ out[noise].T + bias[noise] - noise_level[noise]
-        miss = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        taken = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
-        pull = miss[:, None] * out[word] - taken @ out[noise]
-        for at, low, high, chance in class_chances(model, first, vector, row):
-            error = -chance
-            error[np.arange(len(at)), row[at] - low] += 1
-            pull[at] += error @ word_out[low:high]
-            slope = error.T @ vector[at]
-            word_out[low:high] = limited(word_out[low:high], adapted(slope, power[1][low:high]))
-            word_bias[low:high] = limited(word_bias[low:high], rate / len(word) * error.sum(axis=0), 30.0)
-        step = rate / len(word)
-        chosen = np.zeros((OUTPUTS, len(word)), np.float32)
-        chosen[word, np.arange(len(word))] = miss
-        slope = chosen @ vector
+        vector = sum(model.context[i][before[i]] for i in range(CONTEXT))
+        own, other, level = model.out[word], model.out[noise], model.bias - noise_level
+        miss = 1 / (1 + np.exp(np.clip((vector * own).sum(axis=1) + level[word], -30, 30)))
+        taken = 1 / (1 + np.exp(-np.clip(vector @ other.T + level[noise], -30, 30)))
+        pull = miss[:, None] * own - taken @ other
+        slope, push = np.zeros_like(model.word_out), np.zeros_like(model.word_bias)
+        for part, place, low, high, scores in class_scores(model, first, vector, row):
+            error = -np.exp(scores)
+            error[np.arange(len(part)), place] += 1
+            pull[part] += error @ model.word_out[low:high]
+            slope[low:high] += error.T @ vector[part]
+            push[low:high] += error.sum(axis=0)
+        climb(model.word_out, slope, power.word_out)
+        climb(model.word_bias, push, power.word_bias, most=30.0)
+        slope = np.zeros_like(model.out)
+        used, total = sum_rows(word, miss[:, None] * vector)
+        slope[used] = total
         np.subtract.at(slope, noise, taken.T @ vector)
-        level = np.bincount(word, miss, OUTPUTS) - np.bincount(noise, taken.sum(axis=0), OUTPUTS)
+        push = np.bincount(word, miss, OUTPUTS) - np.bincount(noise, taken.sum(axis=0), OUTPUTS)
+        climb(model.out, slope, power.out)
+        climb(model.bias, push.astype(np.float32), power.bias, most=30.0)
         for i in range(CONTEXT):
-            chosen = np.zeros((OUTPUTS + 1, len(word)), np.float32)
-            chosen[past[i], np.arange(len(word))] = step
-            context[i] = limited(context[i], chosen @ pull)
-            inside = np.flatnonzero(row_past[i] < first[-1])
-            inside = inside[np.argsort(row_past[i][inside], kind="stable")]
-            used, start = np.unique(row_past[i][inside], return_index=True)
-            if len(used):
-                total = power[0][i][used]
-                word_context[i][used] = limited(word_context[i][used], adapted(np.add.reduceat(pull[inside], start), total))
-                power[0][i][used] = total
-        out[:] = limited(out, step * slope)
-        bias[:] = limited(bias, (step * level).astype(np.float32), 30.0)
-    return model
-
-
-def no_power(model: Model) -> tuple[np.ndarray, np.ndarray]:
-    return np.full(model.word_context.shape[:2], 1e-2, np.float32), np.full(len(model.word_out), 1e-2, np.float32)
-
-
-def log_probabilities(model: Model, words: np.ndarray, before: np.ndarray, rows: np.ndarray | None = None, rows_before: np.ndarray | None = None, first: np.ndarray | None = None) -> np.ndarray:
-    """Natural log-probability of each word's output, normalised over all outputs; with
-    ``rows``, times that of its row in the class."""
-    result = np.empty(len(words))
-    for begin in range(0, len(words), BATCH):
-        word, past = words[begin : begin + BATCH], before[:, begin : begin + BATCH]
-        vector = sum(model.context[i][past[i]] for i in range(CONTEXT))
-        if rows is not None:
-            vector = vector + sum(model.word_context[i][rows_before[i, begin : begin + BATCH]] for i in range(CONTEXT))
-        scores = vector @ model.out.T + model.bias
-        own = scores[np.arange(len(word)), word]
-        top = scores.max(axis=1)
-        scores -= top[:, None]
-        np.exp(scores, out=scores)
-        result[begin : begin + BATCH] = own - top - np.log(scores.sum(axis=1))
-        if rows is not None:
-            row = rows[begin : begin + BATCH]
-            for at, low, _, chance in class_chances(model, first, vector, row):
-                result[begin + at] += np.log(np.maximum(chance[np.arange(len(at)), row[at] - low], 1e-30))
+            used, total = sum_rows(before[i], pull)
+            climb(model.context[i], total, power.context[i], used)
+
+
+def log_probabilities(model: Model, tokens: Tokens, first: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token: that of its output, normalised over all
+    outputs, and of its row within the class."""
+    result = np.empty(len(tokens.words))
+    for begin in range(0, len(tokens.words), SCORED):
+        word, row, before = tokens.part(begin, SCORED)
+        vector = sum(model.context[i][before[i]] for i in range(CONTEXT))
+        for at in range(0, len(word), 4096):
+            part = slice(at, at + 4096)
+            scores = vector[part] @ model.out.T + model.bias
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), word[part]]
+            result[begin + at : begin + at + len(own)] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        for part, place, _, _, scores in class_scores(model, first, vector, row):
+            result[begin + part] += scores[np.arange(len(part)), place]
     return result
 
 
@@ -378,7 +375,11 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 def numbered(keys: np.ndarray, bounds: np.ndarray, outputs: Outputs, own_words: Words) -> Tokens:
     words = outputs.of(keys)
     rows = own_words.of(keys, words)
-    return Tokens(words, contexts(words, bounds), rows, contexts(rows, bounds, own_words.none))
+    # Numbers of 16 bits sort fastest, and large vocabularies need more.
+    kind = np.int16 if OUTPUTS + 1 + own_words.none < 1 << 15 else np.int32
+    rows = rows.astype(kind)
+    units = np.where(rows < own_words.none, rows + kind(OUTPUTS + 1), words).astype(kind)
+    return Tokens(words, rows, contexts(units, bounds))
 
 
 def fit_model(docs: DataFrame, counts: Counts, warm_up: int = 300) -> Model:
@@ -396,19 +397,21 @@ def fit_model(docs: DataFrame, counts: Counts, warm_up: int = 300) -> Model:
 
     chosen = docs.orderBy(F.xxhash64("doc_id", F.lit("start")), "doc_id").limit(warm_up)
     model, random = new_model(share, word_bias=own_words.bias(counts)), np.random.default_rng(5)
-    start, power = chosen.select("text").toArrow().to_batches(), no_power(model)
-    for rate in (6.0, 6.0, 4.0, 3.0):
+    start, power = chosen.select("text").toArrow().to_batches(), model.no_power()
+    for _ in range(4):
         for batch in small_batches(start, "text"):
-            model = train(model, prepared(batch.column("text")), first, share, rate, random, power)
-    common = docs.sparkSession.sparkContext.broadcast(model)
+            train(model, prepared(batch.column("text")), first, share, random, power)
+    common = docs.sparkSession.sparkContext.broadcast((model, power))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, random, power = common.value, 0, np.random.default_rng(3), no_power(common.value)
+        model, power = (Model(*(x.copy() for x in part)) for part in common.value)
+        seen, random = 0, np.random.default_rng(3)
         for batch in small_batches(batches, "text"):
             tokens = prepared(batch.column("text"))
-            own, seen = train(own, tokens, first, share, 2.0, random, power), seen + len(tokens.words)
+            train(model, tokens, first, share, random, power)
+            seen += len(tokens.words)
         if seen:
-            flat = np.concatenate([x.reshape(-1) for x in own])
+            flat = np.concatenate([x.reshape(-1) for x in model])
             for number, at in enumerate(range(0, len(flat), _SLICE)):
                 weights = _raw(flat[at : at + _SLICE].astype(np.float64) * seen, "<f8")
                 yield pa.record_batch([pa.array([number], pa.int32()), pa.array([seen % 64], pa.int32()), pa.array([seen], pa.int64()), pa.array([weights])], names=["slice", "part", "seen", "weights"])
@@ -450,7 +453,7 @@ def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
         count = np.frombuffer(b"".join(told.column("counts").to_pylist()), "<i8")[place]
         base = np.log10((count + 0.5) / (counts.tokens + 0.5 * (counts.distinct + 1)))
         tokens = numbered(keys, bounds, outputs, own_words)
-        chance = log_probabilities(model, *tokens, own_words.first) / np.log(10)
+        chance = log_probabilities(model, tokens, own_words.first) / np.log(10)
         group = tokens.words.astype(np.int64) - FREQUENT - 1
         within = np.log10((count + 0.5) / (counts.rest_tokens[group] + 0.5 * (counts.rest_words[group] + 1)))
         chance += np.where((group >= 0) & (tokens.rows == own_words.first[group + 1] - 1), within, 0)

@@ -22,7 +22,7 @@ from staylens.llm.decontaminate import MASKS, benchmark_overlaps, longest_stretc
 from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
 from staylens.llm.license_texts import BSD_2, KNOWN_LICENSES, MIT
-from staylens.llm.log_bilinear import contexts, log_probabilities, new_model, score_documents
+from staylens.llm.log_bilinear import CLASSES, OUTPUTS, Tokens, contexts, log_probabilities, new_model, score_documents
 from staylens.llm.near_dedup import near_duplicates
 from staylens.llm.repeat_removal import remove_repeats
 from staylens.llm.token_codec import decode_documents, encode_and_decode, encode_documents
@@ -357,11 +357,15 @@ def test_language_model_knows_words_of_one_class(spark):
     assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
 
 
-def test_output_probabilities_sum_to_one():
-    model = new_model(np.full(256, 1 / 256))
-    words = np.arange(256)
-    before = np.repeat(contexts(np.array([3, 5, 7]), np.array([0, 3]))[:, 2:], 256, axis=1)
-    assert np.exp(log_probabilities(model, words, before)).sum() == pytest.approx(1, abs=1e-4)
+def test_probabilities_sum_to_one():
+    """Over all outputs, each of them split among the rows of its class."""
+    first = np.arange(CLASSES + 1) * 3
+    model = new_model(np.full(OUTPUTS, 1 / OUTPUTS), word_bias=np.linspace(-1, 1, 3 * CLASSES, dtype=np.float32))
+    frequent, rows = np.arange(OUTPUTS - CLASSES), np.arange(3 * CLASSES)
+    words = np.concatenate([frequent, OUTPUTS - CLASSES + rows // 3])
+    before = np.repeat(contexts(np.array([3, 400, 7]), np.array([0, 3]))[:, 2:], len(words), axis=1)
+    tokens = Tokens(words, np.concatenate([np.full(len(frequent), 3 * CLASSES), rows]), before)
+    assert np.exp(log_probabilities(model, tokens, first)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_empty_tables(spark):
