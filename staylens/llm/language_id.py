@@ -9,7 +9,6 @@ of each language; a document's language is the one with the largest share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.words import Segment, mix, segments, small_batches
+from staylens.llm.words import Segment, mix, segments
 
 _BITS = 17
 #: Words of one lane of the chain, and those around it that its ends can depend on.
@@ -149,27 +148,24 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
-def fit_languages(docs: DataFrame, learn_from: Column, passages: int = 800, passage_chars: int = 3000) -> LanguageModel:
+def fit_languages(docs: DataFrame, learn_from: Column, per_language: int = 600) -> LanguageModel:
     """A model of the languages in ``docs.lang``, learned from rows where ``learn_from`` holds.
 
-    The training sample is bounded: ``passages`` documents of each language, chosen by a
-    hash of their id, with a passage of at most ``passage_chars`` characters each from a
-    place given by the same hash. Rows without text or lang teach nothing.
+    The training sample is bounded: ``per_language`` whole texts of each language, chosen by
+    a hash of id and text. Rows without text or lang teach nothing.
     """
-    draw = F.xxhash64("doc_id", F.lit("sample"))
+    draw = F.xxhash64("doc_id", "text", F.lit("sample"))
     labelled = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Draws are even over all 64-bit numbers, so the first ones of a language lie below a
     # level that its size gives: the rows to rank stay few however large the table is.
     low = F.lit(False)
     for lang, rows in labelled.groupBy("lang").count().collect():
-        low |= (F.col("lang") == lang) & (draw / 2.0**64 + 0.5 <= 4 * passages / rows)
-    labelled = labelled.where(low)
-    place = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(1))) + 1
-    sample = labelled.select("lang", draw.alias("draw"), F.substring("text", place.cast("int"), F.lit(passage_chars)).alias("passage"))
-    ranked = sample.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
-    rows = ranked.where(F.col("n") <= passages).select("lang", "passage").toArrow().sort_by([("lang", "ascending"), ("passage", "ascending")])
+        low |= (F.col("lang") == lang) & (draw / 2.0**64 + 0.5 <= 4 * per_language / rows)
+    sample = labelled.where(low).select("lang", draw.alias("draw"), "text")
+    ranked = sample.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
+    rows = ranked.where(F.col("n") <= per_language).select("lang", "text").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(rows.column("lang").to_pylist()))
-    found, texts = [], rows.column("passage").combine_chunks()
+    found, texts = [], rows.column("text").combine_chunks()
     texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
     labels = [languages.index(y) for y in rows.column("lang").to_pylist()]
     parts = [(s.rows, word_features(s)) for s in segments(texts)]
@@ -186,23 +182,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language. Repeated rows are each labelled. Other columns stay, but for those named
     like the new ones.
     """
-    docs = docs.drop("lang_pred", "lang_score", "lang_shares")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = model.languages
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            worded = batch.column("_worded").fill_null(False).to_numpy(zero_copy_only=False)
-            shares = language_shares(batch.column("text"), shared.value) if names else np.zeros((batch.num_rows, 1))
-            best = shares.argmax(axis=1)
-            known = worded & (shares.max(axis=1) > 0)
-            score = np.where(known, shares.max(axis=1), 0.0)
-            table = pa.Table.from_batches([batch]).drop_columns("_worded")
-            table = table.append_column("lang_pred", pa.array([names[b] if k else "und" for b, k in zip(best, known)], pa.string()))
-            table = table.append_column("lang_score", pa.array(np.clip(score, 0, 1), pa.float64()))
-            lists = [[(n, float(s)) for n, s in zip(names, row)] if k else [] for row, k in zip(shares, known)]
-            yield from table.append_column("lang_shares", pa.array(lists, pa.map_(pa.string(), pa.float64()))).to_batches()
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    marked = docs.withColumn("_worded", F.col("text").rlike(r"\p{L}"))
-    return marked.mapInArrow(label, f"{columns}, lang_pred string, lang_score double, lang_shares map<string,double>")
+    kinds = {"lang_pred": pa.string(), "lang_score": pa.float64(), "lang_shares": pa.map_(pa.string(), pa.float64())}
+
+    # Only texts go to Python, and only the labels come back.
+    @F.arrow_udf("lang_pred string, lang_score double, lang_shares map<string,double>")
+    def label(texts: pa.Array, worded: pa.Array) -> pa.Array:
+        names = shared.value.languages
+        shares = language_shares(texts, shared.value) if names else np.zeros((len(texts), 1))
+        known = worded.fill_null(False).to_numpy(zero_copy_only=False) & (shares.max(axis=1) > 0)
+        score = np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0)
+        best = [names[b] if k else "und" for b, k in zip(shares.argmax(axis=1), known)]
+        lists = [[(n, float(s)) for n, s in zip(names, row)] if k else [] for row, k in zip(shares, known)]
+        return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip((best, score, lists), kinds.values())], names=list(kinds))
+
+    docs = docs.drop(*kinds)
+    found = label("text", F.col("text").rlike(r"\p{L}"))
+    columns = docs.columns
+    at = next(name for name in ("found", *(f"found_{i}" for i in range(len(columns) + 1))) if name not in columns)
+    return docs.withColumn(at, found).select(*columns, f"{at}.*")

@@ -227,11 +227,11 @@ def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ranked[first], np.add.reduceat(values[order], first)
 
 
-def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, random: np.random.Generator, power: Model) -> None:
+def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, random: np.random.Generator, power: Model, size: int = BATCH) -> None:
     """One pass over ``tokens``, which changes ``model``; each batch shares its noise words."""
     noise_level = np.log(NOISE * share).astype(np.float32)
-    for begin in range(0, len(tokens.words), BATCH):
-        word, row, before = tokens.part(begin, BATCH)
+    for begin in range(0, len(tokens.words), size):
+        word, row, before = tokens.part(begin, size)
         noise = random.choice(OUTPUTS, NOISE, p=share)
         vector = sum(model.context[i][before[i]] for i in range(CONTEXT))
         own, other, level = model.out[word], model.out[noise], model.bias - noise_level
@@ -400,7 +400,7 @@ def fit_model(docs: DataFrame, counts: Counts, warm_up: int = 300) -> Model:
     start, power = chosen.select("text").toArrow().to_batches(), model.no_power()
     for _ in range(4):
         for batch in small_batches(start, "text"):
-            train(model, prepared(batch.column("text")), first, share, random, power)
+            train(model, prepared(batch.column("text")), first, share, random, power, size=2048)
     common = docs.sparkSession.sparkContext.broadcast((model, power))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
