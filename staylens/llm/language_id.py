@@ -128,7 +128,7 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """
     count = len(model.languages)
     total = np.zeros((len(texts), count))
-    for words in segments(texts):
+    for words in segments(texts, 1 << 19):
         if not len(words.rows):
             continue
         scores = np.zeros((len(words.rows), count), np.float32)

@@ -46,6 +46,7 @@ def _encoder(spec):
         for batch in small_batches(batches, "text"):
             ids = [machine.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        machine.forget()
 
     return encode
 

@@ -108,6 +108,10 @@ class TokenMachine:
                     self.open.append(False)
                 node = below
             self.token[node] = i
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back what was learned from texts; a Python process may live on for other work."""
         self.reset()
         self.counts, self.ids = Words(self.count_word), Words(self.encode_word)
 
