@@ -20,6 +20,7 @@ from staylens.plans import (
     hosts,
     labels,
     markets,
+    offers,
     price_model,
     publishing,
     quality,
@@ -543,3 +544,18 @@ def export_nested_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field of the exported documents at any depth, with the kinds of its values."""
     root = fresh_folder(spark, "documents")
     return exports.export_nested_schema(tables.export_docs(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+
+
+def best_offers_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that no other of their market and room type beats on price, rating and capacity."""
+    return offers.best_offers_by_market(tables.listings(spark, tables_dir))
+
+
+def amenity_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What listings with each amenity cost, beside similar ones without it."""
+    return offers.amenity_price_premium(tables.listings(spark, tables_dir))
+
+
+def listing_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten listings that match each search phrase best."""
+    return offers.listing_text_search(tables.listings(spark, tables_dir))

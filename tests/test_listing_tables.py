@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators.numbering import numbered
-from staylens.plans import guest_reviews, hosts, labels, star_schema
+from staylens.plans import guest_reviews, hosts, labels, offers, star_schema
 from staylens.sources.tables import listings as read_listings
 from tests.conftest import assert_same_rows, duck_rows, rows_of, tables_dir
 
 REPORTS = [
     (guest_reviews.market_distinctive_words, guest_reviews.MARKET_DISTINCTIVE_WORDS_SQL),
     (guest_reviews.guest_market_flows, guest_reviews.GUEST_MARKET_FLOWS_SQL),
+    (offers.best_offers_by_market, offers.BEST_OFFERS_BY_MARKET_SQL),
+    (offers.amenity_price_premium, offers.AMENITY_PRICE_PREMIUM_SQL),
+    (offers.listing_text_search, offers.LISTING_TEXT_SEARCH_SQL),
 ]
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 
