@@ -37,7 +37,7 @@ OUTPUTS = FREQUENT + 1 + CLASSES
 CONTEXT = 4
 SIZE = 16
 NOISE = 24
-BATCH = 8192
+BATCH = 16384
 SCORED = 1 << 15
 RATE = 0.05
 _CLASS_MASK = np.uint64(CLASSES - 1)
@@ -192,8 +192,8 @@ class Tokens(NamedTuple):
         return Tokens(*(x[..., begin : begin + size] for x in self))
 
 
-def class_scores(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, int, np.ndarray]]:
-    """(tokens, their places in the class, its first row, its end, log-probability of each
+def class_chances(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, int, np.ndarray]]:
+    """(tokens, their places in the class, its first row, its end, probability of each
     of its rows) for the tokens of each class, gathered from the whole batch."""
     inside = np.flatnonzero(rows < first[-1])
     order = inside[np.argsort(rows[inside], kind="stable")]
@@ -204,10 +204,12 @@ def class_scores(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.n
         most = max(1, (1 << 22) // (high - low))
         for begin in range(ends[c], ends[c + 1], most) if high - low > 1 else ():
             part = order[begin : min(begin + most, ends[c + 1])]
-            scores = vector[part] @ model.word_out[low:high].T + model.word_bias[low:high]
-            scores -= scores.max(axis=1, keepdims=True)
-            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-            yield part, rows[part] - low, low, high, scores
+            chance = vector[part] @ model.word_out[low:high].T
+            chance += model.word_bias[low:high]
+            chance -= chance.max(axis=1, keepdims=True)
+            np.exp(chance, out=chance)
+            chance /= chance.sum(axis=1, keepdims=True)
+            yield part, rows[part] - low, low, high, chance
 
 
 def climb(values: np.ndarray, slope: np.ndarray, power: np.ndarray, rows=slice(None), most: float = 4.0) -> None:
@@ -239,8 +241,8 @@ def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, ra
         taken = 1 / (1 + np.exp(-np.clip(vector @ other.T + level[noise], -30, 30)))
         pull = miss[:, None] * own - taken @ other
         slope, push = np.zeros_like(model.word_out), np.zeros_like(model.word_bias)
-        for part, place, low, high, scores in class_scores(model, first, vector, row):
-            error = -np.exp(scores)
+        for part, place, low, high, chance in class_chances(model, first, vector, row):
+            error = np.negative(chance, out=chance)
             error[np.arange(len(part)), place] += 1
             pull[part] += error @ model.word_out[low:high]
             slope[low:high] += error.T @ vector[part]
@@ -268,12 +270,13 @@ def log_probabilities(model: Model, tokens: Tokens, first: np.ndarray) -> np.nda
         vector = sum(model.context[i][before[i]] for i in range(CONTEXT))
         for at in range(0, len(word), 4096):
             part = slice(at, at + 4096)
-            scores = vector[part] @ model.out.T + model.bias
+            scores = vector[part] @ model.out.T
+            scores += model.bias
             scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(scores)), word[part]]
             result[begin + at : begin + at + len(own)] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        for part, place, _, _, scores in class_scores(model, first, vector, row):
-            result[begin + part] += scores[np.arange(len(part)), place]
+        for part, place, _, _, chance in class_chances(model, first, vector, row):
+            result[begin + part] += np.log(np.maximum(chance[np.arange(len(part)), place], 1e-30))
     return result
 
 
