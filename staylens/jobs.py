@@ -35,6 +35,7 @@ from staylens.session import fresh_folder
 from staylens.sources import collection, published, tables
 from staylens.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from staylens.sources.extjson import decode_document, read_written_extjson, write_extjson
+from staylens.sources.inferred_csv import read_inferred_csv, write_scalar_csv
 from staylens.sources.published import unique_key_audit
 from staylens.streaming import scrapes as streaming
 
@@ -420,6 +421,16 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog_csv(spark, path, dataset_schema("catalog"))
 
 
+def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flat columns of all listings as CSV and load them as a table with the types found
+    in the file; the type and the filled cells of each column."""
+    root = fresh_folder(spark, "inferred")
+    write_scalar_csv(tables.listings(spark, tables_dir), f"{root}/csv")
+    table, report = read_inferred_csv(spark, f"{root}/csv", "_id")
+    table.write.parquet(f"{root}/table")
+    return report
+
+
 def extjson_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact dataset as Extended JSON Lines and return it read back."""
     path = f"{fresh_folder(spark, 'facts')}/facts"
@@ -442,6 +453,13 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.refresh(dims, table, "_id")
 
 
+def publish_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the exported dimensions, then write only the listings that differ from the collection."""
+    table = fresh_folder(spark, "dimensions")
+    publishing.publish_flat_dimensions(tables.export_docs(spark, tables_dir), table)
+    return publishing.publish_dimension_changes(tables.listings(spark, tables_dir), table)
+
+
 def multi_source_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog CSV, fact JSON and the dimension table loaded and joined on the key."""
     root = fresh_folder(spark, "load")

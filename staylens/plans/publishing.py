@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.plans.exports import DIMENSIONS_FILE, FACTS_FILE, classify, decode_for_publish
+from staylens.operators.latest import latest_per_key
+from staylens.plans.exports import DIMENSIONS_FILE, FACTS_FILE, classify, decode_dimension_docs, decode_for_publish
 from staylens.plans.quality import dimension_preview
 from staylens.schema import dataset_schema
-from staylens.sources.published import publish, read_published
+from staylens.session import cut_lineage
+from staylens.sources.changed import apply_changes, read_changed, row_changes
+from staylens.sources.published import publish, read_published, unique_key_audit
 
 AUDIT_COLUMNS = "docs_read bigint, docs_rejected bigint, repeats_dropped bigint, docs_written bigint, keys_stored bigint"
 
@@ -32,9 +35,9 @@ def publish_export(export_docs: DataFrame, file: str, table_dir: str, quarantine
     rows.where(F.col("reason").isNotNull()).select("line_id", "file", "reason").write.mode("errorifexists").parquet(
         quarantine_dir
     )
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
-    ).first()
+    # Counted without parsing the documents once more.
+    read = export_docs.where(F.col("file") == file).count()
+    rejected = export_docs.sparkSession.read.parquet(quarantine_dir).count()
     kept = rows.where(F.col("reason").isNull())
     distinct_docs = kept.dropDuplicates(["doc"])
     decoded = decode_for_publish(distinct_docs, schema)
@@ -49,8 +52,7 @@ def publish_export(export_docs: DataFrame, file: str, table_dir: str, quarantine
             raise PublishError(f"{got['n'] - got['k']} keys of {file} hold different documents")
 
     publish(decoded, table_dir, audit)
-    kept_n = counts["read"] - counts["rejected"]
-    row = (counts["read"], counts["rejected"], kept_n - stored["n"], stored["n"], stored["k"])
+    row = (read, rejected, read - rejected - stored["n"], stored["n"], stored["k"])
     return export_docs.sparkSession.createDataFrame([row], AUDIT_COLUMNS)
 
 
@@ -67,3 +69,40 @@ def publish_facts(export_docs: DataFrame, table_dir: str, quarantine_dir: str) -
 def preview_published(spark, table_dir: str, n: int = 1) -> DataFrame:
     """The repeatable preview of a published dimension table."""
     return dimension_preview(read_published(spark, table_dir), n)
+
+
+#: The compared fields of a listing's dimensions, and where the collection holds them.
+FLAT_DIMENSIONS = {
+    "cancellation_policy": "cancellation_policy",
+    "summary": "summary",
+    "amenities": "amenities",
+    "minimum_nights": "minimum_nights",
+    "market": "address.market",
+    "country": "address.country",
+    "host_id": "host.host_id",
+    "host_name": "host.host_name",
+    "host_is_superhost": "host.host_is_superhost",
+    "host_listings_count": "host.host_listings_count",
+}
+
+
+def publish_flat_dimensions(export_docs: DataFrame, table_dir: str) -> None:
+    """Publish the exported dimensions as a table that takes in changes; of documents with one
+    key the last line counts."""
+    documents = decode_dimension_docs(export_docs)
+    newest = latest_per_key(documents, "_id", [F.col("line_id")], list(FLAT_DIMENSIONS))
+    publish(newest, f"{table_dir}/base", unique_key_audit("_id"))
+
+
+def publish_dimension_changes(listings: DataFrame, table_dir: str) -> DataFrame:
+    """Bring the table of ``publish_flat_dimensions`` up to date with the collection.
+
+    Only listings that were added, changed or removed are written. Returns them as
+    (_id, change, changed_fields). Fails on an empty collection, as that would remove every row.
+    """
+    if listings.isEmpty():
+        raise PublishError("the collection is empty")
+    wanted = listings.select("_id", *(F.col(path).alias(name) for name, path in FLAT_DIMENSIONS.items()))
+    changes = cut_lineage(row_changes(read_changed(listings.sparkSession, table_dir, "_id"), wanted, "_id"))
+    apply_changes(changes, table_dir, "_id")
+    return changes.drop("row")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -22,9 +22,9 @@ _OPTIONS = {
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV part files; a null becomes an empty cell."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read catalog CSV with a declared schema (no inference)."""
-    return spark.read.schema(schema).options(**_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST", **options).csv(path)
