@@ -30,15 +30,17 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 4, 5, 7), (0, 3, 6, 7, 8))
 WHOLE = ((0,), (0, 1), (0, 1, 2), (0, 1, 2, 3))
 BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
+_PIECE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Items(NamedTuple):
-    """One block of the benchmark: ids, words, and seeds sorted by hash."""
+    """One block of the benchmark: ids, words, and seeds sorted by hash and by the seed before."""
 
     ids: list
     words: np.ndarray
     bounds: np.ndarray
+    known: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     position: np.ndarray
@@ -46,20 +48,31 @@ class Items(NamedTuple):
     masks: list
 
 
-def seeds(words: np.ndarray, bounds: np.ndarray, masks: list) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, word position) of every seed of ``masks`` that lies within one text."""
-    ends = np.repeat(bounds[1:], np.diff(bounds))
-    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def seeds(words: np.ndarray, bounds: np.ndarray, masks: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, word position, hash one word before) of every seed of ``masks`` that lies within
+    one text; the third is 0 at the start of a text."""
+    starts, ends = (np.repeat(x, np.diff(bounds)) for x in (bounds[:-1], bounds[1:]))
+    keys, places, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for mask in masks:
         number = (MASKS + WHOLE).index(mask)
         at = np.arange(max(0, len(words) - mask[-1]))
         key = np.full(len(at), number, np.uint64)
         for offset in mask:
             key = key * _STEP + words[offset : offset + len(at)]
+        key = mix(key)
+        last = np.where(at > starts[: len(at)], np.roll(key, 1), np.uint64(0))
         whole = at + mask[-1] < ends[: len(at)]
-        keys.append(mix(key[whole]))
+        keys.append(key[whole])
         places.append(at[whole])
-    return np.concatenate(keys), np.concatenate(places)
+        before.append(last[whole])
+    return np.concatenate(keys), np.concatenate(places), np.concatenate(before)
+
+
+def _ranks(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in the sorted ``known``, from 1; 0 for others."""
+    rank = np.searchsorted(known, keys)
+    same = np.append(known, np.uint64(0))[rank] == keys
+    return np.where(same & (rank < len(known)), rank + 1, 0)
 
 
 def index_items(ids: list, texts: list) -> Items:
@@ -68,16 +81,48 @@ def index_items(ids: list, texts: list) -> Items:
     found = [seeds(words, bounds, MASKS)]
     short = [mask for mask in WHOLE if (sizes == len(mask)).any()]
     for mask in short:
-        keys, places = seeds(words, bounds, [mask])
+        keys, places, before = seeds(words, bounds, [mask])
         whole = np.repeat(sizes, sizes)[places] == len(mask)
-        found.append((keys[whole], places[whole]))
-    keys, places = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order]
+        found.append((keys[whole], places[whole], before[whole]))
+    keys, places, before = (np.concatenate(x) for x in zip(*found))
+    known = np.unique(keys)
+    pairs = (_ranks(known, keys) << 32) + _ranks(known, before)
+    order = np.argsort(pairs, kind="stable")
+    places = places[order]
     item = np.searchsorted(bounds, places, side="right") - 1
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[keys >> np.uint64(64 - _FILTER_BITS)] = True
-    return Items(ids, words, bounds, keys, item, places - bounds[item], present, [*MASKS, *short])
+    return Items(ids, words, bounds, known, pairs[order], item, places - bounds[item], present, [*MASKS, *short])
+
+
+def _hits(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(word position, item seed) of equal seeds, in pieces of bounded size.
+
+    Where the seeds one word before are equal too, they show the same alignment, so the pair
+    is left out. A run of n equal words thus meets one of m in n + m pairs, not n times m.
+    """
+    keys, places, before = seeds(words, bounds, items.masks)
+    near = items.present[keys >> np.uint64(64 - _FILTER_BITS)]
+    rank, places, before = _ranks(items.known, keys[near]), places[near], before[near]
+    rank, places, before = rank[rank > 0], places[rank > 0], before[rank > 0]
+    last = _ranks(items.known, before)
+    # No item seed follows a seed that the block doesn't have.
+    last = (rank << 32) + np.where(last > 0, last, (1 << 32) - 1)
+    cuts = [
+        np.searchsorted(items.seeds, x, side)
+        for x, side in ((rank << 32, "left"), (last, "left"), (last, "right"), ((rank + 1) << 32, "left"))
+    ]
+    low, high, places = np.concatenate(cuts[::2]), np.concatenate(cuts[1::2]), np.concatenate([places, places])
+    count = high - low
+    total = np.cumsum(count)
+    start = 0
+    while start < len(count):
+        done = total[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(total, done + _PIECE, side="right")))
+        c = count[start:end]
+        within = np.arange(c.sum()) - np.repeat(np.cumsum(c) - c, c)
+        yield np.repeat(places[start:end], c), np.repeat(low[start:end], c) + within
+        start = end
 
 
 def longest_stretch(same: np.ndarray, percent: int, least: int) -> tuple[int, int, int]:
@@ -100,29 +145,26 @@ def longest_stretch(same: np.ndarray, percent: int, least: int) -> tuple[int, in
 
 
 def overlaps(texts: pa.Array, items: Items, percent: int, least: int) -> list[tuple[int, int, int, int, int]]:
-    """(row, item, first word, words, agreeing words) of the longest stretch for each row and item."""
+    """(row, item, first word, words, agreeing words) of the longest stretch for each row and
+    item; of equally long ones the first, then the one that agrees most."""
     words, bounds = word_hashes(texts)
-    keys, places = seeds(words, bounds, items.masks)
-    near = items.present[keys >> np.uint64(64 - _FILTER_BITS)]
-    keys, places = keys[near], places[near]
-    low, high = np.searchsorted(items.seeds, keys, "left"), np.searchsorted(items.seeds, keys, "right")
-    count = high - low
-    hit = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    place = np.repeat(places, count)
-    row = np.searchsorted(bounds, place, side="right") - 1
-    lines = np.unique(np.stack([row, items.item[hit], place - items.position[hit]], axis=1), axis=0)
-    # A text looked up whole agrees in every word, so its first place is as good as any other.
-    again = np.concatenate([[False], (lines[1:, :2] == lines[:-1, :2]).all(axis=1)])[: len(lines)]
-    lines = lines[~again | (np.diff(items.bounds)[lines[:, 1]] > len(WHOLE))]
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for r, i, shift in lines.tolist():
-        a, b = int(items.bounds[i]), int(items.bounds[i + 1])
-        begin, end = max(shift, int(bounds[r])), min(shift + b - a, int(bounds[r + 1]))
-        same = words[begin:end] == items.words[a + begin - shift : a + end - shift]
-        start, stop, agree = longest_stretch(same, percent, min(least, b - a))
-        if stop - start > best.get((r, i), (0, 0, 0))[1]:
-            best[r, i] = (begin + start - int(bounds[r]), stop - start, agree)
-    return [(*pair, *found) for pair, found in best.items()]
+    for place, hit in _hits(words, bounds, items):
+        row = np.searchsorted(bounds, place, side="right") - 1
+        lines = np.unique(np.stack([row, items.item[hit], place - items.position[hit]], axis=1), axis=0)
+        begins = np.maximum(lines[:, 2], bounds[lines[:, 0]])
+        ends = np.minimum(lines[:, 2] + np.diff(items.bounds)[lines[:, 1]], bounds[lines[:, 0] + 1])
+        for (r, i, shift), begin, end in zip(lines.tolist(), begins.tolist(), ends.tolist()):
+            found = best.get((r, i), (0, 0, 0))
+            # Most alignments of repeated words are too short to matter.
+            if (end - begin, -begin) < found[:2]:
+                continue
+            a, b = int(items.bounds[i]), int(items.bounds[i + 1])
+            same = words[begin:end] == items.words[a + begin - shift : a + end - shift]
+            start, stop, agree = longest_stretch(same, percent, min(least, b - a))
+            if stop > start:
+                best[r, i] = max(found, (stop - start, -begin - start, agree))
+    return [(r, i, -first - int(bounds[r]), size, agree) for (r, i), (size, first, agree) in best.items()]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
