@@ -67,6 +67,9 @@ def listing_field_completeness(listings: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in listings.schema.fields:
         c = F.col(f.name)
+        if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType):
+            # One field of the elements tells their number; the others are not read.
+            c = c[f.dataType.elementType.fields[0].name]
         aggs.append(F.count_if(c.isNull()).alias(f"{f.name}__nulls"))
         if isinstance(f.dataType, T.StringType):
             empty = F.count_if(F.length(c) == 0)
