@@ -1,10 +1,11 @@
 """Exact top-k search by inner product in three phases with a uniform threshold.
 
 Vectors are cut into slices of their components; a score is the sum of its slices'
-partial scores. (1) Every block of rows lists its best rows by each slice; their full
-scores give each query a cutoff that its k-th best score cannot be below. (2) A row
-can only reach the cutoff if one of its s partial scores reaches a uniform s-th of
-it, so only such entries are gathered. (3) Those are scored exactly and ranked.
+partial scores. (1) One in eight blocks of rows lists its best rows by each slice; their
+full scores give each query a cutoff that its k-th best score cannot be below, as the best
+of all rows are no worse than those of some. (2) Then all blocks are searched. A row can only
+reach the cutoff if one of its s partial scores reaches a uniform s-th of it, so only such
+entries are collected. (3) Those are scored exactly and ranked.
 
 Queries and rows meet in blocks of fixed size, so memory does not grow with either.
 """
@@ -23,6 +24,8 @@ from staylens.session import cut_lineage
 QUERY_BLOCK = 2048
 ROW_BLOCK = 8192
 SLICES = 2
+#: One block of rows in so many is searched for the cutoffs.
+CUTOFF_BLOCKS = 8
 _NONE = -(1 << 62)
 
 
@@ -79,10 +82,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
         table = table.select(*(F.col(c).alias(c) for c in table.columns))  # own column identities, as rows meet rows
         return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long"))))
 
-    by_rows = spread(rows, "r", row_blocks, "q", query_blocks).groupBy("q", "r")
-
-    def scored(asked: DataFrame, function) -> DataFrame:
-        blocks = spread(asked, "q", query_blocks, "r", row_blocks).groupBy("q", "r")
+    def scored(asked: DataFrame, one_in: int, function) -> DataFrame:
+        chosen = F.col("r") % one_in == 0
+        blocks = spread(asked, "q", query_blocks, "r", row_blocks).where(chosen).groupBy("q", "r")
+        by_rows = spread(rows, "r", row_blocks, "q", query_blocks).where(chosen).groupBy("q", "r")
         return blocks.cogroup(by_rows).applyInArrow(function, "query_id long, vec_id long, score long")
 
     def entries(found: list[tuple[np.ndarray, ...]]) -> pa.Table:
@@ -116,8 +119,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
         return entries(found)
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    listed = scored(queries, gather).withColumn("rank", F.row_number().over(ranked))
+    listed = scored(queries, CUTOFF_BLOCKS, gather).withColumn("rank", F.row_number().over(ranked))
     cutoffs = listed.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
     asked = queries.join(cutoffs, "vec_id", "left").fillna({"cutoff": _NONE})
-    best = scored(asked, resolve).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    best = scored(asked, 1, resolve).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm import repeat_removal
+from staylens.llm import repeat_removal, topk_search
 from staylens.llm.blocks import in_blocks
 from staylens.llm.decontaminate import MASKS, benchmark_overlaps, longest_stretch, without_benchmark
 from staylens.llm.language_id import fit_languages, identify_languages
@@ -267,7 +267,9 @@ int x;"""
     assert want | whole == {f for f in found if f[0] < 10 or f[2]}
 
 
-def test_top_k_matches_full_search(spark):
+@pytest.mark.parametrize("row_block", [8192, 3])
+def test_top_k_matches_full_search(spark, monkeypatch, row_block):
+    monkeypatch.setattr(topk_search, "ROW_BLOCK", row_block)
     random_vectors = np.random.default_rng(1).standard_normal((60, 9))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(random_vectors)]
     rows += [(60, rows[7][1]), (61, rows[7][1]), (7, rows[7][1]), (62, None), (63, [1.0, None]), (64, [float("nan")]), (None, [1.0]), (65, [float("inf")])]
