@@ -29,8 +29,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _FAST_SPLIT = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _NUMERALS = "".join(chr(c) for c in range(0x10000) if unicodedata.category(chr(c)) in ("No", "Nl"))
 _RARE = re.compile(f"[\x1c-\x1f{re.escape(_NUMERALS)}\U00010000-{chr(sys.maxunicode)}]")
-#: Splitting before white space that follows other text never changes the pieces.
-_CUT = re.compile(r"(?<=\S)\s")
+#: Splitting before white space that follows other text never changes the pieces. The
+#: pattern of the tokenizer does not count the four separators from 1c as white space.
+RESTART = re.compile(r"(?<=\S)[^\S\x1c-\x1f]")
 PIECE_CHARS = 1 << 18
 MAX_STATES = 200_000
 MAX_WORDS = 100_000
@@ -232,12 +233,17 @@ class TokenMachine:
                 continue
             at = 0
             while at < len(part):
-                cut = _CUT.search(part, at + PIECE_CHARS) if len(part) - at > PIECE_CHARS else None
+                cut = RESTART.search(part, at + PIECE_CHARS) if len(part) - at > PIECE_CHARS else None
                 end = cut.start() if cut else len(part)
                 piece = part[at:end]
                 yield (SPLIT if _RARE.search(piece) else _FAST_SPLIT).findall(piece)
                 at = end
 
+    def count(self, text: str) -> int:
+        """Number of tokens of ``text``."""
+        one = self.counts.__getitem__
+        return sum(1 if isinstance(p, int) else sum(map(one, p)) for p in self.pieces(text))
+
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
         one = self.ids.__getitem__
