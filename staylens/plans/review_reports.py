@@ -66,16 +66,20 @@ GROUP BY 1, 2
 
 def top_reviewers(listings: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` reviewers with the most embedded reviews, with the listings and
-    markets they reviewed; ties by reviewer id."""
+    markets they reviewed; ties by reviewer id.
+
+    Reviews are counted first, so distinct listings and markets are only gathered for
+    the ``k`` reviewers found.
+    """
     rows = listings.select(
         "_id", F.col("address.market").alias("market"), F.explode("reviews.reviewer_id").alias("reviewer_id")
     ).where(F.col("reviewer_id").isNotNull())
-    counts = rows.groupBy("reviewer_id").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_distinct("_id").alias("listings"),
-        F.count_distinct("market").alias("markets"),
+    order = [F.desc("reviews"), F.asc("reviewer_id")]
+    top = rows.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("reviews")).orderBy(*order).limit(k)
+    counts = rows.join(F.broadcast(top), "reviewer_id").groupBy("reviewer_id", "reviews").agg(
+        F.count_distinct("_id").alias("listings"), F.count_distinct("market").alias("markets")
     )
-    return counts.orderBy(F.desc("reviews"), "reviewer_id").limit(k)
+    return counts.orderBy(*order)
 
 
 TOP_REVIEWERS_SQL = """

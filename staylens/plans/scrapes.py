@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.dates import utc_date, utc_month
 from staylens.functions.numeric import mean_half_up, percent_half_up
@@ -18,6 +19,7 @@ from staylens.functions.text import non_empty
 from staylens.operators.latest import latest_per_key
 from staylens.operators.sequence import with_previous
 from staylens.plans import reports
+from staylens.session import cut_lineage
 
 FACT_COLUMNS = [
     "last_scraped", "accommodates", "number_of_reviews", "price", "cleaning_fee", "availability_365", "rating",
@@ -181,36 +183,43 @@ FROM listing_scrapes s WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l._id =
 GROUP BY 1
 """
 
-AUDIT_METRICS = ["rows", "captures", "repeated_rows", "conflicting_ids", "late", "same_time_conflicts", "orphan_captures"]
+def row_hash(rows: DataFrame) -> Column:
+    """Hash of whole rows in which a null is a value like others; ``xxhash64`` alone passes over nulls."""
+
+    def parts(value: Column, kind: T.DataType) -> list[Column]:
+        below = [p for f in kind.fields for p in parts(value[f.name], f.dataType)] if isinstance(kind, T.StructType) else [value]
+        return [value.isNull(), *below]
+
+    return F.xxhash64(*(p for f in rows.schema for p in parts(F.col(f"`{f.name}`"), f.dataType)))
 
 
 def scrape_quality_audit(listings: DataFrame, scrapes: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """One row validating a delivery: repeats, conflicting repeats, late
     arrivals, same-time conflicts and captures of unknown listings.
 
-    Each metric is an aggregation of its own; the metric rows are stacked and
-    pivoted into one row, so no step joins unrelated rows together.
+    The delivery is read once, into a row for each capture, listing and time. That
+    table is kept, and all counts follow from it; only hashes of whole rows are shuffled.
     """
-    known = listings.select("_id", F.lit(True).alias("known"))
-    base = scrapes.join(known, "_id", "left")
     late = F.col("received_at") > F.col("last_scraped") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
-    m1 = base.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("scrape_id").alias("captures"),
-        F.count_distinct(F.when(late, F.col("scrape_id"))).alias("late"),
-        F.count_distinct(F.when(F.col("known").isNull(), F.col("scrape_id"))).alias("orphan_captures"),
-    ).unpivot([], ["rows", "captures", "late", "orphan_captures"], "metric", "value")
-    conflicting = (
-        scrapes.dropDuplicates().groupBy("scrape_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("value")).select(F.lit("conflicting_ids").alias("metric"), "value")
+    narrow = scrapes.select("scrape_id", "_id", "last_scraped", late.alias("late"), row_hash(scrapes).alias("content"))
+    seen = cut_lineage(
+        narrow.groupBy("scrape_id", "_id", "last_scraped").agg(
+            F.count("*").alias("n"), F.bool_or("late").alias("late"), F.min("content").alias("low"), F.max("content").alias("high")
+        )
+    )
+    captures = seen.join(listings.select("_id", F.lit(True).alias("known")), "_id", "left").groupBy("scrape_id").agg(
+        F.sum("n").alias("n"), F.bool_or("late").alias("late"), F.bool_or(F.col("known").isNull()).alias("orphan"),
+        (F.min("low") != F.max("high")).alias("conflicting"),
     )
-    same_time = (
-        scrapes.groupBy("_id", "last_scraped").agg(F.count_distinct("scrape_id").alias("n")).where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("value")).select(F.lit("same_time_conflicts").alias("metric"), "value")
+    by_capture = captures.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("*").alias("captures"), F.count_if("conflicting").alias("conflicting_ids"),
+        F.count_if("late").alias("late"), F.count_if("orphan").alias("orphan_captures"),
     )
-    stacked = m1.unionByName(conflicting).unionByName(same_time)
-    wide = stacked.groupBy().pivot("metric", [m for m in AUDIT_METRICS if m != "repeated_rows"]).agg(F.first("value"))
-    return wide.select(
+    same_time = seen.groupBy("_id", "last_scraped").agg(F.count("*").alias("n")).agg(F.count_if(F.col("n") > 1).alias("same_time_conflicts"))
+    # Each side is one row with counts of its own; the greatest non-null value puts them together.
+    counts = by_capture.unionByName(same_time, allowMissingColumns=True)
+    both = counts.agg(*(F.max(c).alias(c) for c in counts.columns))
+    return both.select(
         "rows", "captures", (F.col("rows") - F.col("captures")).alias("repeated_rows"), "conflicting_ids", "late",
         "same_time_conflicts", "orphan_captures",
     )

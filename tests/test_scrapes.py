@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,14 @@ def test_price_changes_when_one_listing_has_every_capture(spark, sf001):
     got = {r["scrape_id"]: (r["old_price"], r["new_price"]) for r in scrapes.price_change_events(s).collect()}
     assert got == expected
     assert scrapes.capture_price_volatility(s).first()["changes"] == len(expected)
+
+
+def test_audit_tells_conflicting_copies_from_repeats(spark):
+    """Made-up captures; those of id 2 differ only in which of two fields is null."""
+    when = datetime(2024, 5, 1)
+    rows = [(1, "a", when, when, 3, None), (1, "a", when, when, 3, None), (2, "a", when, when, 3, None), (2, "a", when, when, None, 3),
+            (3, "b", when, when + timedelta(hours=25), None, None), (4, "c", None, when, 1, 1)]
+    captures = spark.createDataFrame(rows, "scrape_id long, _id string, last_scraped timestamp, received_at timestamp, accommodates long, number_of_reviews long")
+    known = spark.createDataFrame([("a",), ("c",)], "_id string")
+    assert tuple(scrapes.scrape_quality_audit(known, captures).first()) == (6, 4, 2, 1, 1, 1, 1)
+    assert tuple(scrapes.scrape_quality_audit(known, captures.limit(0)).first()) == (0,) * 7
