@@ -105,6 +105,27 @@ def test_snapshot_drift_counts(spark, sf001):
     assert all(len(v) == 1 for v in by_file.values())
 
 
+def test_snapshot_drift_counts_each_difference_once(spark):
+    """Made-up listings and documents; one document is exported twice and one listing is gone."""
+    current = spark.createDataFrame(
+        [("a", "strict", ("X",), ("1",), Decimal("80.00"), 5, (100,)), ("b", None, ("Y",), ("2",), None, 0, (None,))],
+        "_id string, cancellation_policy string, address struct<market:string>, host struct<host_id:string>, price decimal(18,2),"
+        " number_of_reviews long, availability struct<availability_365:long>",
+    )
+    moved = '{"_id": "a", "cancellation_policy": "strict", "address": {"market": "Z"}, "host": {"host_id": "1"}}'
+    docs = _docs(spark, [
+        (F_DIM, moved), (F_DIM, moved),
+        (F_DIM, '{"_id": "b", "cancellation_policy": "flexible", "address": null, "host": {"host_id": "2"}}'),
+        (F_DIM, '{"_id": "gone"}'), (F_DIM, '{"_id": null}'),
+        (F_FACT, '{"_id": "a", "price": {"$numberDecimal": "80.00"}, "number_of_reviews": 6, "availability": {"availability_365": 100}}'),
+        (F_FACT, '{"_id": "b"}'),
+    ])
+    assert sorted(rows_of(exports.export_snapshot_drift(docs, current))) == sorted([
+        (F_DIM, "cancellation_policy", 2, 1, 1), (F_DIM, "market", 2, 2, 1), (F_DIM, "host_id", 2, 0, 1),
+        (F_FACT, "price", 2, 0, 0), (F_FACT, "number_of_reviews", 2, 2, 0), (F_FACT, "availability_365", 2, 0, 0),
+    ])
+
+
 def nested_fields(documents: list[tuple]) -> dict:
     """Paths of made-up documents, counted value by value."""
     found: dict = {}
