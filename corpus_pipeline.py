@@ -20,15 +20,17 @@ from staylens.session import fresh_folder
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with text in some language; a missing ``lang`` is filled in.
+    """Documents mostly in one language; a missing ``lang`` is filled in.
 
-    Null texts and texts without a letter go. A missing ``lang`` stays null where no
-    language could be learned.
+    Null texts and texts without a letter go, and so do those in which no language has
+    half of the words. Where no language could be learned, the others all stay and a
+    missing ``lang`` stays null.
     """
     model = fit_languages(docs, F.lit(True))
     found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model)
     known = F.when(F.col("lang_pred") != "und", F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
+    mostly_one = found.where(known.isNull() | (F.col("lang_score") >= 0.5))
+    return mostly_one.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +56,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, and the text they decode to."""
-    decoded = encode_and_decode(docs, tokenizer_file())
+    """Token ids of each document, its language, and the text the ids decode to."""
+    decoded = encode_and_decode(docs, tokenizer_file(), keep=("lang",))
     return decoded.withColumn("n_tokens", F.expr("cast(octet_length(ids) / 4 as bigint)"))
 
 

@@ -45,7 +45,7 @@ def _encoder(spec):
         machine = token_machine(spec.value)
         for batch in small_batches(batches, "text"):
             ids = [machine.encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            yield batch.drop_columns(["text"]).append_column("ids", pa.array(ids, pa.binary()))
         machine.forget()
 
     return encode
@@ -58,13 +58,13 @@ def _decoder(spec):
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 texts = [decode_ids(ids or b"", bytes_of) for ids in part.column("ids").to_pylist()]
-                yield pa.record_batch([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                yield part.append_column("text", pa.array(texts, pa.string()))
 
     return decode
 
 
-def _id_field(rows: DataFrame) -> str:
-    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
+def _fields(rows: DataFrame, *names: str) -> str:
+    return ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in names)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -74,17 +74,21 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     other columns are ignored.
     """
     encode = _encoder(_spec(docs, tokenizer_json))
-    return docs.select("doc_id", "text").mapInArrow(encode, f"{_id_field(docs)}, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"{_fields(docs, 'doc_id')}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded ``text``; null ids give an empty text."""
     decode = _decoder(_spec(encoded, tokenizer_json))
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"{_id_field(encoded)}, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"{_fields(encoded, 'doc_id')}, ids binary, text string")
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``decode_documents`` of ``encode_documents``, with one Python worker a task instead of two."""
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker a task instead of two.
+
+    Columns named in ``keep`` stay beside doc_id.
+    """
     spec = _spec(docs, tokenizer_json)
     encode, decode = _encoder(spec), _decoder(spec)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: decode(encode(batches)), f"{_id_field(docs)}, ids binary, text string")
+    fields = f"{_fields(docs, 'doc_id', *keep)}, ids binary, text string"
+    return docs.select("doc_id", *keep, "text").mapInArrow(lambda batches: decode(encode(batches)), fields)

@@ -30,3 +30,18 @@ def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id long, text string, lang string")
     kept = corpus_pipeline.in_a_language(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == [(1, "some words", None), (4, "naïve café", None)]
+
+
+def test_languages_decide_what_stays_and_reach_the_result(spark, tmp_path):
+    source = random.Random(2)
+    letters = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr"}
+
+    def prose(lang: str, count: int) -> str:
+        return " ".join("".join(source.choices(letters[lang], k=5)) for _ in range(count))
+
+    rows = [(10 * i + n, prose(lang, 60), lang) for i in range(1, 30) for n, lang in enumerate(letters)]
+    rows += [(1, prose("bb", 60), None), (2, " ".join(prose(lang, 40) for lang in letters), None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'s' AS source", "length(text) AS n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "no such passage in any of the documents")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert kept == {i: lang or "bb" for i, _, lang in rows if i != 2}
