@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from staylens.operators import nearest
 from staylens.operators.nearest import nearest_neighbours
 from staylens.plans.comparables import NEAREST_COMPARABLE_PRICES_SQL, nearest_comparable_prices
 from staylens.sources.tables import listings as read_listings
@@ -38,3 +39,12 @@ def test_neighbours_across_the_meridian_at_the_poles_and_in_crowds(spark):
     for key, kind, lon, lat, _ in items:
         others = sorted((metres((lon, lat), o[2:4]), o[0], o[4]) for o in items if o[1] == kind and o[0] != key)
         assert got[key] == others[:4]
+
+
+def test_few_pairs_are_ranked_for_each_place(spark, monkeypatch):
+    source, counted = random.Random(3), []
+    pairs = nearest.close_pairs
+    monkeypatch.setattr(nearest, "close_pairs", lambda known, k: counted.append(pairs(known, k)) or counted[0])
+    items = [(str(i), "a", source.uniform(0, 1), source.uniform(0, 1), i) for i in range(2000)]
+    nearest_neighbours(spark.createDataFrame(items, "key string, kind string, lon double, lat double, value int"), 10)
+    assert 11 * len(items) <= counted[0].count() < 50 * len(items)
