@@ -38,7 +38,7 @@ CONTEXT = 4
 SIZE = 16
 NOISE = 24
 BATCH = 16384
-SCORED = 1 << 15
+SCORED = 1 << 17
 RATE = 0.05
 _CLASS_MASK = np.uint64(CLASSES - 1)
 #: The end of a text as a word; no word hash is made of it in practice.
@@ -192,41 +192,59 @@ class Tokens(NamedTuple):
         return Tokens(*(x[..., begin : begin + size] for x in self))
 
 
-def class_chances(model: Model, first: np.ndarray, vector: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, int, np.ndarray]]:
-    """(tokens, their places in the class, its first row, its end, probability of each
-    of its rows) for the tokens of each class, gathered from the whole batch."""
-    inside = np.flatnonzero(rows < first[-1])
-    order = inside[np.argsort(rows[inside], kind="stable")]
-    ends = np.searchsorted(rows[order], first).tolist()
-    bounds = first.tolist()
-    for c in range(len(bounds) - 1):
-        low, high = bounds[c], bounds[c + 1]
-        most = max(1, (1 << 22) // (high - low))
-        for begin in range(ends[c], ends[c + 1], most) if high - low > 1 else ():
-            part = order[begin : min(begin + most, ends[c + 1])]
-            chance = vector[part] @ model.word_out[low:high].T
-            chance += model.word_bias[low:high]
-            chance -= chance.max(axis=1, keepdims=True)
-            np.exp(chance, out=chance)
-            chance /= chance.sum(axis=1, keepdims=True)
-            yield part, rows[part] - low, low, high, chance
+def growth(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(exponentials of ``scores``, in place, sum of each row); a row too high or low for them is moved first."""
+    if max(scores.max(initial=0), -scores.min(initial=0)) > 80:
+        scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(scores.shape[1], scores.dtype)
+
+
+def with_bias(vectors: np.ndarray, bias: np.ndarray | float = 1.0) -> np.ndarray:
+    """``vectors`` with one more component, so that products of two such include the bias."""
+    wide = np.empty((len(vectors), SIZE + 1), np.float32)
+    wide[:, :SIZE], wide[:, SIZE] = vectors, bias
+    return wide
+
+
+class ByClass:
+    """The tokens of a batch that have a class, sorted by row: ``order`` in the batch, ``rows``, ``vector``."""
+
+    def __init__(self, first: np.ndarray, vector: np.ndarray, rows: np.ndarray):
+        inside = np.flatnonzero(rows < first[-1])
+        self.order = inside[np.argsort(rows[inside], kind="stable")]
+        self.first, self.rows, self.vector = first, rows[self.order], with_bias(vector[self.order])
+
+    def growth(self, model: Model) -> Iterator[tuple[slice, np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """(tokens, their places in the class, its rows, ``growth`` of each of them) class by class."""
+        ends, bounds = np.searchsorted(self.rows, self.first.astype(self.rows.dtype)).tolist(), self.first.tolist()
+        word_out = with_bias(model.word_out, model.word_bias)
+        for c in range(len(bounds) - 1):
+            own = slice(bounds[c], bounds[c + 1])
+            size = own.stop - own.start
+            most = max(1, (1 << 22) // size)
+            for begin in range(ends[c], ends[c + 1], most) if size > 1 else ():
+                part = slice(begin, min(begin + most, ends[c + 1]))
+                yield part, self.rows[part] - own.start, own, *growth(self.vector[part] @ word_out[own].T)
 
 
 def climb(values: np.ndarray, slope: np.ndarray, power: np.ndarray, rows=slice(None), most: float = 4.0) -> None:
     """Move ``rows`` of ``values`` along ``slope``, less the more they have moved; ``power`` is
     the sum of squares so far. Bounds keep a text of one repeated word from blowing them up."""
-    total = power[rows] + (slope**2 if slope.ndim == power.ndim else (slope**2).mean(axis=-1))
+    total = power[rows] + (slope**2 if slope.ndim == power.ndim else np.einsum("ij,ij->i", slope, slope) / slope.shape[1])
     power[rows] = total
     step = RATE * slope / np.sqrt(total if slope.ndim == power.ndim else total[..., None])
     values[rows] = np.clip(values[rows] + step, -most, most)
 
 
-def sum_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct rows, sum of the values of each)."""
-    order = np.argsort(rows, kind="stable")
-    ranked = rows[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    return ranked[first], np.add.reduceat(values[order], first)
+def sum_rows(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct rows, sum of the values of each); ``columns`` has the values by component."""
+    rows = rows.astype(np.intp)
+    used = np.flatnonzero(np.bincount(rows))
+    place = np.zeros(used[-1] + 1, np.intp)
+    place[used] = np.arange(len(used))
+    rows = place[rows]
+    return used, np.stack([np.bincount(rows, values) for values in columns], axis=1).astype(np.float32)
 
 
 def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, random: np.random.Generator, power: Model, size: int = BATCH) -> None:
@@ -235,48 +253,50 @@ def train(model: Model, tokens: Tokens, first: np.ndarray, share: np.ndarray, ra
     for begin in range(0, len(tokens.words), size):
         word, row, before = tokens.part(begin, size)
         noise = random.choice(OUTPUTS, NOISE, p=share)
-        vector = sum(model.context[i][before[i]] for i in range(CONTEXT))
+        vector = sum(model.context[i].take(before[i], axis=0) for i in range(CONTEXT))
         own, other, level = model.out[word], model.out[noise], model.bias - noise_level
-        miss = 1 / (1 + np.exp(np.clip((vector * own).sum(axis=1) + level[word], -30, 30)))
+        miss = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", vector, own) + level[word], -30, 30)))
         taken = 1 / (1 + np.exp(-np.clip(vector @ other.T + level[noise], -30, 30)))
         pull = miss[:, None] * own - taken @ other
-        slope, push = np.zeros_like(model.word_out), np.zeros_like(model.word_bias)
-        for part, place, low, high, chance in class_chances(model, first, vector, row):
-            error = np.negative(chance, out=chance)
-            error[np.arange(len(part)), place] += 1
-            pull[part] += error @ model.word_out[low:high]
-            slope[low:high] += error.T @ vector[part]
-            push[low:high] += error.sum(axis=0)
-        climb(model.word_out, slope, power.word_out)
-        climb(model.word_bias, push, power.word_bias, most=30.0)
+        slope = np.zeros((len(model.word_out), SIZE + 1), np.float32)
+        inner = ByClass(first, vector, row)
+        inner_pull = np.zeros((len(inner.order), SIZE), np.float32)
+        for part, place, own_rows, grown, total in inner.growth(model):
+            # Less its sum in the place of the right word, each row is the error times minus that sum.
+            grown[np.arange(len(total)), place] -= total
+            scale = -1 / total
+            inner_pull[part] = (grown @ model.word_out[own_rows]) * scale[:, None]
+            slope[own_rows] += grown.T @ (inner.vector[part] * scale[:, None])
+        pull[inner.order] += inner_pull
+        climb(model.word_out, slope[:, :SIZE], power.word_out)
+        climb(model.word_bias, slope[:, SIZE], power.word_bias, most=30.0)
         slope = np.zeros_like(model.out)
-        used, total = sum_rows(word, miss[:, None] * vector)
+        used, total = sum_rows(word, np.ascontiguousarray((miss[:, None] * vector).T, np.float64))
         slope[used] = total
         np.subtract.at(slope, noise, taken.T @ vector)
         push = np.bincount(word, miss, OUTPUTS) - np.bincount(noise, taken.sum(axis=0), OUTPUTS)
         climb(model.out, slope, power.out)
         climb(model.bias, push.astype(np.float32), power.bias, most=30.0)
+        pulls = np.ascontiguousarray(pull.T, np.float64)
         for i in range(CONTEXT):
-            used, total = sum_rows(before[i], pull)
+            used, total = sum_rows(before[i], pulls)
             climb(model.context[i], total, power.context[i], used)
 
 
 def log_probabilities(model: Model, tokens: Tokens, first: np.ndarray) -> np.ndarray:
     """Natural log-probability of each token: that of its output, normalised over all
     outputs, and of its row within the class."""
-    result = np.empty(len(tokens.words))
+    result, out = np.empty(len(tokens.words)), with_bias(model.out, model.bias).T
     for begin in range(0, len(tokens.words), SCORED):
         word, row, before = tokens.part(begin, SCORED)
-        vector = sum(model.context[i][before[i]] for i in range(CONTEXT))
-        for at in range(0, len(word), 4096):
-            part = slice(at, at + 4096)
-            scores = vector[part] @ model.out.T
-            scores += model.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), word[part]]
-            result[begin + at : begin + at + len(own)] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        for part, place, _, _, chance in class_chances(model, first, vector, row):
-            result[begin + part] += np.log(np.maximum(chance[np.arange(len(part)), place], 1e-30))
+        vector = sum(model.context[i].take(before[i], axis=0) for i in range(CONTEXT))
+        for at in range(0, len(word), 512):
+            own = word[at : at + 512]
+            grown, total = growth(with_bias(vector[at : at + 512]) @ out)
+            result[begin + at : begin + at + len(own)] = np.log(np.maximum(grown[np.arange(len(own)), own] / total, 1e-37))
+        inner = ByClass(first, vector, row)
+        for part, place, _, grown, total in inner.growth(model):
+            result[begin + inner.order[part]] += np.log(np.maximum(grown[np.arange(len(total)), place] / total, 1e-30))
     return result
 
 

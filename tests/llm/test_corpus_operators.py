@@ -22,7 +22,7 @@ from staylens.llm.decontaminate import MASKS, benchmark_overlaps, longest_stretc
 from staylens.llm.language_id import fit_languages, identify_languages
 from staylens.llm.license_scan import scan_licenses
 from staylens.llm.license_texts import BSD_2, KNOWN_LICENSES, MIT
-from staylens.llm.log_bilinear import CLASSES, OUTPUTS, Tokens, contexts, log_probabilities, new_model, score_documents
+from staylens.llm.log_bilinear import CLASSES, OUTPUTS, Tokens, contexts, growth, log_probabilities, new_model, score_documents, sum_rows
 from staylens.llm.near_dedup import near_duplicates
 from staylens.llm.repeat_removal import remove_repeats
 from staylens.llm.token_codec import decode_documents, encode_and_decode, encode_documents
@@ -370,6 +370,15 @@ def test_probabilities_sum_to_one():
     assert np.exp(log_probabilities(model, tokens, first)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_growth_stays_finite_and_sums_are_those_of_each_row():
+    scores = np.array([[0, 1, 2], [500, 499, 0], [-500, -501, -900]], np.float32)
+    grown, total = growth(scores.copy())
+    exact = np.exp(scores.astype(float) - scores.max(axis=1, keepdims=True))
+    assert grown / total[:, None] == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=1e-6)
+    used, sums = sum_rows(np.array([7, 2, 7], np.int16), np.array([[1.0, 2, 3], [10, 20, 30]]))
+    assert used.tolist() == [2, 7] and sums.tolist() == [[2, 20], [4, 40]]
+
+
 def test_empty_tables(spark):
     none = documents(spark, {1: "x"}).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
