@@ -4,9 +4,13 @@ A pair of tokens is *stable* when merging their joined bytes gives the same pair
 back. A token sequence is what the merge list makes of a text exactly when every
 neighbouring pair is stable, so the last token of each prefix can be found from
 the prefix before it. What later bytes may still need is finite: the vocabulary
-tokens that are begun but not complete, each with the token before it. That set is
-the machine's state. States and transitions are built when first met and kept;
-a transition holds the next state, the change of the token count and the last token.
+tokens that are begun but not complete, each with the token before it. For counting,
+that set is the machine's state. States and transitions are built when first met and
+kept; a transition holds the next state and the change of the token count.
+
+Encoding keeps the last tokens of recent prefixes for its output, so its state is only
+the longest begun token. Those states are the vocabulary's own prefixes: their number
+does not grow with the texts, and neither does the memory of a worker.
 
 Texts are first split by the tokenizer's pattern; the machine starts anew in each
 piece. Only byte-level BPE files without normalizer or prefix space are accepted.
@@ -34,6 +38,7 @@ _RARE = re.compile(f"[\x1c-\x1f{re.escape(_NUMERALS)}\U00010000-{chr(sys.maxunic
 RESTART = re.compile(r"(?<=\S)[^\S\x1c-\x1f]")
 PIECE_CHARS = 1 << 18
 MAX_STATES = 200_000
+MAX_PAIRS = 100_000
 MAX_WORDS = 100_000
 LONG_WORD = 256
 _ZERO = 1 << 27
@@ -109,8 +114,36 @@ class TokenMachine:
                     self.open.append(False)
                 node = below
             self.token[node] = i
+        self._link_suffixes()
         self.forget()
 
+    def _link_suffixes(self) -> None:
+        """For each node, the longest other node and the longest token that its bytes end in.
+
+        ``shorter`` leads from a token to the next shorter one that it ends in.
+        """
+        self.link, self.longest, self.shorter = [0] * len(self.token), [-1] * len(self.token), {}
+        below = [[] for _ in self.token]
+        for step, to in self.child.items():
+            below[step >> 8].append((step & 255, to))
+        level = [0]
+        while level:
+            for node in level:
+                for byte, to in below[node]:
+                    if node:
+                        self.link[to] = self.follow(self.link[node], byte)
+                    token, rest = self.token[to], self.longest[self.link[to]]
+                    self.longest[to] = rest if token < 0 else token
+                    if token >= 0:
+                        self.shorter[token] = rest
+            level = [to for node in level for _, to in below[node]]
+
+    def follow(self, node: int, byte: int) -> int:
+        """The longest begun token after one more byte; every byte alone begins one."""
+        while (to := self.child.get(node << 8 | byte)) is None:
+            node = self.link[node]
+        return to
+
     def forget(self) -> None:
         """Give back what was learned from texts; a Python process may live on for other work."""
         self.reset()
@@ -146,11 +179,13 @@ class TokenMachine:
                 left, left_until = left_end, left_rank
             else:
                 right, right_until = right_start, right_rank
+        if len(self.stable) >= MAX_PAIRS:
+            self.stable.clear()
         self.stable[pair] = stable
         return stable
 
-    def compile_move(self, state: int, byte: int) -> tuple[int, int, int]:
-        """(next state, change of the token count, last token) after one more byte.
+    def compile_move(self, state: int, byte: int) -> tuple[int, int]:
+        """(next state, change of the token count) after one more byte.
 
         A state lists the begun tokens, longest first: the node in the vocabulary's
         prefix tree, the token before it, and the count there less the count now.
@@ -170,7 +205,7 @@ class TokenMachine:
         to = self.state_id.setdefault(after, len(self.states))
         if to == len(self.states):
             self.states.append(after)
-        move = self.moves[state << 8 | byte] = (to, change, last)
+        move = self.moves[state << 8 | byte] = (to, change)
         return move
 
     def count_word(self, word: bytes) -> int:
@@ -180,7 +215,7 @@ class TokenMachine:
         state = total = 0
         moves = self.moves
         for b in word:
-            state, change, _ = moves.get(state << 8 | b) or self.compile_move(state, b)
+            state, change = moves.get(state << 8 | b) or self.compile_move(state, b)
             total += change
         return total
 
@@ -191,14 +226,10 @@ class TokenMachine:
         still open begin within ``lookahead`` bytes; where the paths back from those
         bytes meet, everything before is settled.
         """
-        if len(self.states) > MAX_STATES:
-            self.reset()
-        state, last, settled = 0, [], 0
-        size, moves = self.size, self.moves
+        node, last, settled = 0, [], 0
+        size = self.size
         for begin in range(0, len(word), self.lookahead):
-            for b in word[begin : begin + self.lookahead]:
-                state, _, token = moves.get(state << 8 | b) or self.compile_move(state, b)
-                last.append(token)
+            node = self._read(word[begin : begin + self.lookahead], node, last)
             at = settled + len(last)
             if len(last) >= 8 * self.lookahead:
                 paths = set(range(at - self.lookahead, at + 1))
@@ -213,6 +244,25 @@ class TokenMachine:
                     settled = meet
         yield self._back(last, len(last))
 
+    def _read(self, part: bytes, node: int, last: list[int]) -> int:
+        """Append the last token of each prefix that ends in ``part``; the node after it.
+
+        A token that starts the word always fits; of the others, the longest that is
+        stable with the token before it.
+        """
+        size, child, longest, shorter, stable = self.size, self.child, self.longest, self.shorter, self.stable
+        for at, b in enumerate(part, len(last) + 1):
+            node = child.get(node << 8 | b) or self.follow(node, b)
+            token = longest[node]
+            while before := at - size[token]:
+                left = last[before - 1]
+                fits = stable.get(left << 32 | token)
+                if fits or fits is None and self.is_stable(left, token):
+                    break
+                token = shorter[token]
+            last.append(token)
+        return node
+
     def _back(self, last: list[int], end: int) -> list[int]:
         tokens = []
         while end > 0:
@@ -222,6 +272,10 @@ class TokenMachine:
 
     def encode_word(self, word: bytes) -> bytes:
         one = self.id_bytes.__getitem__
+        if len(word) <= self.lookahead:
+            last = []
+            self._read(word, 0, last)
+            return b"".join(map(one, self._back(last, len(last))))
         return b"".join(b"".join(map(one, run)) for run in self.stream_word(word))
 
     def pieces(self, text: str) -> Iterator[list[str] | int]:
