@@ -197,7 +197,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip((best, score, lists), kinds.values())], names=list(kinds))
 
     docs = docs.drop(*kinds)
-    found = label("text", F.col("text").rlike(r"\p{L}"))
+    # Spark copies a deterministic function into each filter on its result and would run the
+    # model again there, in workers of their own.
+    found = label.asNondeterministic()("text", F.col("text").rlike(r"\p{L}"))
     columns = docs.columns
     at = next(name for name in ("found", *(f"found_{i}" for i in range(len(columns) + 1))) if name not in columns)
     return docs.withColumn(at, found).select(*columns, f"{at}.*")

@@ -29,6 +29,8 @@ from staylens.session import cut_lineage
 
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Text hashed at a time; its tables take about 40 times as much memory.
+_TEXT_BYTES = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -90,7 +92,7 @@ def band_keys(slots: np.ndarray, rows_per_band: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, width: int, size: int, rows_per_band: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 2 << 20):
+        for batch in small_batches(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch.column("text"), width)
             keys = band_keys(superminhash(sets, size), rows_per_band)
             digest = [(s.sum(dtype=np.uint64), mix(s ^ _STEP).sum(dtype=np.uint64)) for s in sets]
@@ -107,7 +109,7 @@ def _signatures(docs: DataFrame, width: int, size: int, rows_per_band: int) -> D
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 2 << 20):
+        for batch in small_batches(batches, "text", _TEXT_BYTES):
             sets = shingle_sets(batch.column("text"), width)
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from staylens.llm.language_id import fit_languages, forward_backward, identify_languages, language_shares, word_features
+from staylens.llm.language_id import LanguageModel, fit_languages, forward_backward, identify_languages, language_shares, word_features
 from staylens.llm.words import segments
 
 SYLLABLES = {"x": "ba be bi bo bu".split(), "y": "ka ke ki bo bu".split(), "z": "la ke ti bo mu".split()}
@@ -44,3 +44,12 @@ def test_long_texts_are_labelled_as_one_chain(spark):
     assert np.abs(language_shares(pa.array([switched]), model)[0] - chance[:, 0].mean(axis=0)).max() < 1e-3
     found = identify_languages(docs, model)
     assert found.where("lang_pred = lang").count() > 0.95 * len(rows) and "found" in found.columns
+
+
+def test_a_filter_on_labels_does_not_label_twice(spark):
+    model = LanguageModel(["x", "y"], np.zeros((1 << 17, 2), np.float32), np.eye(2, dtype=np.float32))
+    docs = spark.createDataFrame([(1, "ba be"), (2, None), (3, "12")], "doc_id long, text string")
+    found = identify_languages(docs, model).where("lang_score >= 0.5 or lang_pred = 'und'")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "x", 2: "und", 3: "und"}
